@@ -1,7 +1,317 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, used to test the jobs.
+"""Reference SQL, in the DuckDB dialect, stating what the incident queries return.
 
-Filled in below; keys are query names, values are complete SELECT statements over the
-source tables registered as views under their own names.
+Tests run these statements over the source tables (registered as views under their own
+names) and compare the results with the Spark jobs. They are written independently of
+the DataFrame code, straight from the rules the jobs implement, so a disagreement points
+at one side or the other. Queries whose result is an estimate, a stored layout or a
+stream have no statement here; they are tested against exact computations instead.
 """
 
-ORACLES: dict[str, str] = {}
+from __future__ import annotations
+
+# Typed, flagged staging rows of records with an ID reported from 2015 on.
+STAGED_INCIDENTS_SQL = """
+stg AS (
+  SELECT
+    CAST(trim("ID") AS INTEGER) AS crime_id,
+    "Case_Number" AS case_number,
+    coalesce(try_strptime("Date", '%m/%d/%Y %I:%M:%S %p'), try_strptime("Date", '%Y-%m-%d %H:%M:%S')) AS incident_datetime,
+    CAST(trim("Year") AS INTEGER) AS incident_year,
+    CAST(coalesce(try_strptime("Date", '%m/%d/%Y %I:%M:%S %p'), try_strptime("Date", '%Y-%m-%d %H:%M:%S')) AS DATE) AS incident_date,
+    "IUCR" AS iucr_code,
+    "Primary_Type" AS primary_crime_type,
+    "Description" AS crime_description,
+    "FBI_Code" AS fbi_code,
+    "Block" AS block_address,
+    "Location_Description" AS location_description,
+    "Beat" AS beat,
+    "District" AS district,
+    CAST(trim("Ward") AS INTEGER) AS ward,
+    "Community_Area" AS community_area,
+    CAST("X_Coordinate" AS DECIMAL(18,9)) AS x_coordinate,
+    CAST("Y_Coordinate" AS DECIMAL(18,9)) AS y_coordinate,
+    CAST("Latitude" AS DECIMAL(18,9)) AS latitude,
+    CAST("Longitude" AS DECIMAL(18,9)) AS longitude,
+    "Arrest" AS was_arrest_made,
+    "Domestic" AS is_domestic_violence,
+    coalesce(try_strptime("Updated_On", '%m/%d/%Y %I:%M:%S %p'), try_strptime("Updated_On", '%Y-%m-%d %H:%M:%S')) AS last_updated_at,
+    CASE WHEN "Date" IS NULL THEN 'MISSING_DATE'
+         WHEN "Primary_Type" IS NULL THEN 'MISSING_CRIME_TYPE'
+         WHEN "Location_Description" IS NULL THEN 'MISSING_LOCATION'
+         ELSE 'VALID' END AS data_quality_flag
+  FROM raw_incidents
+  WHERE "ID" IS NOT NULL AND CAST(trim("Year") AS INTEGER) >= 2015
+)"""
+
+# Offence-type dimension: commonest FBI code per complete triple (NULL loses ties).
+DIM_CRIME_TYPE_SQL = """
+type_counts AS (
+  SELECT iucr_code, primary_crime_type, crime_description, fbi_code, count(*) AS n
+  FROM stg
+  WHERE iucr_code IS NOT NULL AND primary_crime_type IS NOT NULL AND crime_description IS NOT NULL
+  GROUP BY ALL
+),
+type_best AS (
+  SELECT *, row_number() OVER (PARTITION BY iucr_code, primary_crime_type, crime_description
+                               ORDER BY n DESC, fbi_code ASC NULLS LAST) AS rn
+  FROM type_counts
+),
+dim_crime_type AS (
+  SELECT md5(iucr_code || '-' || primary_crime_type || '-' || crime_description) AS crime_type_key,
+         iucr_code, fbi_code, primary_crime_type, crime_description,
+         CASE WHEN primary_crime_type IN ('HOMICIDE', 'ASSAULT', 'BATTERY', 'CRIMINAL SEXUAL ASSAULT') THEN 'Violent Crime'
+              WHEN primary_crime_type IN ('BURGLARY', 'THEFT', 'MOTOR VEHICLE THEFT', 'ROBBERY') THEN 'Property Crime'
+              WHEN primary_crime_type IN ('NARCOTICS', 'OTHER NARCOTIC VIOLATION') THEN 'Drug Related'
+              WHEN primary_crime_type IN ('PUBLIC PEACE VIOLATION', 'DISORDERLY CONDUCT') THEN 'Public Order'
+              ELSE 'Other' END AS crime_category,
+         CASE WHEN primary_crime_type IN ('HOMICIDE', 'CRIMINAL SEXUAL ASSAULT') THEN 'High Severity'
+              WHEN primary_crime_type IN ('ASSAULT', 'BATTERY', 'ROBBERY', 'BURGLARY') THEN 'Medium Severity'
+              ELSE 'Low Severity' END AS severity_level,
+         TIMESTAMP '2018-08-15 00:00:00' AS created_at
+  FROM type_best WHERE rn = 1
+)"""
+
+# Location dimension: distinct filled tuples numbered in binary text order, masked, labelled.
+DIM_LOCATION_SQL = """
+filled AS (
+  SELECT coalesce(beat, '-1') AS beat, coalesce(district, '-1') AS district,
+         coalesce(CAST(ward AS VARCHAR), '-1') AS ward, coalesce(community_area, '-1') AS community_area,
+         coalesce(location_description, 'Unknown') AS location_description,
+         coalesce(latitude, 0) AS latitude, coalesce(longitude, 0) AS longitude,
+         coalesce(x_coordinate, 0) AS x_coordinate, coalesce(y_coordinate, 0) AS y_coordinate
+  FROM stg
+),
+location_tuples AS (
+  SELECT CAST(row_number() OVER (ORDER BY beat, district, ward, community_area, location_description,
+                                  latitude, longitude, x_coordinate, y_coordinate) AS BIGINT) AS location_key, *
+  FROM (SELECT DISTINCT * FROM filled)
+),
+dim_location AS (
+  SELECT location_key, beat, district, ward, community_area, location_description,
+         CASE WHEN location_description ILIKE '%STREET%' OR location_description ILIKE '%SIDEWALK%' THEN 'Street/Public Area'
+              WHEN location_description ILIKE '%RESIDENCE%' OR location_description ILIKE '%APARTMENT%' THEN 'Residential'
+              WHEN location_description ILIKE '%STORE%' OR location_description ILIKE '%RESTAURANT%' THEN 'Commercial'
+              WHEN location_description ILIKE '%SCHOOL%' OR location_description ILIKE '%COLLEGE%' THEN 'Educational'
+              WHEN location_description ILIKE '%PARK%' OR location_description ILIKE '%BEACH%' THEN 'Recreational'
+              ELSE 'Other' END AS location_category,
+         CASE WHEN latitude <> 0 AND longitude <> 0 THEN latitude END AS latitude,
+         CASE WHEN latitude <> 0 AND longitude <> 0 THEN longitude END AS longitude,
+         nullif(x_coordinate, 0) AS x_coordinate,
+         nullif(y_coordinate, 0) AS y_coordinate,
+         CASE WHEN beat = '-1' THEN 'Unknown Beat' ELSE 'Beat ' || beat END AS beat_name,
+         CASE WHEN district = '-1' THEN 'Unknown District' ELSE 'District ' || district END AS district_name,
+         CASE WHEN ward = '-1' THEN 'Unknown Ward' ELSE 'Ward ' || ward END AS ward_name,
+         TRUE AS has_coordinates,
+         TIMESTAMP '2018-08-15 00:00:00' AS created_at
+  FROM location_tuples
+)"""
+
+# Case dimension: distinct record versions keyed by the hashed crime_id.
+DIM_CASE_SQL = """
+dim_case AS (
+  SELECT md5(CAST(crime_id AS VARCHAR)) AS case_key, crime_id, case_number, was_arrest_made, is_domestic_violence,
+         CASE WHEN was_arrest_made AND is_domestic_violence THEN 'Domestic with Arrest'
+              WHEN was_arrest_made AND NOT is_domestic_violence THEN 'Non-Domestic with Arrest'
+              WHEN NOT was_arrest_made AND is_domestic_violence THEN 'Domestic without Arrest'
+              WHEN NOT was_arrest_made AND NOT is_domestic_violence THEN 'Non-Domestic without Arrest'
+              ELSE 'Unknown' END AS case_classification,
+         data_quality_flag,
+         coalesce(data_quality_flag = 'VALID', FALSE) AS is_high_quality,
+         TIMESTAMP '2018-08-15 00:00:00' AS created_at
+  FROM (SELECT DISTINCT crime_id, case_number, was_arrest_made, is_domestic_violence, data_quality_flag FROM stg)
+)"""
+
+# Calendar from 2010-01-01 up to, but excluding, 2030-12-31.
+DIM_DATE_SQL = """
+dim_date AS (
+  SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key,
+         CAST(d AS DATE) AS calendar_date,
+         CAST(year(d) AS INTEGER) AS year_number,
+         'Y' || year(d) AS year_name,
+         CAST(quarter(d) AS INTEGER) AS quarter_number,
+         'Q' || quarter(d) || ' ' || year(d) AS quarter_name,
+         CAST(month(d) AS INTEGER) AS month_number,
+         rpad(strftime(d, '%B'), 9, ' ') AS month_name,
+         strftime(d, '%b') AS month_short_name,
+         'M' || lpad(CAST(month(d) AS VARCHAR), 2, '0') || ' ' || year(d) AS month_year_name,
+         CAST(weekofyear(d) AS INTEGER) AS week_of_year,
+         CAST(dayofweek(d) AS INTEGER) AS day_of_week_number,
+         rpad(strftime(d, '%A'), 9, ' ') AS day_of_week_name,
+         strftime(d, '%a') AS day_of_week_short_name,
+         CAST(day(d) AS INTEGER) AS day_of_month,
+         CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+         dayofweek(d) NOT IN (0, 6) AS is_weekday,
+         dayofweek(d) IN (0, 6) AS is_weekend,
+         CAST(d AS DATE) = DATE '2018-08-15' AS is_current_day,
+         year(d) = 2018 AS is_current_year
+  FROM generate_series(TIMESTAMP '2010-01-01', TIMESTAMP '2030-12-30', INTERVAL 1 DAY) AS t(d)
+)"""
+
+# Fact: VALID rows, offence type by exact triple, location by the seven filled parts.
+FACT_INCIDENTS_SQL = """
+fact AS (
+  SELECT md5(CAST(s.crime_id AS VARCHAR)) AS incident_key, s.crime_id,
+         CAST(year(s.incident_date) * 10000 + month(s.incident_date) * 100 + day(s.incident_date) AS INTEGER) AS incident_date_key,
+         t.crime_type_key, l.location_key, md5(CAST(s.crime_id AS VARCHAR)) AS case_key,
+         s.case_number, s.block_address, s.incident_datetime, s.incident_date, s.incident_year,
+         1 AS incident_count,
+         CASE WHEN s.was_arrest_made THEN 1 ELSE 0 END AS arrest_count,
+         CASE WHEN s.is_domestic_violence THEN 1 ELSE 0 END AS domestic_violence_count,
+         s.latitude, s.longitude, s.last_updated_at,
+         TIMESTAMP '2018-08-15 00:00:00' AS fact_created_at
+  FROM stg s
+  LEFT JOIN dim_crime_type t
+    ON s.iucr_code = t.iucr_code AND s.primary_crime_type = t.primary_crime_type AND s.crime_description = t.crime_description
+  LEFT JOIN dim_location l
+    ON coalesce(s.beat, '-1') = l.beat AND coalesce(s.district, '-1') = l.district
+   AND coalesce(CAST(s.ward AS VARCHAR), '-1') = l.ward AND coalesce(s.community_area, '-1') = l.community_area
+   AND coalesce(s.location_description, 'Unknown') = l.location_description
+   AND coalesce(s.latitude, 0) = coalesce(l.latitude, 0) AND coalesce(s.longitude, 0) = coalesce(l.longitude, 0)
+  WHERE s.data_quality_flag = 'VALID'
+)"""
+
+STAR_CTES = ",".join([STAGED_INCIDENTS_SQL, DIM_CRIME_TYPE_SQL, DIM_LOCATION_SQL, DIM_CASE_SQL, DIM_DATE_SQL,
+                      FACT_INCIDENTS_SQL])
+
+
+def _with(body: str, ctes: str = STAR_CTES) -> str:
+    return f"WITH {ctes}\n{body}"
+
+
+def _rollup(dim: str, fact_key: str, dim_key: str, groups: str,
+            measures: str = "incidents, arrests, domestic_incidents") -> str:
+    sums = {
+        "incidents": "CAST(sum(incident_count) AS BIGINT) AS incidents",
+        "arrests": "CAST(sum(arrest_count) AS BIGINT) AS arrests",
+        "domestic_incidents": "CAST(sum(domestic_violence_count) AS BIGINT) AS domestic_incidents",
+    }
+    picked = ", ".join(sums[m.strip()] for m in measures.split(","))
+    return _with(f"SELECT {groups}, {picked} FROM fact f LEFT JOIN {dim} d ON f.{fact_key} = d.{dim_key} GROUP BY {groups}")
+
+
+STAGING_ONLY = STAGED_INCIDENTS_SQL
+
+ORACLES: dict[str, str] = {
+    "stage_incidents": _with("SELECT * FROM stg", STAGING_ONLY),
+    "stage_incidents_minimal": """
+        SELECT "Case_Number" AS case_id,
+               coalesce(try_strptime("Date", '%m/%d/%Y %I:%M:%S %p'), try_strptime("Date", '%Y-%m-%d %H:%M:%S')) AS event_datetime,
+               CAST(coalesce(try_strptime("Date", '%m/%d/%Y %I:%M:%S %p'), try_strptime("Date", '%Y-%m-%d %H:%M:%S')) AS DATE) AS crime_date,
+               "Primary_Type" AS crime_type, "Description" AS description, "Location_Description" AS location,
+               CAST("Arrest" AS VARCHAR) = 'true' AS is_arrest, CAST("Domestic" AS VARCHAR) = 'true' AS is_domestic
+        FROM raw_incidents""",
+    "quality_flag_summary": _with(
+        "SELECT incident_year, data_quality_flag, count(*) AS n_rows FROM stg GROUP BY ALL", STAGING_ONLY),
+    "check_not_null": _with("SELECT * FROM stg WHERE case_number IS NULL", STAGING_ONLY),
+    "check_unique": _with(
+        "SELECT crime_id, count(*) AS n FROM stg WHERE crime_id IS NOT NULL GROUP BY crime_id HAVING count(*) > 1",
+        STAGING_ONLY),
+    "check_accepted_values": _with(
+        "SELECT data_quality_flag AS value, count(*) AS n FROM stg WHERE data_quality_flag NOT IN "
+        "('VALID', 'MISSING_DATE', 'MISSING_CRIME_TYPE', 'MISSING_LOCATION') GROUP BY 1", STAGING_ONLY),
+    "failing_records": _with(
+        "SELECT * FROM stg WHERE crime_id IN (SELECT crime_id FROM stg GROUP BY crime_id HAVING count(*) > 1)",
+        STAGING_ONLY),
+    "coordinate_gaps_by_district": _with("""
+        SELECT coalesce(district, '-1') AS district, count(*) AS n_rows,
+               count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL OR latitude = 0 OR longitude = 0) AS n_missing_pair,
+               count(*) FILTER (WHERE x_coordinate IS NULL OR y_coordinate IS NULL OR x_coordinate = 0 OR y_coordinate = 0) AS n_missing_grid
+        FROM stg GROUP BY 1""", STAGING_ONLY),
+    "repeat_case_numbers": _with("""
+        SELECT case_number, count(DISTINCT crime_id) AS n_incidents, count(*) AS n_rows
+        FROM stg WHERE case_number IS NOT NULL GROUP BY 1 HAVING count(DISTINCT crime_id) > 1""", STAGING_ONLY),
+    "most_recently_updated": _with("""
+        SELECT CAST(row_number() OVER (ORDER BY last_updated_at DESC NULLS LAST, crime_id) AS INTEGER) AS position,
+               crime_id, last_updated_at
+        FROM stg ORDER BY last_updated_at DESC NULLS LAST, crime_id LIMIT 10""", STAGING_ONLY),
+    "classify_crime_types": _with("""
+        SELECT primary_crime_type, crime_category, severity_level, count(*) AS n_rows FROM (
+          SELECT primary_crime_type,
+            CASE WHEN primary_crime_type IN ('HOMICIDE', 'ASSAULT', 'BATTERY', 'CRIMINAL SEXUAL ASSAULT') THEN 'Violent Crime'
+                 WHEN primary_crime_type IN ('BURGLARY', 'THEFT', 'MOTOR VEHICLE THEFT', 'ROBBERY') THEN 'Property Crime'
+                 WHEN primary_crime_type IN ('NARCOTICS', 'OTHER NARCOTIC VIOLATION') THEN 'Drug Related'
+                 WHEN primary_crime_type IN ('PUBLIC PEACE VIOLATION', 'DISORDERLY CONDUCT') THEN 'Public Order'
+                 ELSE 'Other' END AS crime_category,
+            CASE WHEN primary_crime_type IN ('HOMICIDE', 'CRIMINAL SEXUAL ASSAULT') THEN 'High Severity'
+                 WHEN primary_crime_type IN ('ASSAULT', 'BATTERY', 'ROBBERY', 'BURGLARY') THEN 'Medium Severity'
+                 ELSE 'Low Severity' END AS severity_level
+          FROM stg WHERE primary_crime_type IS NOT NULL) GROUP BY ALL""", STAGING_ONLY),
+    "confirm_load_count": "SELECT count(*) AS n_rows FROM raw_incidents",
+    "crime_type_counts": _with("SELECT * FROM type_counts"),
+    "most_frequent_fbi_code": _with(
+        "SELECT iucr_code, primary_crime_type, crime_description, fbi_code, n AS fbi_code_count FROM type_best WHERE rn = 1"),
+    "build_dim_crime_type": _with("SELECT * FROM dim_crime_type"),
+    "distinct_locations": _with("SELECT *, count(*) AS n_rows FROM filled GROUP BY ALL"),
+    "sequence_location_keys": _with("SELECT * FROM location_tuples"),
+    "build_dim_location": _with("SELECT * FROM dim_location"),
+    "build_dim_case": _with("SELECT * FROM dim_case"),
+    "build_dim_date": _with("SELECT * FROM dim_date"),
+    "build_fact_incidents": _with("SELECT * FROM fact"),
+    "fact_duplicate_incident_keys": _with(
+        "SELECT incident_key, count(*) AS n FROM fact WHERE incident_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1"),
+    "check_relationships": _with("""
+        SELECT incident_key, crime_id, incident_date_key, incident_date FROM fact
+        WHERE incident_date_key IS NOT NULL AND incident_date_key NOT IN (SELECT date_key FROM dim_date)"""),
+    "incidents_by_year_category": _rollup("dim_crime_type", "crime_type_key", "crime_type_key",
+                                          "f.incident_year, d.crime_category"),
+    "incidents_by_severity_year": _rollup("dim_crime_type", "crime_type_key", "crime_type_key",
+                                          "d.severity_level, f.incident_year"),
+    "incidents_by_month": _rollup("dim_date", "incident_date_key", "date_key",
+                                  "d.year_number, d.month_number, d.month_year_name"),
+    "incidents_by_day_of_week": _rollup("dim_date", "incident_date_key", "date_key",
+                                        "d.day_of_week_number, d.day_of_week_name"),
+    "incidents_by_district": _rollup("dim_location", "location_key", "location_key", "d.district, d.district_name"),
+    "incidents_by_ward": _rollup("dim_location", "location_key", "location_key", "d.ward, d.ward_name"),
+    "incidents_by_location_category": _rollup("dim_location", "location_key", "location_key", "d.location_category"),
+    "incidents_by_case_classification": _rollup("dim_case", "case_key", "case_key", "d.case_classification"),
+    "incidents_by_hour_of_day": _with("""
+        SELECT CAST(hour(incident_datetime) AS INTEGER) AS hour_of_day, CAST(sum(incident_count) AS BIGINT) AS incidents,
+               CAST(sum(arrest_count) AS BIGINT) AS arrests
+        FROM fact WHERE incident_datetime IS NOT NULL GROUP BY 1"""),
+    "arrest_rate_by_crime_type": _with("""
+        SELECT d.primary_crime_type, CAST(sum(incident_count) AS BIGINT) AS incidents, CAST(sum(arrest_count) AS BIGINT) AS arrests,
+               CAST(sum(arrest_count) AS DOUBLE) / sum(incident_count) AS arrest_rate
+        FROM fact f LEFT JOIN dim_crime_type d ON f.crime_type_key = d.crime_type_key GROUP BY 1"""),
+    "domestic_share_by_community_area": _with("""
+        SELECT d.community_area, CAST(sum(incident_count) AS BIGINT) AS incidents,
+               CAST(sum(domestic_violence_count) AS BIGINT) AS domestic_incidents,
+               CAST(sum(domestic_violence_count) AS DOUBLE) / sum(incident_count) AS domestic_share
+        FROM fact f LEFT JOIN dim_location d ON f.location_key = d.location_key GROUP BY 1"""),
+    "weekend_vs_weekday_by_category": _with("""
+        SELECT t.crime_category, d.is_weekend, CAST(sum(incident_count) AS BIGINT) AS incidents,
+               CAST(sum(arrest_count) AS BIGINT) AS arrests, CAST(sum(domestic_violence_count) AS BIGINT) AS domestic_incidents
+        FROM fact f LEFT JOIN dim_date d ON f.incident_date_key = d.date_key
+        LEFT JOIN dim_crime_type t ON f.crime_type_key = t.crime_type_key GROUP BY 1, 2"""),
+    "monthly_trend_by_district": _with("""
+        SELECT l.district, d.year_number, d.month_number, CAST(sum(incident_count) AS BIGINT) AS incidents,
+               CAST(sum(arrest_count) AS BIGINT) AS arrests
+        FROM fact f LEFT JOIN dim_date d ON f.incident_date_key = d.date_key
+        LEFT JOIN dim_location l ON f.location_key = l.location_key GROUP BY 1, 2, 3"""),
+    "year_over_year_by_category": _with("""
+        , yearly AS (
+          SELECT d.crime_category, f.incident_year, CAST(sum(incident_count) AS BIGINT) AS incidents
+          FROM fact f LEFT JOIN dim_crime_type d ON f.crime_type_key = d.crime_type_key
+          WHERE f.incident_year IS NOT NULL GROUP BY 1, 2)
+        SELECT y.crime_category, y.incident_year, y.incidents, p.incidents AS prior_incidents,
+               y.incidents / p.incidents - 1 AS change_ratio
+        FROM yearly y LEFT JOIN yearly p
+          ON y.crime_category IS NOT DISTINCT FROM p.crime_category AND p.incident_year = y.incident_year - 1"""
+        .replace("\n        , yearly", ", yearly", 1)),
+    "top_beats_by_incidents": _with("""
+        SELECT CAST(row_number() OVER (ORDER BY incidents DESC, beat) AS INTEGER) AS rank, beat, incidents FROM (
+          SELECT l.beat, CAST(sum(incident_count) AS BIGINT) AS incidents
+          FROM fact f JOIN dim_location l ON f.location_key = l.location_key GROUP BY 1)
+        ORDER BY incidents DESC, beat LIMIT 10"""),
+    "top_blocks_by_incidents": _with("""
+        SELECT CAST(row_number() OVER (ORDER BY incidents DESC, block_address) AS INTEGER) AS rank, block_address, incidents FROM (
+          SELECT block_address, CAST(sum(incident_count) AS BIGINT) AS incidents
+          FROM fact WHERE block_address IS NOT NULL GROUP BY 1)
+        ORDER BY incidents DESC, block_address LIMIT 20"""),
+    "top_crime_types_per_year": _with("""
+        SELECT * FROM (
+          SELECT incident_year, CAST(row_number() OVER (PARTITION BY incident_year ORDER BY incidents DESC, primary_crime_type) AS INTEGER) AS rank,
+                 primary_crime_type, incidents FROM (
+            SELECT f.incident_year, t.primary_crime_type, CAST(sum(incident_count) AS BIGINT) AS incidents
+            FROM fact f JOIN dim_crime_type t ON f.crime_type_key = t.crime_type_key GROUP BY 1, 2))
+        WHERE rank <= 5"""),
+}
