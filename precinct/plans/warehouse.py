@@ -39,23 +39,25 @@ MODEL_ORDER = [t for layer in ALL_LAYERS for t in LAYERS[layer]]
 class Star:
     """The stored warehouse tables of one build."""
 
-    stg: DataFrame
-    dim_date: DataFrame
-    dim_crime_type: DataFrame
-    dim_location: DataFrame
-    dim_case: DataFrame
-    fact: DataFrame
+    stg: DataFrame | None
+    dim_date: DataFrame | None
+    dim_crime_type: DataFrame | None
+    dim_location: DataFrame | None
+    dim_case: DataFrame | None
+    fact: DataFrame | None
 
     def tables(self) -> dict[str, DataFrame]:
         return {"stg_incidents": self.stg, "dim_date": self.dim_date, "dim_crime_type": self.dim_crime_type,
                 "dim_location": self.dim_location, "dim_case": self.dim_case, "fact_incidents": self.fact}
 
 
-def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str) -> DataFrame:
-    """This run's copy of a table if complete, else the catalog's current one."""
+def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str) -> DataFrame | None:
+    """This run's copy of a table if complete, else the catalog's current one, else None."""
     if wh.has(namespace, table):
         return wh.read(namespace, table)
-    return spark.table(f"{namespace}.{table}")
+    if spark.catalog.tableExists(f"{namespace}.{table}"):
+        return spark.table(f"{namespace}.{table}")
+    return None
 
 
 def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
@@ -85,6 +87,8 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
     dim_case = _stored(spark, wh, MART_NS, "dim_case")
 
     if "fact" in layers:
+        if stg is None or dim_crime_type is None or dim_location is None:
+            raise ValueError("the fact needs stored staging and dimensions; build those layers first")
         wh.publish(fact_incidents(stg, dim_crime_type, dim_location, as_of), MART_NS, "fact_incidents")
     fact = _stored(spark, wh, MART_NS, "fact_incidents")
     return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact)
@@ -93,7 +97,7 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
 def build_report(spark: SparkSession, star: Star, layers: Sequence[str] = ALL_LAYERS) -> DataFrame:
     """(model_name, row_count) of the tables the selected layers built."""
     tables = star.tables()
-    names = [t for layer in ALL_LAYERS if layer in layers for _, t in LAYERS[layer]]
+    names = [t for layer in ALL_LAYERS if layer in layers for _, t in LAYERS[layer] if tables[t] is not None]
     parts = [tables[n].agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                      .select(F.lit(n).alias("model_name"), "row_count") for n in names]
     out = parts[0]
