@@ -23,8 +23,12 @@ def _col(c: str | Column) -> Column:
 
 
 def _strict(raw: Column, typed: Column, label: str) -> Column:
+    """``typed``, or an error naming the column and text when a non-NULL ``raw`` gave NULL.
+
+    Written as a coalesce so the conversion is evaluated once per value.
+    """
     message = F.concat(F.lit(f"cannot convert {label}: '"), raw, F.lit("'"))
-    return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)
+    return F.coalesce(typed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
 def try_integer(c: str | Column) -> Column:
@@ -41,12 +45,18 @@ def to_integer(c: str | Column, label: str = "integer") -> Column:
     return _strict(_col(c), try_integer(c), label)
 
 
+# Text of a number with at most 9 significant fractional digits (trailing zeros allowed).
+_EXACT_DECIMAL = r"^\s*[+-]?[0-9]*(\.[0-9]{0,9}0*)?\s*$"
+
+
 def try_coordinate(c: str | Column) -> Column:
-    """Exact decimal(18,9); NULL when the text is no number or would need rounding."""
+    """Exact decimal(18,9); NULL when the text is no number or would need rounding.
+
+    The cast rejects text that is no number or has more than 9 integer digits; the
+    pattern rejects fractional digits the cast would round away.
+    """
     raw = _col(c)
-    narrow = raw.try_cast(COORDINATE_TYPE)
-    wide = raw.try_cast("decimal(38,18)")
-    return F.when(narrow == wide, narrow)
+    return F.when(raw.rlike(_EXACT_DECIMAL), raw.try_cast(COORDINATE_TYPE))
 
 
 def coordinate_fails(c: str | Column) -> Column:
@@ -61,14 +71,14 @@ def to_coordinate(c: str | Column, label: str = "coordinate") -> Column:
 def try_wall_clock(c: str | Column) -> Column:
     """Wall-clock time (timestamp_ntz) from either accepted format; NULL when neither fits.
 
+    Text with a '/' is read in the US format, other text as ISO, so each value is parsed once.
+
     Parsing goes through the session zone, which ``prepare_session`` pins to UTC, so the
     round trip to a zone-less timestamp is exact.
     """
     raw = _col(c)
-    parsed = F.coalesce(
-        F.try_to_timestamp(raw, F.lit(US_TIMESTAMP)),
-        F.try_to_timestamp(raw, F.lit(ISO_TIMESTAMP)),
-    )
+    parsed = F.when(raw.contains("/"), F.try_to_timestamp(raw, F.lit(US_TIMESTAMP))).otherwise(
+        F.try_to_timestamp(raw, F.lit(ISO_TIMESTAMP)))
     return parsed.cast("timestamp_ntz")
 
 

@@ -381,9 +381,8 @@ def upsert_incident_updates(spark, data_dir):
 
 
 def load_audit(spark, data_dir):
-    wh = warehouse(spark, data_dir)
-    after = wh.publish(_merged_staging(spark, data_dir), STAGING_NS, "stg_incidents_merged")
-    diff = version_diff(staged(spark, data_dir), after, "crime_id")
+    """Inserted, updated and deleted records between staging and staging with the feed merged."""
+    diff = version_diff(staged(spark, data_dir), _merged_staging(spark, data_dir), "crime_id")
     return diff.select(F.lit(STAGING_NS).alias("schema_name"), F.lit("stg_incidents").alias("table_name"), "*")
 
 

@@ -29,25 +29,22 @@ def version_diff(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Counts of keys inserted, updated and deleted between two versions of a table.
 
     A key is updated when it is in both versions and its bag of rows differs, comparing
-    every column with NULL equal to NULL. Bags are compared as (row, multiplicity) pairs
-    in one null-safe full outer join, so no key's rows are ever collected together.
+    every column with NULL equal to NULL. Both versions are tagged and unioned; one
+    aggregation counts each distinct row's multiplicity on either side (grouping treats
+    NULLs as equal), a second reduces those to per-key flags. Both are partially
+    aggregated, so a key with many rows is combined map-side and never gathered whole.
     """
     cols = before.columns
-    b = before.groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb")).alias("b")
-    a = after.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_na")).alias("a")
-    cond = None
-    for c in cols:
-        eq = F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-        cond = eq if cond is None else cond & eq
-    changed = (b.join(a, cond, "full_outer")
-                .where(~F.coalesce(F.col("b._nb"), F.lit(0)).eqNullSafe(F.coalesce(F.col("a._na"), F.lit(0))))
-                .select(F.coalesce(F.col(f"b.{key}"), F.col(f"a.{key}")).alias(key))
-                .distinct())
-    kb = before.select(key).distinct().withColumn("_in_b", F.lit(True))
-    ka = after.select(key).distinct().withColumn("_in_a", F.lit(True))
-    keys = kb.join(ka, key, "full_outer").join(changed.withColumn("_changed", F.lit(True)), key, "left")
-    return keys.agg(
-        F.count_if(F.col("_in_a") & F.col("_in_b").isNull()).cast("long").alias("total_inserts"),
+    tagged = (before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a"))
+                    .unionByName(after.select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("_b").alias("_nb"), F.sum("_a").alias("_na"))
+    per_key = per_row.groupBy(key).agg(
+        F.max(F.col("_nb") > 0).alias("_in_b"),
+        F.max(F.col("_na") > 0).alias("_in_a"),
+        F.max(F.col("_nb") != F.col("_na")).alias("_changed"),
+    )
+    return per_key.agg(
+        F.count_if(F.col("_in_a") & ~F.col("_in_b")).cast("long").alias("total_inserts"),
         F.count_if(F.col("_in_a") & F.col("_in_b") & F.col("_changed")).cast("long").alias("total_updates"),
-        F.count_if(F.col("_in_b") & F.col("_in_a").isNull()).cast("long").alias("total_deletes"),
+        F.count_if(F.col("_in_b") & ~F.col("_in_a")).cast("long").alias("total_deletes"),
     )

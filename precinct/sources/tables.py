@@ -56,16 +56,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer partitions than cores.
+
+    Parsing raw text is CPU-bound and a single large row group scans as one task. A big
+    input already scans as many partitions as it has row groups, so this only ever
+    shuffles inputs smaller than one partition per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_incidents", RAW_SCHEMA)
+    return spread(read_table(spark, data_dir, "raw_incidents", RAW_SCHEMA))
 
 
 def read_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "incident_updates", UPDATE_SCHEMA)
+    return spread(read_table(spark, data_dir, "incident_updates", UPDATE_SCHEMA))
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
+    return spread(read_table(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA))
 
 
 def read_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
