@@ -1,4 +1,4 @@
-"""Reference SQL, in the DuckDB dialect, stating what the incident queries return.
+"""Oracle SQL, in the DuckDB dialect, stating what the incident queries return.
 
 Tests run these statements over the source tables (registered as views under their own
 names) and compare the results with the Spark jobs. They are written independently of

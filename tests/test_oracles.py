@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with it, on the smallest tables and the odd ones."""
+"""Every query with oracle SQL agrees with it, on the smallest tables and the odd ones."""
 
 import os
 
@@ -16,7 +16,7 @@ def connections(data_root):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_query_matches_reference_sql(spark, data_root, connections, folder, name):
+def test_query_matches_oracle_sql(spark, data_root, connections, folder, name):
     data_dir = os.path.join(data_root, folder)
     result = getattr(jobs, name)(spark, data_dir)
     problem = diff(result, connections[folder], ORACLES[name])
