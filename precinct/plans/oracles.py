@@ -315,3 +315,88 @@ ORACLES: dict[str, str] = {
             FROM fact f JOIN dim_crime_type t ON f.crime_type_key = t.crime_type_key GROUP BY 1, 2))
         WHERE rank <= 5"""),
 }
+
+# Staged change-feed rows, keeping the batch and the raw update text.
+STAGED_UPDATES_SQL = STAGED_INCIDENTS_SQL.replace("stg AS (", "upd AS (", 1).replace(
+    "FROM raw_incidents", "FROM incident_updates").replace(
+    "ELSE 'VALID' END AS data_quality_flag",
+    "ELSE 'VALID' END AS data_quality_flag, batch_id, \"Updated_On\" AS updated_on_text")
+
+_UPSERT_BODY = """
+, winners AS (
+  SELECT * EXCLUDE (batch_id, updated_on_text) FROM (
+    SELECT *, row_number() OVER (PARTITION BY crime_id ORDER BY batch_id DESC, last_updated_at DESC NULLS LAST,
+                                 updated_on_text DESC) AS rn FROM upd) WHERE rn = 1
+)
+, merged AS (
+  SELECT * FROM stg WHERE crime_id NOT IN (SELECT crime_id FROM winners)
+  UNION ALL SELECT * EXCLUDE (rn) FROM winners
+)"""
+
+ORACLES.update({
+    "classify_locations": _with("""
+        SELECT location_description,
+               CASE WHEN location_description ILIKE '%STREET%' OR location_description ILIKE '%SIDEWALK%' THEN 'Street/Public Area'
+                    WHEN location_description ILIKE '%RESIDENCE%' OR location_description ILIKE '%APARTMENT%' THEN 'Residential'
+                    WHEN location_description ILIKE '%STORE%' OR location_description ILIKE '%RESTAURANT%' THEN 'Commercial'
+                    WHEN location_description ILIKE '%SCHOOL%' OR location_description ILIKE '%COLLEGE%' THEN 'Educational'
+                    WHEN location_description ILIKE '%PARK%' OR location_description ILIKE '%BEACH%' THEN 'Recreational'
+                    ELSE 'Other' END AS location_category,
+               count(*) AS n_rows
+        FROM stg WHERE location_description IS NOT NULL GROUP BY 1""", STAGING_ONLY),
+    "source_freshness": """
+        SELECT max_loaded_at, CAST(epoch(TIMESTAMP '2025-07-03 00:00:00') - epoch(max_loaded_at) AS BIGINT) AS age_s,
+               CASE WHEN max_loaded_at IS NULL OR epoch(TIMESTAMP '2025-07-03 00:00:00') - epoch(max_loaded_at) > 604800 THEN 'error'
+                    WHEN epoch(TIMESTAMP '2025-07-03 00:00:00') - epoch(max_loaded_at) > 86400 THEN 'warn'
+                    ELSE 'pass' END AS status
+        FROM (SELECT max(coalesce(try_strptime("Updated_On", '%m/%d/%Y %I:%M:%S %p'),
+                                  try_strptime("Updated_On", '%Y-%m-%d %H:%M:%S'))) AS max_loaded_at FROM raw_incidents)""",
+    "update_batch_summary": """
+        WITH u AS (SELECT *, CAST(trim("ID") AS INTEGER) AS rid FROM incident_updates),
+        first_seen AS (
+          SELECT rid, min(batch_id) AS batch_id FROM u GROUP BY rid
+          HAVING rid NOT IN (SELECT CAST(trim("ID") AS INTEGER) FROM raw_incidents WHERE "ID" IS NOT NULL)),
+        distinct_rows AS (SELECT batch_id, count(*) AS d FROM (SELECT DISTINCT * EXCLUDE (rid) FROM u) GROUP BY 1)
+        SELECT b.batch_id, count(*) AS n_rows, count(DISTINCT rid) AS n_ids,
+               coalesce(any_value(f.n), 0) AS n_new_ids, count(*) - any_value(dr.d) AS n_repeated_rows
+        FROM u b
+        LEFT JOIN (SELECT batch_id, count(*) AS n FROM first_seen GROUP BY 1) f ON f.batch_id = b.batch_id
+        LEFT JOIN distinct_rows dr ON dr.batch_id = b.batch_id
+        GROUP BY b.batch_id""",
+    "stale_updates_report": _with("""
+        SELECT DISTINCT u.crime_id, u.batch_id, u.last_updated_at, t.target_latest
+        FROM upd u JOIN (SELECT crime_id, max(last_updated_at) AS target_latest FROM stg GROUP BY 1) t
+          ON u.crime_id = t.crime_id
+        WHERE u.last_updated_at < t.target_latest""", STAGED_INCIDENTS_SQL + "," + STAGED_UPDATES_SQL),
+    "upsert_incident_updates": _with(_UPSERT_BODY.replace("\n, winners", ", winners", 1) + "\nSELECT * FROM merged",
+                                     STAGED_INCIDENTS_SQL + "," + STAGED_UPDATES_SQL),
+    "load_audit": _with(_UPSERT_BODY.replace("\n, winners", ", winners", 1) + """
+        , before_rows AS (SELECT *, count(*) AS n FROM stg GROUP BY ALL)
+        , after_rows AS (SELECT *, count(*) AS n FROM merged GROUP BY ALL)
+        , changed AS (
+          SELECT DISTINCT crime_id FROM (
+            (SELECT * FROM before_rows EXCEPT SELECT * FROM after_rows)
+            UNION ALL (SELECT * FROM after_rows EXCEPT SELECT * FROM before_rows)))
+        SELECT 'staging' AS schema_name, 'stg_incidents' AS table_name,
+          (SELECT count(DISTINCT crime_id) FROM merged WHERE crime_id NOT IN (SELECT crime_id FROM stg)) AS total_inserts,
+          (SELECT count(*) FROM changed WHERE crime_id IN (SELECT crime_id FROM stg) AND crime_id IN (SELECT crime_id FROM merged)) AS total_updates,
+          (SELECT count(DISTINCT crime_id) FROM stg WHERE crime_id NOT IN (SELECT crime_id FROM merged)) AS total_deletes""",
+                        STAGED_INCIDENTS_SQL + "," + STAGED_UPDATES_SQL),
+    "star_join_incidents": _with("""
+        SELECT f.incident_key, f.crime_id, d.calendar_date, d.year_number, d.month_year_name, d.day_of_week_name, d.is_weekend,
+               t.primary_crime_type, t.crime_category, t.severity_level, l.location_category, l.beat, l.district, l.ward,
+               l.community_area, c.case_classification, f.incident_count, f.arrest_count, f.domestic_violence_count
+        FROM fact f
+        LEFT JOIN dim_date d ON f.incident_date_key = d.date_key
+        LEFT JOIN dim_crime_type t ON f.crime_type_key = t.crime_type_key
+        LEFT JOIN dim_location l ON f.location_key = l.location_key
+        LEFT JOIN dim_case c ON f.case_key = c.case_key"""),
+    "build_dim_location_true_coordinates": _with(
+        "SELECT * REPLACE (latitude IS NOT NULL AND longitude IS NOT NULL AS has_coordinates) FROM dim_location"),
+    "build_fact_incidents_exact_location": _with(
+        FACT_INCIDENTS_SQL.replace("fact AS (", "", 1).rstrip().rstrip(")")
+        .replace("LEFT JOIN dim_location l", "LEFT JOIN location_tuples l")
+        .replace("AND coalesce(s.latitude, 0) = coalesce(l.latitude, 0) AND coalesce(s.longitude, 0) = coalesce(l.longitude, 0)",
+                 "AND coalesce(s.latitude, 0) = l.latitude AND coalesce(s.longitude, 0) = l.longitude"
+                 " AND coalesce(s.x_coordinate, 0) = l.x_coordinate AND coalesce(s.y_coordinate, 0) = l.y_coordinate")),
+})
