@@ -28,7 +28,9 @@ from precinct.plans.fact import FACT_COLUMNS, fact_incidents, star_join
 from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
-from precinct.plans.warehouse import MART_NS, STAGING_NS, Star, build_report, build_tables, run_quality_checks as run_checks
+from precinct.plans.warehouse import (
+    MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_quality_checks as run_checks, staging_buckets,
+)
 from precinct.session import DEFAULT_AS_OF, prepare_session
 from precinct.sources import csv_lines
 from precinct.sources.storage import Warehouse, clustered_write, publish_view, read_clustered, warehouse_root
@@ -50,22 +52,40 @@ def raw_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_incidents(spark, data_dir)
 
 
-def staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage(raw_incidents(spark, data_dir))
-
-
 def warehouse(spark: SparkSession, data_dir: str, run_id: str | None = None) -> Warehouse:
     return Warehouse(spark, warehouse_root(spark, data_dir), run_id)
 
 
+# Builds done in this session, per (application, source folder, as_of): the warehouse
+# holding them and the stored tables. Later queries read the stored tables instead of
+# re-parsing raw text; a rebuild starts a new run.
+_STAGED: dict[tuple, tuple[Warehouse, DataFrame]] = {}
 _STARS: dict[tuple, Star] = {}
 
 
+def _key(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple:
+    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), as_of)
+
+
+def staged(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Stored staging (bucketed by crime_id) built from ``data_dir``, built once per session."""
+    key = _key(spark, data_dir, as_of)
+    if key in _STARS:
+        return _STARS[key].stg
+    if key not in _STAGED:
+        wh = warehouse(spark, data_dir)
+        star = build_tables(spark, raw_incidents(spark, data_dir), wh, as_of, layers=["staging"])
+        _STAGED[key] = (wh, star.stg)
+    return _STAGED[key][1]
+
+
 def star_for(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rebuild: bool = False) -> Star:
     """The stored star built from ``data_dir``, built in this session if not yet done."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), as_of)
+    key = _key(spark, data_dir, as_of)
     if rebuild or key not in _STARS:
-        _STARS[key] = build_tables(spark, raw_incidents(spark, data_dir), warehouse(spark, data_dir), as_of)
+        wh = _STAGED[key][0] if (not rebuild and key in _STAGED) else warehouse(spark, data_dir)
+        _STARS[key] = build_tables(spark, raw_incidents(spark, data_dir), wh, as_of)
+        _STAGED[key] = (wh, _STARS[key].stg)
     return _STARS[key]
 
 
@@ -73,7 +93,7 @@ def star_for(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 
 def stage_incidents(spark, data_dir):
     """Typed, renamed, quality-flagged raw records with an ID reported from 2015 on."""
-    return publish_view(staged(spark, data_dir), "stg_incidents")
+    return publish_view(stage(raw_incidents(spark, data_dir)), "stg_incidents")
 
 
 def stage_incidents_minimal(spark, data_dir):
@@ -377,7 +397,8 @@ def _merged_staging(spark, data_dir) -> DataFrame:
 def upsert_incident_updates(spark, data_dir):
     """Staging with the change feed merged, written to a new folder and swapped in whole."""
     wh = warehouse(spark, data_dir)
-    return wh.publish(_merged_staging(spark, data_dir), STAGING_NS, "stg_incidents")
+    return wh.publish(_merged_staging(spark, data_dir), STAGING_NS, "stg_incidents",
+                      bucket_by=(STAGING_KEY, staging_buckets(spark)))
 
 
 def load_audit(spark, data_dir):

@@ -33,6 +33,16 @@ LAYERS = {
 }
 ALL_LAYERS = ("staging", "dimensions", "fact")
 MODEL_ORDER = [t for layer in ALL_LAYERS for t in LAYERS[layer]]
+STAGING_KEY = "crime_id"
+
+
+def staging_buckets(spark: SparkSession) -> int:
+    """Number of crime_id buckets of stored staging: the session's shuffle width.
+
+    Joins and aggregations on crime_id against a table shuffled to the same width then
+    read staging in place. Size it so that one bucket is a comfortable task.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass
@@ -51,9 +61,13 @@ class Star:
                 "dim_location": self.dim_location, "dim_case": self.dim_case, "fact_incidents": self.fact}
 
 
-def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str) -> DataFrame | None:
+def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str,
+            bucket_by: tuple[str, int] | None = None) -> DataFrame | None:
     """This run's copy of a table if complete, else the catalog's current one, else None."""
     if wh.has(namespace, table):
+        if bucket_by:
+            wh.swap_in(namespace, table, wh.location(namespace, table), bucket_by)
+            return spark.table(f"{namespace}.{table}")
         return wh.read(namespace, table)
     if spark.catalog.tableExists(f"{namespace}.{table}"):
         return spark.table(f"{namespace}.{table}")
@@ -65,13 +79,17 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
                  staged: DataFrame | None = None) -> Star:
     """Build the selected layers into ``wh``; earlier layers are read from storage.
 
-    ``staged`` replaces staging computed from ``raw`` (for a merged staging table).
+    Staging is stored bucketed by crime_id, so the case dimension, record-level checks
+    and change-feed merges group and join on crime_id without shuffling it. ``staged``
+    replaces staging computed from ``raw`` (for a merged staging table).
     """
     layers = set(layers)
+    buckets = (STAGING_KEY, staging_buckets(spark))
     if "staging" in layers:
         source = staged if staged is not None else stage_incidents(raw)
-        wh.publish(source, STAGING_NS, "stg_incidents")
-    stg = _stored(spark, wh, STAGING_NS, "stg_incidents")
+        stg = wh.publish(source, STAGING_NS, "stg_incidents", bucket_by=buckets)
+    else:
+        stg = _stored(spark, wh, STAGING_NS, "stg_incidents", buckets)
 
     if "dimensions" in layers:
         wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date")

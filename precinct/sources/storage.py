@@ -52,35 +52,78 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
 
     def write(self, df: DataFrame, namespace: str, table: str, *, resume: bool = True,
-              version: str | None = None, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` to this run's folder unless a completed copy is already there."""
+              version: str | None = None, partition_by: Sequence[str] = (),
+              bucket_by: tuple[str, int] | None = None) -> str:
+        """Write ``df`` to this run's folder unless a completed copy is already there.
+
+        ``bucket_by=(column, n)`` stores ``n`` hash buckets of ``column``, one file per
+        bucket, so that later joins and aggregations on that column read the table
+        already partitioned instead of shuffling it.
+        """
         path = self.location(namespace, table, version)
-        if not (resume and is_complete(self.spark, path)):
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
+        if resume and is_complete(self.spark, path):
+            return path
+        if bucket_by:
+            column, n = bucket_by
+            self.ensure_namespace(namespace)
+            # Bucketed files can only be written through a catalog table; this one names
+            # the new folder for the duration of the write and is dropped afterwards
+            # (dropping an external table keeps its files).
+            writer_table = f"{namespace}.{table}__write_{version or self.run_id}"
+            self.spark.sql(f"DROP TABLE IF EXISTS {writer_table}")
+            (df.repartition(n, column).write.mode("overwrite")
+               .bucketBy(n, column).sortBy(column)
+               .option("path", path)
+               .saveAsTable(writer_table))
+            self.spark.sql(f"DROP TABLE {writer_table}")
+            return path
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
-    def swap_in(self, namespace: str, table: str, path: str) -> None:
-        """Point catalog table ``namespace.table`` at the completed folder ``path``."""
+    def _bucket_spec(self, name: str) -> tuple[str, int] | None:
+        info = {r["col_name"]: r["data_type"]
+                for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if "Num Buckets" not in info:
+            return None
+        column = info["Bucket Columns"].strip("[]`")
+        return column, int(info["Num Buckets"])
+
+    def swap_in(self, namespace: str, table: str, path: str, bucket_by: tuple[str, int] | None = None) -> None:
+        """Point catalog table ``namespace.table`` at the completed folder ``path``.
+
+        When the table already exists with the same columns and bucketing, this is a
+        single ``ALTER TABLE ... SET LOCATION``: readers see the old copy or the new one.
+        """
         self.ensure_namespace(namespace)
         name = f"{namespace}.{table}"
         new_schema = self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(name):
-            if self.spark.table(name).schema == new_schema:
+            if self.spark.table(name).schema == new_schema and self._bucket_spec(name) == bucket_by:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.sql(f"REFRESH TABLE {name}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        if bucket_by:
+            column, n = bucket_by
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_schema.fields)
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
+                           f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {n} BUCKETS LOCATION '{path}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
     def publish(self, df: DataFrame, namespace: str, table: str, *, resume: bool = True,
-                version: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+                version: str | None = None, partition_by: Sequence[str] = (),
+                bucket_by: tuple[str, int] | None = None) -> DataFrame:
         """Store ``df`` as ``namespace.table`` replacing any earlier copy; return the stored rows."""
         path = self.write(df, namespace, table, resume=resume, version=version,
-                          partition_by=partition_by)
-        self.swap_in(namespace, table, path)
+                          partition_by=partition_by, bucket_by=bucket_by)
+        self.swap_in(namespace, table, path, bucket_by)
+        if bucket_by:
+            # Through the catalog, so the bucketing is known to the planner.
+            return self.spark.table(f"{namespace}.{table}")
         return self.read(namespace, table, version)
 
     def read(self, namespace: str, table: str, version: str | None = None) -> DataFrame:

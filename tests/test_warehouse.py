@@ -67,10 +67,16 @@ def test_plans_have_no_python_rows_or_pair_products(spark, data_root, name):
 
 
 def test_staging_filter_reaches_the_scan(spark, data_root):
-    plan = jobs.staged(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    plan = jobs.stage_incidents(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ID)]" in plan
 
 
+def test_stored_staging_is_read_in_crime_id_buckets(spark, data_root):
+    stg = jobs.staged(spark, os.path.join(data_root, "sf0.001"))
+    plan = stg.groupBy("crime_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan, plan
+
+
 def test_quality_report_on_built_warehouse(spark, data_root):
     report = jobs.run_quality_checks(spark, os.path.join(data_root, "sf0.001"))
     rows = report.collect()
