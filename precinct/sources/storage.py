@@ -102,8 +102,8 @@ class Warehouse:
         new_schema = self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(name):
             if self.spark.table(name).schema == new_schema and self._bucket_spec(name) == bucket_by:
+                # Also invalidates the catalog's cached relation for the table.
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                self.spark.sql(f"REFRESH TABLE {name}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
         if bucket_by:

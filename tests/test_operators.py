@@ -111,3 +111,18 @@ def test_csv_lines(spark):
 def csv_lines_split(line):
     import re
     return [m for m in re.findall(r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)', line)]
+
+
+def test_csv_files_bind_by_header_and_undouble_quotes(spark, scratch):
+    # A made-up extract file with the header in its own order.
+    header = ["Description"] + [c for c in RAW_COLUMNS if c != "Description"]
+    values = {c: "" for c in RAW_COLUMNS}
+    values.update({"ID": "9", "Arrest": "true", "Domestic": "false", "Block": "001XX W MAIN ST"})
+    line = ",".join(['"x, ""y"""'] + [values[c] for c in header[1:]])
+    path = scratch + "/extract.csv"
+    with open(path, "w") as f:
+        f.write(",".join(c.replace("_", " ") for c in header) + "\n" + line + "\n")
+    from precinct.sources.csv_files import read_csv_extract
+    (row,) = read_csv_extract(spark, path).collect()
+    assert row.Description == 'x, "y"' and row.ID == "9" and row.Case_Number is None
+    assert row.Arrest is True and row.Domestic is False and row.Block == "001XX W MAIN ST"
