@@ -22,13 +22,15 @@ from precinct.sources.tables import RAW_COLUMNS, RAW_FLAG_COLUMNS
 # (no comma, no quote). Possessive quantifiers keep matching linear on long lines.
 _FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
 LINE_PATTERN = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-FIELD_PATTERN = f"(?:^|,)({_FIELD})"
+# Applied to the line with a comma in front, so that every match consumes its comma:
+# a zero-length match would make the matcher skip the next character.
+FIELD_PATTERN = f",({_FIELD})"
 FLAG_TEXT = ["true", "false"]
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a well-formed line, quotes still in place."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -45,7 +47,7 @@ def _header_names(fields: Column) -> Column:
 def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
                 flags: Sequence[str] = RAW_FLAG_COLUMNS) -> DataFrame:
     """Every line with its parsed fields, its file's header and a ``malformed`` verdict."""
-    expected = F.array_sort(F.array(*[F.lit(c) for c in columns]))
+    expected = F.array(*[F.lit(c) for c in columns])
     parsed = lines.select(
         "file_name", "line_number", "line",
         F.col("line").rlike(LINE_PATTERN).alias("_well_formed"),
@@ -55,7 +57,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
                      .select("file_name",
                              F.col("_well_formed").alias("_header_ok"),
                              _header_names(split_fields(F.col("line"))).alias("_names")))
-    headers = headers.withColumn("_header_ok", F.col("_header_ok") & (F.array_sort("_names") == expected))
+    # Each expected column named exactly once; other names may appear and are ignored.
+    names_each_once = F.forall(expected, lambda c: F.size(F.filter(F.col("_names"), lambda n: n == c)) == 1)
+    headers = headers.withColumn("_header_ok", F.col("_header_ok") & names_each_once)
     joined = parsed.join(headers, "file_name", "left")
 
     def value_of(name: str) -> Column:

@@ -96,13 +96,14 @@ def test_csv_lines(spark):
              + _file("c.csv", HEADER, GOOD.replace(",true,", ",yes,"))
              + _file("d.csv", reordered, good_reordered)
              + _file("e.csv", HEADER + ",Extra", GOOD + ",x")
+             + _file("g.csv", HEADER.replace("Ward", "Beat"), GOOD)
              + _file("f.csv", HEADER, GOOD.replace('"001XX W MAIN ST"', '"001XX" W'))
              )
     df = spark.createDataFrame(lines, "file_name string, line_number long, line string")
     bad = sorted((r.file_name, r.line_number) for r in csv_lines.malformed_lines(df).collect())
-    assert bad == [("b.csv", 3), ("c.csv", 2), ("e.csv", 1), ("f.csv", 2)]
+    assert bad == [("b.csv", 3), ("c.csv", 2), ("f.csv", 2), ("g.csv", 1)]
     recs = csv_lines.accepted_records(df).collect()
-    assert len(recs) == 2
+    assert len(recs) == 3
     for r in recs:
         assert r.Description == 'x, "y"' and r.Arrest is True and r.Domestic is None and r.Location is None
         assert r.Block == "001XX W MAIN ST" and r.ID == "5"
