@@ -400,3 +400,27 @@ ORACLES.update({
                  "AND coalesce(s.latitude, 0) = l.latitude AND coalesce(s.longitude, 0) = l.longitude"
                  " AND coalesce(s.x_coordinate, 0) = l.x_coordinate AND coalesce(s.y_coordinate, 0) = l.y_coordinate")),
 })
+
+# The star rebuilt from staging with the change feed merged in.
+_MERGED_STAGING_CTES = (
+    STAGED_INCIDENTS_SQL.replace("stg AS (", "stg0 AS (", 1) + "," + STAGED_UPDATES_SQL
+    + _UPSERT_BODY.replace("SELECT * FROM stg WHERE", "SELECT * FROM stg0 WHERE") + ",\nstg AS (SELECT * FROM merged)"
+)
+ORACLES["rebuild_after_upsert"] = _with(
+    "SELECT * FROM fact",
+    ",".join([_MERGED_STAGING_CTES, DIM_CRIME_TYPE_SQL, DIM_LOCATION_SQL, DIM_CASE_SQL, DIM_DATE_SQL, FACT_INCIDENTS_SQL]),
+)
+
+# Streams end in the same tables as their batch counterparts; the clustered fact holds the fact's rows.
+ORACLES["stream_stage_incidents"] = ORACLES["stage_incidents"]
+ORACLES["stream_upsert_incident_updates"] = ORACLES["upsert_incident_updates"]
+ORACLES["stream_quality_flag_counts"] = _with(
+    "SELECT data_quality_flag, count(*) AS n_rows FROM stg GROUP BY 1", STAGING_ONLY)
+ORACLES["write_clustered_fact"] = ORACLES["build_fact_incidents"]
+ORACLES["latest_incidents"] = _with("""
+    SELECT CAST(row_number() OVER (ORDER BY incident_datetime DESC, crime_id, location_key NULLS FIRST,
+                                   crime_type_key NULLS FIRST) AS INTEGER) AS position,
+           incident_key, crime_id, incident_datetime, location_key, crime_type_key
+    FROM fact
+    ORDER BY incident_datetime DESC, crime_id, location_key NULLS FIRST, crime_type_key NULLS FIRST
+    LIMIT 100""")
