@@ -36,13 +36,28 @@ MODEL_ORDER = [t for layer in ALL_LAYERS for t in LAYERS[layer]]
 STAGING_KEY = "crime_id"
 
 
+STAGING_BUCKETS_CONF = "spark.precinct.staging.buckets"
+
+
 def staging_buckets(spark: SparkSession) -> int:
-    """Number of crime_id buckets of stored staging: the session's shuffle width.
+    """Number of crime_id buckets of stored staging.
 
-    Joins and aggregations on crime_id against a table shuffled to the same width then
-    read staging in place. Size it so that one bucket is a comfortable task.
+    ``spark.precinct.staging.buckets`` when set, else the session's shuffle width, so that
+    joins and aggregations on crime_id against a table shuffled to the same width read
+    staging in place. Size it so that one bucket is a comfortable task (about a GB).
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = spark.conf.get(STAGING_BUCKETS_CONF, None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Sort order of each dimension's files: rows of one key range sit together, so the
+# Parquet min/max statistics let lookups by key skip most files.
+DIMENSION_SORT = {
+    "dim_date": ["date_key"],
+    "dim_crime_type": ["iucr_code", "primary_crime_type", "crime_description"],
+    "dim_location": ["location_key"],
+    "dim_case": ["crime_id", "case_number"],
+}
 
 
 @dataclass
@@ -92,13 +107,15 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
         stg = _stored(spark, wh, STAGING_NS, "stg_incidents", buckets)
 
     if "dimensions" in layers:
-        wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date")
-        wh.publish(dims.dim_crime_type(stg, as_of), MART_NS, "dim_crime_type")
+        wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date", sort_within=DIMENSION_SORT["dim_date"])
+        wh.publish(dims.dim_crime_type(stg, as_of), MART_NS, "dim_crime_type",
+                   sort_within=DIMENSION_SORT["dim_crime_type"])
         if not wh.has(MART_NS, "dim_location"):
-            wh.publish(dims.dim_location(stg, as_of), MART_NS, "dim_location")
+            wh.publish(dims.dim_location(stg, as_of), MART_NS, "dim_location",
+                       sort_within=DIMENSION_SORT["dim_location"])
         else:
             wh.swap_in(MART_NS, "dim_location", wh.location(MART_NS, "dim_location"))
-        wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case")
+        wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case", sort_within=DIMENSION_SORT["dim_case"])
     dim_date = _stored(spark, wh, MART_NS, "dim_date")
     dim_crime_type = _stored(spark, wh, MART_NS, "dim_crime_type")
     dim_location = _stored(spark, wh, MART_NS, "dim_location")

@@ -53,12 +53,13 @@ class Warehouse:
 
     def write(self, df: DataFrame, namespace: str, table: str, *, resume: bool = True,
               version: str | None = None, partition_by: Sequence[str] = (),
-              bucket_by: tuple[str, int] | None = None) -> str:
+              bucket_by: tuple[str, int] | None = None, sort_within: Sequence[str] = ()) -> str:
         """Write ``df`` to this run's folder unless a completed copy is already there.
 
         ``bucket_by=(column, n)`` stores ``n`` hash buckets of ``column``, one file per
         bucket, so that later joins and aggregations on that column read the table
-        already partitioned instead of shuffling it.
+        already partitioned instead of shuffling it. ``sort_within`` sorts the rows of
+        each file (a local sort, no shuffle).
         """
         path = self.location(namespace, table, version)
         if resume and is_complete(self.spark, path):
@@ -77,6 +78,8 @@ class Warehouse:
                .saveAsTable(writer_table))
             self.spark.sql(f"DROP TABLE {writer_table}")
             return path
+        if sort_within:
+            df = df.sortWithinPartitions(*partition_by, *sort_within)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -116,10 +119,10 @@ class Warehouse:
 
     def publish(self, df: DataFrame, namespace: str, table: str, *, resume: bool = True,
                 version: str | None = None, partition_by: Sequence[str] = (),
-                bucket_by: tuple[str, int] | None = None) -> DataFrame:
+                bucket_by: tuple[str, int] | None = None, sort_within: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as ``namespace.table`` replacing any earlier copy; return the stored rows."""
         path = self.write(df, namespace, table, resume=resume, version=version,
-                          partition_by=partition_by, bucket_by=bucket_by)
+                          partition_by=partition_by, bucket_by=bucket_by, sort_within=sort_within)
         self.swap_in(namespace, table, path, bucket_by)
         if bucket_by:
             # Through the catalog, so the bucketing is known to the planner.
