@@ -17,14 +17,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.functions.labels import crime_category, severity_level, location_category
+from precinct.functions.casts import to_wall_clock
+from precinct.functions.labels import QUALITY_FLAGS, crime_category, location_category, severity_level
 from precinct.operators import quality
 from precinct.operators.relational import group_count, latest_per_key, top_k
 from precinct.operators.stats import row_count, stored_table_stats
 from precinct.operators.versions import version_diff
 from precinct.plans import dimensions as dims
 from precinct.plans import feed, rollups
-from precinct.plans.fact import FACT_COLUMNS, fact_incidents, star_join
+from precinct.plans.fact import fact_incidents, star_join
 from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
@@ -197,7 +198,6 @@ def check_unique(spark, data_dir):
 
 
 def check_accepted_values(spark, data_dir):
-    from precinct.functions.labels import QUALITY_FLAGS
     return quality.check_accepted_values(staged(spark, data_dir), "data_quality_flag", QUALITY_FLAGS)
 
 
@@ -206,7 +206,6 @@ def failing_records(spark, data_dir):
 
 
 def source_freshness(spark, data_dir):
-    from precinct.functions.casts import to_wall_clock
     raw = raw_incidents(spark, data_dir)
     return quality.source_freshness(to_wall_clock("Updated_On", "Updated_On"), raw, FRESHNESS_AS_OF,
                                     FRESHNESS_WARN_S, FRESHNESS_ERROR_S)
