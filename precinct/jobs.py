@@ -473,5 +473,4 @@ def stream_upsert_incident_updates(spark, data_dir):
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "applied_updates")
     streams.stream_apply_updates(spark, data_dir, "incident_updates.parquet", table, ckpt).awaitTermination()
-    applied = read_latest_epoch(spark, table, streams.APPLIED_COLUMNS)
-    return streams.merged_staging(staged(spark, data_dir), applied)
+    return streams.merged_staging(staged(spark, data_dir), streams.applied_versions(spark, table))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from precinct.plans.feed import UPDATE_ORDER, stage_updates
 from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
@@ -22,7 +23,9 @@ from precinct.streaming.epochs import read_latest_epoch, write_epoch
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema,
+                max_files_per_trigger: int = 100) -> DataFrame:
+    """New files of ``source_dir`` matching ``file_glob``, at most ``max_files_per_trigger`` per micro-batch."""
     return (spark.readStream.schema(schema)
                  .option("pathGlobFilter", file_glob)
                  .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -100,30 +103,39 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, file_glob: str, ta
 APPLIED_COLUMNS = STAGING_COLUMNS + ["batch_id", "updated_on_text"]
 
 
-def stream_apply_updates(spark: SparkSession, source_dir: str, file_glob: str, applied_path: str,
+def stream_apply_updates(spark: SparkSession, source_dir: str, file_glob: str, log_path: str,
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Fold change-feed rows, as they arrive, into the table of applied record versions.
-
-    The applied table holds one row per updated crime_id: the version that wins by
-    (batch_id, last_updated_at, Updated_On text). A micro-batch reduces its own rows to one
-    winner per record and merges them with the previous epoch, so a row arriving after a
-    newer batch's row for the same record never replaces it, and a replayed micro-batch
-    rewrites its own epoch. Staging with the updates applied is ``merged_staging``.
+    """Record change-feed rows, as they arrive, in a log of per-micro-batch winners.
+
+    Each micro-batch reduces its rows to one winner per crime_id by (batch_id,
+    last_updated_at, Updated_On text) and writes them as its own epoch partition, so a
+    micro-batch costs in proportion to its own rows and a replay after a restart
+    overwrites its partition instead of adding to it. Keeping the greatest version per
+    record is idempotent and does not depend on arrival order, so ``applied_versions``
+    (the greatest logged version per record) is the same however the feed was split,
+    and a row arriving after a newer batch's row for its record never wins.
     """
     rows = read_stream(spark, source_dir, file_glob, UPDATE_SCHEMA)
 
-    def merge(batch: DataFrame, epoch: int) -> None:
+    def record(batch: DataFrame, epoch: int) -> None:
         winners = latest_per_key(stage_updates(batch).select(*APPLIED_COLUMNS), "crime_id", UPDATE_ORDER)
-        previous = read_latest_epoch(spark, applied_path, APPLIED_COLUMNS, before=epoch)
-        merged = winners if previous is None else latest_per_key(previous.unionByName(winners), "crime_id", UPDATE_ORDER)
-        write_epoch(merged, applied_path, epoch)
+        write_epoch(winners, log_path, epoch)
 
-    return (rows.writeStream.foreachBatch(merge)
+    return (rows.writeStream.foreachBatch(record)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or AVAILABLE_NOW))
                 .start())
 
 
+def applied_versions(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The winning logged version of every updated record, or None before any batch."""
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return None
+    return latest_per_key(log.select(*APPLIED_COLUMNS), "crime_id", UPDATE_ORDER)
+
+
 def merged_staging(stg: DataFrame, applied: DataFrame | None) -> DataFrame:
     """Staging with applied versions replacing every row of their records."""
     if applied is None:

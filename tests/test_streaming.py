@@ -72,7 +72,7 @@ def test_stream_upsert_equals_batch_upsert_in_any_arrival_order(spark, data_root
     streams.stream_apply_updates(spark, arrivals, "upd-[012]*", table, ckpt).awaitTermination()
     streams.stream_apply_updates(spark, arrivals, "upd-*", table, ckpt).awaitTermination()
     stg = stage_incidents(read_raw_incidents(spark, data_dir))
-    got = streams.merged_staging(stg, read_latest_epoch(spark, table, streams.APPLIED_COLUMNS))
+    got = streams.merged_staging(stg, streams.applied_versions(spark, table))
     want = upsert_incident_updates(stg, updates)
     assert bag(got.collect()) == bag(want.collect())
 
