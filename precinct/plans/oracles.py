@@ -424,3 +424,37 @@ ORACLES["latest_incidents"] = _with("""
     FROM fact
     ORDER BY incident_datetime DESC, crime_id, location_key NULLS FIRST, crime_type_key NULLS FIRST
     LIMIT 100""")
+
+# Every declared rule evaluated on the built warehouse: all tables are unpivoted into
+# (model_name, column_name, value-as-text) cells of their non-NULL values, which each rule
+# then counts; NULLs are the table's rows minus the column's cells.
+_MODELS = [("stg_incidents", "stg"), ("dim_date", "dim_date"), ("dim_crime_type", "dim_crime_type"),
+           ("dim_location", "dim_location"), ("dim_case", "dim_case"), ("fact_incidents", "fact")]
+_AS_TEXT = ",\n".join(f"text_{cte} AS (SELECT COLUMNS(*)::VARCHAR FROM {cte})" for _, cte in _MODELS)
+_CELLS = " UNION ALL ".join(
+    f"SELECT '{model}' AS model_name, * FROM (UNPIVOT text_{cte} ON COLUMNS(*) INTO NAME column_name VALUE v)"
+    for model, cte in _MODELS)
+_SIZES = " UNION ALL ".join(f"SELECT '{model}' AS model_name, count(*) AS n FROM {cte}" for model, cte in _MODELS)
+ORACLES["run_quality_checks"] = _with(f"""
+, {_AS_TEXT}
+, cells AS ({_CELLS})
+, sizes AS ({_SIZES})
+, checks AS (
+  SELECT r.rule_id, r.model_name, r.column_name, r.check_kind,
+    CAST(CASE r.check_kind
+      WHEN 'not_null' THEN (SELECT n FROM sizes z WHERE z.model_name = r.model_name)
+                           - (SELECT count(*) FROM cells c WHERE c.model_name = r.model_name AND c.column_name = r.column_name)
+      WHEN 'unique' THEN (SELECT count(*) FROM (
+                            SELECT c.v FROM cells c WHERE c.model_name = r.model_name AND c.column_name = r.column_name
+                            GROUP BY c.v HAVING count(*) > 1))
+      WHEN 'accepted_values' THEN (SELECT count(DISTINCT c.v) FROM cells c
+                            WHERE c.model_name = r.model_name AND c.column_name = r.column_name
+                              AND NOT list_contains(r.accepted_values, c.v))
+      WHEN 'relationships' THEN (SELECT count(*) FROM cells c
+                            WHERE c.model_name = r.model_name AND c.column_name = r.column_name
+                              AND NOT EXISTS (SELECT 1 FROM cells p WHERE p.model_name = r.parent_model
+                                              AND p.column_name = r.parent_column AND p.v = c.v))
+    END AS BIGINT) AS failures
+  FROM quality_rules r WHERE r.enabled
+)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks""".replace("\n, text_", ", text_", 1))
