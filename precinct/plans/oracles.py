@@ -458,3 +458,19 @@ ORACLES["run_quality_checks"] = _with(f"""
   FROM quality_rules r WHERE r.enabled
 )
 SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM checks""".replace("\n, text_", ", text_", 1))
+
+ORACLES["build_warehouse"] = _with(" UNION ALL ".join(
+    f"SELECT '{model}' AS model_name, count(*) AS row_count FROM {cte}" for model, cte in _MODELS))
+
+# Raw values of records with an ID that staging cannot convert.
+_TS = "coalesce(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p'), try_strptime({c}, '%Y-%m-%d %H:%M:%S'))"
+_CONVERSION_FAILS = {
+    **{c: f'TRY_CAST(trim("{c}") AS INTEGER) IS NULL' for c in ["ID", "Year", "Ward"]},
+    **{c: f'(TRY_CAST("{c}" AS DECIMAL(18,9)) IS NULL OR TRY_CAST("{c}" AS DECIMAL(38,18)) <> TRY_CAST("{c}" AS DECIMAL(18,9)))'
+       for c in ["X_Coordinate", "Y_Coordinate", "Latitude", "Longitude"]},
+    **{c: _TS.format(c=f'"{c}"') + " IS NULL" for c in ["Date", "Updated_On"]},
+}
+ORACLES["validate_raw_incidents"] = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, "{c}" AS bad_value, count(*) AS n FROM raw_incidents
+        WHERE "ID" IS NOT NULL AND "{c}" IS NOT NULL AND {cond} GROUP BY 2"""
+    for c, cond in _CONVERSION_FAILS.items())
