@@ -67,3 +67,50 @@ def test_csv_ingestion_matches_brute_force(spark, data_root, folder):
     assert malformed, "the extract holds malformed lines on purpose"
     assert bag(jobs.quarantine_malformed_lines(spark, d).collect()) == bag(malformed)
     assert bag(jobs.ingest_csv_extract(spark, d).collect()) == bag(records)
+
+
+def _render(value):
+    """CSV text of one field: quoted when it holds a comma, a quote or edge blanks, or is empty text."""
+    if value is None:
+        return ""
+    if value == "" or any(ch in value for ch in ',"') or value != value.strip():
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+def test_split_and_unquote_round_trip_random_fields(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from precinct.sources.csv_lines import LINE_PATTERN, split_fields, unquote
+
+    rng = random.Random(11)
+    alphabet = ['a', 'b', 'Z', '0', ' ', ',', '"', 'é', '-', '/']
+    cases = []
+    for _ in range(400):
+        fields = []
+        for _ in range(rng.randint(1, 8)):
+            kind = rng.random()
+            fields.append(None if kind < 0.15 else "" if kind < 0.2
+                          else "".join(rng.choice(alphabet) for _ in range(rng.randint(1, 12))))
+        cases.append((",".join(_render(f) for f in fields), fields))
+    df = spark.createDataFrame([(line,) for line, _ in cases], "line string")
+    out = df.select("line", F.col("line").rlike(LINE_PATTERN).alias("ok"),
+                    F.transform(split_fields(F.col("line")), unquote).alias("values")).collect()
+    got = {r.line: (r.ok, r.values) for r in out}
+    for line, fields in cases:
+        ok, values = got[line]
+        # Quoted empty text reads as NULL too: an empty field, quoted or not, is NULL.
+        assert ok and values == [f if f != "" else None for f in fields], (line, values, fields)
+
+
+@pytest.mark.parametrize("line", ['a,"b', 'a"b,c', '"a"b,c', '"a""', 'x,"y"z'])
+def test_malformed_quoting_is_rejected(spark, line):
+    from pyspark.sql import functions as F
+
+    from precinct.sources.csv_lines import LINE_PATTERN
+
+    df = spark.createDataFrame([(line,)], "line string")
+    assert df.select(F.col("line").rlike(LINE_PATTERN)).first()[0] is False
+    assert split(line) is None
