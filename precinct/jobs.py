@@ -69,7 +69,7 @@ def _key(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple:
 
 
 def staged(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Stored staging (bucketed by crime_id) built from ``data_dir``, built once per session."""
+    """Stored staging built from ``data_dir``, built once per session."""
     key = _key(spark, data_dir, as_of)
     if key in _STARS:
         return _STARS[key].stg
@@ -396,8 +396,9 @@ def _merged_staging(spark, data_dir) -> DataFrame:
 def upsert_incident_updates(spark, data_dir):
     """Staging with the change feed merged, written to a new folder and swapped in whole."""
     wh = warehouse(spark, data_dir)
+    n_buckets = staging_buckets(spark)
     return wh.publish(_merged_staging(spark, data_dir), STAGING_NS, "stg_incidents",
-                      bucket_by=(STAGING_KEY, staging_buckets(spark)))
+                      bucket_by=(STAGING_KEY, n_buckets) if n_buckets else None)
 
 
 def load_audit(spark, data_dir):

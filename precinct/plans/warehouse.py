@@ -39,15 +39,19 @@ STAGING_KEY = "crime_id"
 STAGING_BUCKETS_CONF = "spark.precinct.staging.buckets"
 
 
-def staging_buckets(spark: SparkSession) -> int:
-    """Number of crime_id buckets of stored staging.
-
-    ``spark.precinct.staging.buckets`` when set, else the session's shuffle width, so that
-    joins and aggregations on crime_id against a table shuffled to the same width read
-    staging in place. Size it so that one bucket is a comfortable task (about a GB).
+def staging_buckets(spark: SparkSession) -> int | None:
+    """crime_id buckets for stored staging, from ``spark.precinct.staging.buckets``; off by default.
+
+    Bucketed staging lets the case dimension, record-level checks and change-feed merges
+    join and group on crime_id without shuffling staging, but it pins every record to one
+    bucket: a crime_id holding a large share of the rows would then be read by a single
+    task, and adaptive execution cannot split a bucketed scan the way it splits a skewed
+    shuffle partition. Turn it on (size a bucket at about a gigabyte) when no record
+    dominates; leave it off otherwise, so that partial aggregation and skew-join handling
+    keep hot records balanced.
     """
     configured = spark.conf.get(STAGING_BUCKETS_CONF, None)
-    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(configured) if configured else None
 
 
 # Sort order of each dimension's files: rows of one key range sit together, so the
@@ -94,12 +98,12 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
                  staged: DataFrame | None = None) -> Star:
     """Build the selected layers into ``wh``; earlier layers are read from storage.
 
-    Staging is stored bucketed by crime_id, so the case dimension, record-level checks
-    and change-feed merges group and join on crime_id without shuffling it. ``staged``
+    Staging can be stored bucketed by crime_id (see ``staging_buckets``). ``staged``
     replaces staging computed from ``raw`` (for a merged staging table).
     """
     layers = set(layers)
-    buckets = (STAGING_KEY, staging_buckets(spark))
+    n_buckets = staging_buckets(spark)
+    buckets = (STAGING_KEY, n_buckets) if n_buckets else None
     if "staging" in layers:
         source = staged if staged is not None else stage_incidents(raw)
         stg = wh.publish(source, STAGING_NS, "stg_incidents", bucket_by=buckets)

@@ -71,10 +71,18 @@ def test_staging_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(ID)]" in plan
 
 
-def test_stored_staging_is_read_in_crime_id_buckets(spark, data_root):
-    stg = jobs.staged(spark, os.path.join(data_root, "sf0.001"))
+def test_bucketed_staging_is_read_without_a_shuffle(spark, data_root, scratch):
+    from precinct.plans.warehouse import STAGING_BUCKETS_CONF
+    prepare_session(spark)
+    raw = read_raw_incidents(spark, os.path.join(data_root, "sf0.001"))
+    spark.conf.set(STAGING_BUCKETS_CONF, "4")
+    try:
+        stg = build_tables(spark, raw, Warehouse(spark, scratch, run_id="b"), layers=["staging"]).stg
+    finally:
+        spark.conf.unset(STAGING_BUCKETS_CONF)
     plan = stg.groupBy("crime_id").count()._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange" not in plan, plan
+    assert bag(stg.collect()) == bag(jobs.stage_incidents(spark, os.path.join(data_root, "sf0.001")).collect())
 
 
 def test_quality_report_on_built_warehouse(spark, data_root):
