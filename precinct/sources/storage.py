@@ -146,11 +146,13 @@ def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: Sequen
                     max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by ``partition_by`` with rows sorted inside each file.
 
-    Rows are range-partitioned on the partition column and the leading sort column, so
-    one big partition value spreads over many tasks instead of landing in one, and each
-    task writes few files, each holding a contiguous, sorted key range.
+    Rows are range-partitioned on the partition column, the sort columns and finally a
+    hash of the whole row. The range bounds therefore split even a single hot key value
+    (one day, say) over several tasks, while each task still covers a contiguous key range
+    and writes few files, each sorted on ``sort_by``.
     """
-    (df.repartitionByRange(partition_by, sort_by[0])
+    spread_key = F.xxhash64(*[F.col(c) for c in df.columns])
+    (df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in sort_by], spread_key)
        .sortWithinPartitions(partition_by, *sort_by)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)

@@ -84,7 +84,7 @@ def test_daily_counts_drop_only_late_records(spark, data_root, scratch):
     _arrive(raw, arrivals, "raw-0.parquet")
     table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
     streams.stream_daily_counts(spark, arrivals, "raw-*", table, ckpt).awaitTermination()
-    # A second arrival far in the past, after the watermark has moved on, is dropped.
+    # A made-up record dated far in the past arrives after the watermark has moved on: dropped.
     old = spark.createDataFrame([("999999", "2015", "03/07/2016 01:05:00 PM")], "ID string, Year string, Date string")
     late = raw.limit(1).drop("ID", "Year", "Date").crossJoin(old).select(*[f.name for f in RAW_SCHEMA.fields])
     _arrive(late, arrivals, "raw-1.parquet")

@@ -94,3 +94,16 @@ def test_quality_report_on_built_warehouse(spark, data_root):
     assert by_rule[("stg_incidents", "crime_id", "unique")] == \
         jobs.check_unique(spark, os.path.join(data_root, "sf0.001")).count()
     assert report.where(F.col("failures") > 0).where(F.col("status") != "fail").count() == 0
+
+
+def test_clustered_files_are_sorted_within(spark, data_root):
+    import pyarrow.parquet as pq
+
+    stored = jobs.write_clustered_fact(spark, os.path.join(data_root, "sf0.01"))
+    files = stored.inputFiles()
+    assert files
+    for f in files:
+        t = pq.read_table(f.replace("file:", ""), columns=["incident_date_key", "crime_type_key", "location_key"])
+        keys = list(zip(*(t.column(c).to_pylist() for c in t.column_names)))
+        ordered = sorted(keys, key=lambda k: tuple((v is not None, v) for v in k))
+        assert keys == ordered, f
