@@ -261,8 +261,7 @@ def run_quality_checks(spark, data_dir):
 
 def table_stats(spark, data_dir):
     star = star_for(spark, data_dir)
-    tables = [(STAGING_NS if name == "stg_incidents" else MART_NS, name, df.inputFiles()[0].rsplit("/", 1)[0])
-              for name, df in star.tables().items()]
+    tables = [(namespace, name, folder) for name, (namespace, folder) in star.locations.items()]
     return stored_table_stats(spark, tables)
 
 

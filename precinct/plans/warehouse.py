@@ -74,6 +74,7 @@ class Star:
     dim_location: DataFrame | None
     dim_case: DataFrame | None
     fact: DataFrame | None
+    locations: dict[str, tuple[str, str]] | None = None  # table -> (namespace, folder)
 
     def tables(self) -> dict[str, DataFrame]:
         return {"stg_incidents": self.stg, "dim_date": self.dim_date, "dim_crime_type": self.dim_crime_type,
@@ -130,7 +131,8 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
             raise ValueError("the fact needs stored staging and dimensions; build those layers first")
         wh.publish(fact_incidents(stg, dim_crime_type, dim_location, as_of), MART_NS, "fact_incidents")
     fact = _stored(spark, wh, MART_NS, "fact_incidents")
-    return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact)
+    locations = {t: (ns, wh.location(ns, t)) for ns, t in MODEL_ORDER if wh.has(ns, t)}
+    return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact, locations)
 
 
 def build_report(spark: SparkSession, star: Star, layers: Sequence[str] = ALL_LAYERS) -> DataFrame:
