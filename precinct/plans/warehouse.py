@@ -11,6 +11,7 @@ it already finished.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -94,13 +95,30 @@ def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str,
     return None
 
 
+def _run_concurrently(builders, threads: int) -> None:
+    """Run independent builds, each submitting its own Spark jobs, on ``threads`` threads.
+
+    Small jobs then share the executors instead of waiting for one another; the first
+    failure is raised after all have finished, so no build is left half-submitted.
+    """
+    if threads <= 1:
+        for build in builders:
+            build()
+        return
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = [pool.submit(build) for build in builders]
+    for f in futures:
+        f.result()
+
+
 def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
                  as_of: datetime = DEFAULT_AS_OF, layers: Sequence[str] = ALL_LAYERS,
-                 staged: DataFrame | None = None) -> Star:
+                 staged: DataFrame | None = None, threads: int = 4) -> Star:
     """Build the selected layers into ``wh``; earlier layers are read from storage.
 
     Staging can be stored bucketed by crime_id (see ``staging_buckets``). ``staged``
-    replaces staging computed from ``raw`` (for a merged staging table).
+    replaces staging computed from ``raw`` (for a merged staging table). The four
+    dimensions depend only on staging and are built on ``threads`` threads at once.
     """
     layers = set(layers)
     n_buckets = staging_buckets(spark)
@@ -112,15 +130,22 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
         stg = _stored(spark, wh, STAGING_NS, "stg_incidents", buckets)
 
     if "dimensions" in layers:
-        wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date", sort_within=DIMENSION_SORT["dim_date"])
-        wh.publish(dims.dim_crime_type(stg, as_of), MART_NS, "dim_crime_type",
-                   sort_within=DIMENSION_SORT["dim_crime_type"])
-        if not wh.has(MART_NS, "dim_location"):
-            wh.publish(dims.dim_location(stg, as_of), MART_NS, "dim_location",
-                       sort_within=DIMENSION_SORT["dim_location"])
-        else:
-            wh.swap_in(MART_NS, "dim_location", wh.location(MART_NS, "dim_location"))
-        wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case", sort_within=DIMENSION_SORT["dim_case"])
+        def build_location() -> None:
+            if not wh.has(MART_NS, "dim_location"):
+                wh.publish(dims.dim_location(stg, as_of), MART_NS, "dim_location",
+                           sort_within=DIMENSION_SORT["dim_location"])
+            else:
+                wh.swap_in(MART_NS, "dim_location", wh.location(MART_NS, "dim_location"))
+
+        builders = [
+            lambda: wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date",
+                               sort_within=DIMENSION_SORT["dim_date"]),
+            lambda: wh.publish(dims.dim_crime_type(stg, as_of), MART_NS, "dim_crime_type",
+                               sort_within=DIMENSION_SORT["dim_crime_type"]),
+            build_location,
+            lambda: wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case", sort_within=DIMENSION_SORT["dim_case"]),
+        ]
+        _run_concurrently(builders, threads)
     dim_date = _stored(spark, wh, MART_NS, "dim_date")
     dim_crime_type = _stored(spark, wh, MART_NS, "dim_crime_type")
     dim_location = _stored(spark, wh, MART_NS, "dim_location")
