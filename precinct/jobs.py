@@ -30,7 +30,8 @@ from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
 from precinct.plans.warehouse import (
-    MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_quality_checks as run_checks, staging_buckets,
+    MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_concurrently,
+    run_quality_checks as run_checks, staging_buckets,
 )
 from precinct.session import DEFAULT_AS_OF, prepare_session
 from precinct.sources import csv_lines
@@ -428,8 +429,11 @@ def ingest_csv_extract(spark, data_dir):
     prepare_session(spark)
     lines = read_export_lines(spark, data_dir)
     wh = warehouse(spark, data_dir)
-    wh.publish(csv_lines.malformed_lines(lines).select("file_name", "line_number"), "raw", "rejected_lines")
-    loaded = wh.publish(csv_lines.accepted_records(lines), "raw", "raw_incidents")
+    run_concurrently([
+        lambda: wh.publish(csv_lines.malformed_lines(lines).select("file_name", "line_number"), "raw", "rejected_lines"),
+        lambda: wh.publish(csv_lines.accepted_records(lines), "raw", "raw_incidents"),
+    ], threads=2)
+    loaded = wh.read("raw", "raw_incidents")
     loaded.count()  # confirm the load
     return loaded
 

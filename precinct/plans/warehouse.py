@@ -95,7 +95,7 @@ def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str,
     return None
 
 
-def _run_concurrently(builders, threads: int) -> None:
+def run_concurrently(builders, threads: int) -> None:
     """Run independent builds, each submitting its own Spark jobs, on ``threads`` threads.
 
     Small jobs then share the executors instead of waiting for one another; the first
@@ -145,7 +145,7 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
             build_location,
             lambda: wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case", sort_within=DIMENSION_SORT["dim_case"]),
         ]
-        _run_concurrently(builders, threads)
+        run_concurrently(builders, threads)
     dim_date = _stored(spark, wh, MART_NS, "dim_date")
     dim_crime_type = _stored(spark, wh, MART_NS, "dim_crime_type")
     dim_location = _stored(spark, wh, MART_NS, "dim_location")

@@ -107,3 +107,13 @@ def test_clustered_files_are_sorted_within(spark, data_root):
         keys = list(zip(*(t.column(c).to_pylist() for c in t.column_names)))
         ordered = sorted(keys, key=lambda k: tuple((v is not None, v) for v in k))
         assert keys == ordered, f
+
+
+def test_swap_keeps_old_readers_and_shows_new_copy(spark, scratch):
+    wh = Warehouse(spark, scratch, run_id="one")
+    first = wh.publish(spark.range(3), "swaptest", "t")
+    held = spark.table("swaptest.t")
+    assert held.count() == 3
+    Warehouse(spark, scratch, run_id="two").publish(spark.range(5), "swaptest", "t")
+    assert held.count() == 3 and first.count() == 3
+    assert spark.table("swaptest.t").count() == 5
