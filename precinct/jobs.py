@@ -4,9 +4,10 @@
 store tables write them under the shared folder named by ``spark.checkpoint.dir`` (see
 ``precinct.session.shared_dir``). Clock-dependent columns use ``DEFAULT_AS_OF``.
 
-Rollups read the stored star of their source. The star is built once per session and
-source folder (``star_for``); ``build_warehouse`` and ``build_fact_incidents`` always
-build afresh.
+Queries over staging read the stored staging of their source (``staged``) and rollups
+read the stored star (``star_for``); each is built once per Spark application and source
+folder, so raw text is parsed once. ``build_warehouse`` and ``build_fact_incidents``
+always build afresh.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ from precinct.sources.tables import (
 from precinct.streaming import jobs as streams
 from precinct.streaming.epochs import read_latest_epoch
 
+# Freshness check of the raw source: the instant it is judged at and the warn/error ages.
 FRESHNESS_AS_OF = datetime(2025, 7, 3, 0, 0, 0)
 FRESHNESS_WARN_S = 24 * 3600
 FRESHNESS_ERROR_S = 7 * 24 * 3600
