@@ -117,3 +117,11 @@ def test_swap_keeps_old_readers_and_shows_new_copy(spark, scratch):
     Warehouse(spark, scratch, run_id="two").publish(spark.range(5), "swaptest", "t")
     assert held.count() == 3 and first.count() == 3
     assert spark.table("swaptest.t").count() == 5
+
+
+@pytest.mark.parametrize("name", ["incidents_by_year_category", "monthly_trend_by_district", "star_join_incidents",
+                                  "top_crime_types_per_year", "check_unique", "latest_incident_versions"])
+def test_dashboard_queries_read_stored_tables_not_raw_text(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "raw_incidents.parquet" not in plan and "try_cast" not in plan, plan
