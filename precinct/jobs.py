@@ -111,10 +111,12 @@ def validate_raw_incidents(spark, data_dir):
 
 
 def quality_flag_summary(spark, data_dir):
+    """Staged rows per reporting year and quality flag: how complete each year's records are."""
     return group_count(staged(spark, data_dir), ["incident_year", "data_quality_flag"], "n_rows")
 
 
 def coordinate_gaps_by_district(spark, data_dir):
+    """Staged rows per district lacking a usable coordinate pair or grid position."""
     stg = staged(spark, data_dir)
     lat, lon, x, y = (F.col(c) for c in ["latitude", "longitude", "x_coordinate", "y_coordinate"])
     missing_pair = lat.isNull() | lon.isNull() | (lat == 0) | (lon == 0)
@@ -126,15 +128,18 @@ def coordinate_gaps_by_district(spark, data_dir):
 
 
 def latest_incident_versions(spark, data_dir):
+    """One staged row per record: its most recently updated version."""
     return latest_per_key(staged(spark, data_dir), "crime_id", ["last_updated_at"])
 
 
 def most_recently_updated(spark, data_dir):
+    """The ten staged records changed most recently at the source."""
     stg = staged(spark, data_dir).select("crime_id", "last_updated_at")
     return top_k(stg, [F.col("last_updated_at").desc_nulls_last(), F.col("crime_id").asc()], 10, "position")
 
 
 def repeat_case_numbers(spark, data_dir):
+    """Case numbers shared by more than one record, with record and row counts."""
     stg = staged(spark, data_dir).where(F.col("case_number").isNotNull())
     per_pair = stg.groupBy("case_number", "crime_id").agg(F.count(F.lit(1)).alias("rows"))
     return (per_pair.groupBy("case_number")
@@ -162,28 +167,34 @@ def approx_update_lag_quantiles(spark, data_dir):
 
 
 def crime_type_counts(spark, data_dir):
+    """Staged rows per offence code, type, description and FBI code."""
     return dims.crime_type_counts(staged(spark, data_dir))
 
 
 def most_frequent_fbi_code(spark, data_dir):
+    """The commonest FBI code of each offence triple, with its count."""
     return dims.most_frequent_fbi_code(staged(spark, data_dir))
 
 
 def distinct_locations(spark, data_dir):
+    """Distinct NULL-filled location tuples of staging with their row counts."""
     return dims.distinct_locations(staged(spark, data_dir))
 
 
 def sequence_location_keys(spark, data_dir):
+    """Distinct location tuples numbered 1..N in the dimension's fixed order."""
     return dims.sequence_location_keys(staged(spark, data_dir))
 
 
 def classify_locations(spark, data_dir):
+    """Each distinct place description with its location category and row count."""
     stg = staged(spark, data_dir).where(F.col("location_description").isNotNull())
     return (group_count(stg, ["location_description"], "n_rows")
             .select("location_description", location_category("location_description").alias("location_category"), "n_rows"))
 
 
 def classify_crime_types(spark, data_dir):
+    """Each distinct offence type with its crime category, severity and row count."""
     stg = staged(spark, data_dir).where(F.col("primary_crime_type").isNotNull())
     return (group_count(stg, ["primary_crime_type"], "n_rows")
             .select("primary_crime_type", crime_category("primary_crime_type").alias("crime_category"),
@@ -193,28 +204,34 @@ def classify_crime_types(spark, data_dir):
 # ---------------------------------------------------------------- checks on staging
 
 def check_not_null(spark, data_dir):
+    """Staged rows without a case number (the not-null rule on case_number)."""
     return quality.check_not_null(staged(spark, data_dir), "case_number")
 
 
 def check_unique(spark, data_dir):
+    """crime_id values held by more than one staged row (the uniqueness rule)."""
     return quality.check_unique(staged(spark, data_dir), "crime_id")
 
 
 def check_accepted_values(spark, data_dir):
+    """Quality-flag values outside the declared list, with their counts."""
     return quality.check_accepted_values(staged(spark, data_dir), "data_quality_flag", QUALITY_FLAGS)
 
 
 def failing_records(spark, data_dir):
+    """Every staged row behind the failed uniqueness rule on crime_id."""
     return quality.failing_records(staged(spark, data_dir), "crime_id")
 
 
 def source_freshness(spark, data_dir):
+    """Age of the newest source update and whether it is fresh enough."""
     raw = raw_incidents(spark, data_dir)
     return quality.source_freshness(to_wall_clock("Updated_On", "Updated_On"), raw, FRESHNESS_AS_OF,
                                     FRESHNESS_WARN_S, FRESHNESS_ERROR_S)
 
 
 def confirm_load_count(spark, data_dir):
+    """Number of rows in the loaded raw table."""
     return row_count(raw_incidents(spark, data_dir))
 
 
@@ -227,58 +244,70 @@ def build_dim_date(spark, data_dir):
 
 
 def build_dim_crime_type(spark, data_dir):
+    """The offence-type dimension, stored as dw.dim_crime_type."""
     return warehouse(spark, data_dir).publish(dims.dim_crime_type(staged(spark, data_dir)), MART_NS, "dim_crime_type")
 
 
 def build_dim_location(spark, data_dir):
+    """The location dimension, stored as dw.dim_location."""
     return warehouse(spark, data_dir).publish(dims.dim_location(staged(spark, data_dir)), MART_NS, "dim_location")
 
 
 def build_dim_location_true_coordinates(spark, data_dir):
+    """The location dimension with has_coordinates testing the published pair."""
     return dims.dim_location(staged(spark, data_dir), true_coordinate_flag=True)
 
 
 def build_dim_case(spark, data_dir):
+    """The case dimension, stored as dw.dim_case."""
     return warehouse(spark, data_dir).publish(dims.dim_case(staged(spark, data_dir)), MART_NS, "dim_case")
 
 
 def build_fact_incidents(spark, data_dir):
+    """The incident fact, built with the whole warehouse and stored as dw.fact_incidents."""
     return star_for(spark, data_dir, rebuild=True).fact
 
 
 def build_fact_incidents_exact_location(spark, data_dir):
+    """The incident fact with the location looked up on all nine parts."""
     star = star_for(spark, data_dir)
     tuples = dims.sequence_location_keys(star.stg)
     return fact_incidents(star.stg, star.dim_crime_type, as_of=DEFAULT_AS_OF, location_tuples=tuples)
 
 
 def build_warehouse(spark, data_dir):
+    """Build and store staging, the dimensions and the fact; report each table's rows."""
     star = star_for(spark, data_dir, rebuild=True)
     return build_report(spark, star)
 
 
 def run_quality_checks(spark, data_dir):
+    """Every enabled declared rule evaluated on the stored warehouse."""
     star = star_for(spark, data_dir)
     return run_checks(spark, star, read_quality_rules(spark, data_dir))
 
 
 def table_stats(spark, data_dir):
+    """Rows and stored size of each warehouse table, largest first."""
     star = star_for(spark, data_dir)
     tables = [(namespace, name, folder) for name, (namespace, folder) in star.locations.items()]
     return stored_table_stats(spark, tables)
 
 
 def check_relationships(spark, data_dir):
+    """Fact rows whose date key is missing from the calendar."""
     star = star_for(spark, data_dir)
     bad = quality.check_relationships(star.fact, "incident_date_key", star.dim_date, "date_key")
     return bad.select("incident_key", "crime_id", "incident_date_key", "incident_date")
 
 
 def fact_duplicate_incident_keys(spark, data_dir):
+    """Incident keys held by more than one fact row."""
     return quality.check_unique(star_for(spark, data_dir).fact, "incident_key")
 
 
 def star_join_incidents(spark, data_dir):
+    """The fact with its date, offence-type, location and case attributes."""
     s = star_for(spark, data_dir)
     return star_join(s.fact, s.dim_date, s.dim_crime_type, s.dim_location, s.dim_case)
 
@@ -295,99 +324,119 @@ def write_clustered_fact(spark, data_dir):
 # ---------------------------------------------------------------- rollups
 
 def incidents_by_year_category(spark, data_dir):
+    """Incidents, arrests and domestic incidents per reporting year and crime category."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_year_category(s.fact, s.dim_crime_type)
 
 
 def incidents_by_month(spark, data_dir):
+    """Incident, arrest and domestic totals per calendar month."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_month(s.fact, s.dim_date)
 
 
 def incidents_by_district(spark, data_dir):
+    """Incident, arrest and domestic totals per police district."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_district(s.fact, s.dim_location)
 
 
 def incidents_by_ward(spark, data_dir):
+    """Incident, arrest and domestic totals per ward."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_ward(s.fact, s.dim_location)
 
 
 def incidents_by_location_category(spark, data_dir):
+    """Incident, arrest and domestic totals per kind of place."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_location_category(s.fact, s.dim_location)
 
 
 def incidents_by_severity_year(spark, data_dir):
+    """Incident, arrest and domestic totals per severity level and year."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_severity_year(s.fact, s.dim_crime_type)
 
 
 def incidents_by_day_of_week(spark, data_dir):
+    """Incident, arrest and domestic totals per day of the week."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_day_of_week(s.fact, s.dim_date)
 
 
 def incidents_by_case_classification(spark, data_dir):
+    """Incident totals per arrest-and-domestic classification, once per record version."""
     s = star_for(spark, data_dir)
     return rollups.incidents_by_case_classification(s.fact, s.dim_case)
 
 
 def incidents_by_hour_of_day(spark, data_dir):
+    """Incident and arrest totals per hour of the day."""
     return rollups.incidents_by_hour_of_day(star_for(spark, data_dir).fact)
 
 
 def arrest_rate_by_crime_type(spark, data_dir):
+    """Share of incidents with an arrest per offence type."""
     s = star_for(spark, data_dir)
     return rollups.arrest_rate_by_crime_type(s.fact, s.dim_crime_type)
 
 
 def domestic_share_by_community_area(spark, data_dir):
+    """Share of domestic incidents per community area."""
     s = star_for(spark, data_dir)
     return rollups.domestic_share_by_community_area(s.fact, s.dim_location)
 
 
 def weekend_vs_weekday_by_category(spark, data_dir):
+    """Incident totals per crime category, weekend against weekday."""
     s = star_for(spark, data_dir)
     return rollups.weekend_vs_weekday_by_category(s.fact, s.dim_date, s.dim_crime_type)
 
 
 def monthly_trend_by_district(spark, data_dir):
+    """Monthly incident and arrest totals per district."""
     s = star_for(spark, data_dir)
     return rollups.monthly_trend_by_district(s.fact, s.dim_date, s.dim_location)
 
 
 def year_over_year_by_category(spark, data_dir):
+    """Incidents per category and year beside the previous year's."""
     s = star_for(spark, data_dir)
     return rollups.year_over_year_by_category(s.fact, s.dim_crime_type)
 
 
 def top_beats_by_incidents(spark, data_dir):
+    """The ten beats with the most incidents."""
     s = star_for(spark, data_dir)
     return rollups.top_beats_by_incidents(s.fact, s.dim_location)
 
 
 def top_blocks_by_incidents(spark, data_dir):
+    """The twenty block addresses with the most incidents."""
     return rollups.top_blocks_by_incidents(star_for(spark, data_dir).fact)
 
 
 def top_crime_types_per_year(spark, data_dir):
+    """The five commonest offence types of each year."""
     s = star_for(spark, data_dir)
     return rollups.top_crime_types_per_year(s.fact, s.dim_crime_type)
 
 
 def latest_incidents(spark, data_dir):
+    """The hundred most recent fact rows, newest first."""
     return rollups.latest_incidents(star_for(spark, data_dir).fact)
 
 
 # ---------------------------------------------------------------- change feed
 
 def update_batch_summary(spark, data_dir):
+    """Per change-feed batch: rows, records, first-seen records and exact repeats."""
     return feed.update_batch_summary(raw_incidents(spark, data_dir), read_incident_updates(spark, data_dir))
 
 
 def stale_updates_report(spark, data_dir):
+    """Change-feed rows older than the version already staged for their record."""
     return feed.stale_updates(staged(spark, data_dir), read_incident_updates(spark, data_dir))
 
 
@@ -419,6 +468,7 @@ def rebuild_after_upsert(spark, data_dir):
 # ---------------------------------------------------------------- CSV extracts
 
 def quarantine_malformed_lines(spark, data_dir):
+    """Malformed lines of the CSV extract files, the reason a file is rejected."""
     return csv_lines.malformed_lines(read_export_lines(spark, data_dir))
 
 
@@ -441,6 +491,7 @@ def ingest_csv_extract(spark, data_dir):
 
 
 def union_extracts(spark, data_dir):
+    """The loaded raw table together with the records of accepted CSV files."""
     raw = raw_incidents(spark, data_dir).select(*RAW_COLUMNS)
     return raw.unionByName(csv_lines.accepted_records(read_export_lines(spark, data_dir)))
 
@@ -454,6 +505,7 @@ def _stream_dirs(spark, data_dir, name):
 
 
 def stream_stage_incidents(spark, data_dir):
+    """Staging produced by a restartable stream over the raw files."""
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "stg_incidents")
     streams.stream_stage_incidents(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
@@ -461,6 +513,7 @@ def stream_stage_incidents(spark, data_dir):
 
 
 def stream_quality_flag_counts(spark, data_dir):
+    """Running staged-row counts per quality flag from a restartable stream."""
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "quality_flag_counts")
     streams.stream_quality_flag_counts(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
@@ -468,6 +521,7 @@ def stream_quality_flag_counts(spark, data_dir):
 
 
 def windowed_daily_counts_late_data(spark, data_dir):
+    """Daily incident counts from a stream that drops records arriving too late."""
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "daily_counts")
     streams.stream_daily_counts(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
