@@ -183,3 +183,12 @@ def test_calendar(spark):
         assert (r.quarter_name, r.month_year_name, r.month_name, r.day_of_week_name) == (quarter, month_year, month, day)
         assert (r.day_of_week_number, r.week_of_year, r.day_of_year, r.is_weekend) == (dow, week, doy, weekend)
         assert r.is_weekday is not weekend
+
+
+def test_early_incident_reported_later_fails_the_calendar_check(spark):
+    from precinct.operators.quality import check_relationships
+
+    _, _, _, _, fact = star(spark, {"Year": "2015", "Date": "06/01/2009 10:00:00 AM"})
+    assert fact.count() == 1 and fact.first().incident_date_key == 20090601
+    missing = check_relationships(fact, "incident_date_key", dims.dim_date(spark), "date_key")
+    assert missing.count() == 1

@@ -127,3 +127,16 @@ def test_csv_files_bind_by_header_and_undouble_quotes(spark, scratch):
     (row,) = read_csv_extract(spark, path).collect()
     assert row.Description == 'x, "y"' and row.ID == "9" and row.Case_Number is None
     assert row.Arrest is True and row.Domestic is False and row.Block == "001XX W MAIN ST"
+
+
+def test_check_suite_on_two_small_models(spark):
+    # Two tiny models: the first holds ids 1 and NULL, the second keeps only id 1.
+    first = spark.createDataFrame([(1,), (None,)], "id int")
+    second = first.where(F.col("id") == 1)
+    checks = [quality.Check(1, "first", "id", "not_null"), quality.Check(2, "first", "id", "unique"),
+              quality.Check(3, "second", "id", "not_null"), quality.Check(4, "second", "id", "unique")]
+    report = quality.check_suite(spark, {"first": first, "second": second}, checks).collect()
+    assert sorted((r.rule_id, r.failures, r.status) for r in report) == [
+        (1, 1, "fail"), (2, 0, "pass"), (3, 0, "pass"), (4, 0, "pass")]
+    union = first.union(second)
+    assert sorted(union.collect(), key=lambda r: (r.id is None, r.id)) == [(1,), (1,), (None,)]
