@@ -29,7 +29,11 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a committed Spark write exists at ``path``."""
+    """True when a committed Spark write exists at ``path`` (its ``_SUCCESS`` marker).
+
+    Where a cluster turns the marker off, every folder counts as incomplete: builds then
+    rewrite instead of resuming, which is slower but still correct.
+    """
     try:
         spark.read.text(f"{path}/_SUCCESS")
         return True
