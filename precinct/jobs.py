@@ -508,8 +508,10 @@ def stream_stage_incidents(spark, data_dir):
     """Staging produced by a restartable stream over the raw files."""
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "stg_incidents")
-    streams.stream_stage_incidents(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
-    return spark.read.parquet(table).select(*STAGING_COLUMNS)
+    name = f"{STAGING_NS}.stg_incidents_stream"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")  # a catalog entry only; the folder is this run's own
+    streams.stream_stage_incidents(spark, data_dir, "raw_incidents.parquet", table, ckpt, table=name).awaitTermination()
+    return spark.table(name).select(*STAGING_COLUMNS)
 
 
 def stream_quality_flag_counts(spark, data_dir):

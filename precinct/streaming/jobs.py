@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from precinct.plans.feed import UPDATE_ORDER, stage_updates
-from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
+from precinct.plans.staging import STAGING_COLUMNS, STAGING_SCHEMA, stage_incidents
 from precinct.operators.relational import latest_per_key
 from precinct.sources.tables import RAW_SCHEMA, UPDATE_SCHEMA
 from precinct.streaming.epochs import read_latest_epoch, write_epoch
@@ -33,12 +33,19 @@ def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema,
 
 
 def stream_stage_incidents(spark: SparkSession, source_dir: str, file_glob: str, sink_path: str,
-                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                           checkpoint: str, trigger: dict | None = None, table: str | None = None) -> StreamingQuery:
     """Stage raw records as they arrive and append them to the Parquet table at ``sink_path``.
 
     The file sink commits each micro-batch in its own log, so a replayed batch is never
-    appended twice; a value that does not convert fails the query.
+    appended twice, and readers see only committed batches; a value that does not convert
+    fails the query. ``table`` (``namespace.name``) registers the sink folder in the
+    catalog before the stream starts, so the table can be queried while it grows.
     """
+    if table:
+        namespace = table.split(".")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{sink_path}'")
     staged = stage_incidents(read_stream(spark, source_dir, file_glob, RAW_SCHEMA))
     return (staged.writeStream.format("parquet")
                   .option("path", sink_path)
