@@ -237,12 +237,6 @@ def confirm_load_count(spark, data_dir):
 
 # ---------------------------------------------------------------- dimensions and fact
 
-def build_dim_date(spark, data_dir):
-    """The calendar, 2010-01-01 up to 2030-12-31 excluded, stored as dw.dim_date."""
-    prepare_session(spark)
-    return warehouse(spark, data_dir).publish(dims.dim_date(spark), MART_NS, "dim_date")
-
-
 def build_dim_crime_type(spark, data_dir):
     """The offence-type dimension, stored as dw.dim_crime_type."""
     return warehouse(spark, data_dir).publish(dims.dim_crime_type(staged(spark, data_dir)), MART_NS, "dim_crime_type")

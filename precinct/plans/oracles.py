@@ -245,7 +245,6 @@ ORACLES: dict[str, str] = {
     "sequence_location_keys": _with("SELECT * FROM location_tuples"),
     "build_dim_location": _with("SELECT * FROM dim_location"),
     "build_dim_case": _with("SELECT * FROM dim_case"),
-    "build_dim_date": _with("SELECT * FROM dim_date"),
     "build_fact_incidents": _with("SELECT * FROM fact"),
     "fact_duplicate_incident_keys": _with(
         "SELECT incident_key, count(*) AS n FROM fact WHERE incident_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1"),

@@ -21,3 +21,11 @@ def test_query_matches_oracle_sql(spark, data_root, connections, folder, name):
     result = getattr(jobs, name)(spark, data_dir)
     problem = diff(result, connections[folder], ORACLES[name])
     assert problem is None, problem
+
+
+def test_calendar_matches_oracle_sql(spark, connections):
+    from precinct.plans.dimensions import dim_date
+    from precinct.plans.oracles import DIM_DATE_SQL
+
+    problem = diff(dim_date(spark), connections["sf0.001"], f"WITH {DIM_DATE_SQL} SELECT * FROM dim_date")
+    assert problem is None, problem
