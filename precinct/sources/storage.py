@@ -53,7 +53,9 @@ class Warehouse:
         return f"{self.root}/{namespace}/{table}/run={version or self.run_id}"
 
     def ensure_namespace(self, namespace: str) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        # Tables carry their own locations; the namespace folder sits beside them rather
+        # than in the process's working directory.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{self.root}/{namespace}'")
 
     def write(self, df: DataFrame, namespace: str, table: str, *, resume: bool = True,
               version: str | None = None, partition_by: Sequence[str] = (),

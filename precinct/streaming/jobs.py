@@ -43,7 +43,7 @@ def stream_stage_incidents(spark: SparkSession, source_dir: str, file_glob: str,
     """
     if table:
         namespace = table.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{sink_path.rstrip('/')}/../{namespace}'")
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{sink_path}'")
     staged = stage_incidents(read_stream(spark, source_dir, file_glob, RAW_SCHEMA))
