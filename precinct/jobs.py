@@ -447,8 +447,16 @@ def upsert_incident_updates(spark, data_dir):
 
 
 def load_audit(spark, data_dir):
-    """Inserted, updated and deleted records between staging and staging with the feed merged."""
-    diff = version_diff(staged(spark, data_dir), _merged_staging(spark, data_dir), "crime_id")
+    """Inserted, updated and deleted records between staging and staging with the feed merged.
+
+    The merge only touches records present in the staged feed; every other record is
+    carried over unchanged. So both versions are first narrowed to those records (a semi
+    join), and only they are compared row by row -- exact, and a fraction of the work.
+    """
+    touched = feed.stage_updates(read_incident_updates(spark, data_dir)).select("crime_id").distinct()
+    before = staged(spark, data_dir).join(touched, "crime_id", "left_semi")
+    after = _merged_staging(spark, data_dir).join(touched, "crime_id", "left_semi")
+    diff = version_diff(before.select(*STAGING_COLUMNS), after.select(*STAGING_COLUMNS), "crime_id")
     return diff.select(F.lit(STAGING_NS).alias("schema_name"), F.lit("stg_incidents").alias("table_name"), "*")
 
 
