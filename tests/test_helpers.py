@@ -41,3 +41,36 @@ def test_hash_key_text_and_nulls(spark):
 def test_date_key(spark):
     got = spark.createDataFrame([(date(2016, 3, 7),), (None,)], "d date").select(date_key("d").alias("k")).collect()
     assert [r.k for r in got] == [20160307, None]
+
+
+def test_freshness_statuses(spark):
+    from datetime import datetime
+
+    from precinct.operators.quality import source_freshness
+
+    as_of = datetime(2025, 7, 3)
+    times = spark.createDataFrame([(datetime(2025, 7, 2, 12),), (None,)], "t timestamp_ntz")
+    r = source_freshness(F.col("t"), times, as_of, 86400, 7 * 86400).first()
+    assert (r.age_s, r.status) == (43200, "pass")
+    r = source_freshness(F.col("t"), times.where("t is null"), as_of, 86400, 7 * 86400).first()
+    assert (r.max_loaded_at, r.age_s, r.status) == (None, None, "error")
+    old = spark.createDataFrame([(datetime(2025, 6, 30),)], "t timestamp_ntz")
+    assert source_freshness(F.col("t"), old, as_of, 86400, 7 * 86400).first().status == "warn"
+
+
+def test_csv_file_with_a_bad_flag_fails(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from precinct.sources.csv_files import read_csv_extract
+    from precinct.sources.tables import RAW_COLUMNS
+
+    # A made-up extract file whose Arrest flag holds text that is not a flag.
+    values = {c: "" for c in RAW_COLUMNS}
+    values.update({"ID": "1", "Arrest": "yes"})
+    path = scratch + "/bad.csv"
+    with open(path, "w") as f:
+        f.write(",".join(c.replace("_", " ") for c in RAW_COLUMNS) + "\n")
+        f.write(",".join(values[c] for c in RAW_COLUMNS) + "\n")
+    with pytest.raises(PySparkException):
+        read_csv_extract(spark, path).collect()
