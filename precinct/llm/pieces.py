@@ -11,6 +11,7 @@ and so the shortest, path through a text is then the one that merging the whole
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -20,8 +21,9 @@ from sentencepiece import SentencePieceProcessor
 from precinct.llm.common import map_texts
 
 MARK = "▁"
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"     # of Latin scripts
 # Entries that a task remembers before it starts anew: they save time and change nothing.
-MOST_REMEMBERED = 300_000
+MOST_REMEMBERED = 500_000
 
 
 class Transducer:
@@ -29,13 +31,20 @@ class Transducer:
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
         self.pieces, self.scores, self.byte_ids = pieces, scores, byte_ids
-        self.longest = max(map(len, pieces), default=1)
+        # By the last two characters of a piece: the lengths that such pieces have, the longest first.
+        lengths: dict[str, set[int]] = defaultdict(lambda: {1})
+        for piece in pieces:
+            lengths[piece[-2:]].add(len(piece))
+        self.lengths = {end: tuple(sorted(own, reverse=True)) for end, own in lengths.items()}
         self.inside = {a + b for piece in pieces for a, b in pairwise(piece)}
         self.bytes = {i: piece.replace(MARK, " ").encode() for piece, i in pieces.items()}
         self.bytes |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        # Stretches that no piece connects are independent of each other.
-        words = not any(re.search(rf"\w[^\w{MARK}]|[^\w{MARK}]\w|[^{MARK}]{MARK}", p) for p in pieces)
-        self.units = re.compile(rf"{MARK}*\w+|{MARK}*[^\w{MARK}]+|{MARK}+" if words else r"(?s).+")
+        # Stretches that no piece connects are independent of each other: words always, and letters
+        # and the signs beside them if the model keeps those apart.
+        if any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
+            raise ValueError("the model has pieces that go beyond a word")
+        apart = not any(re.search(f"[{LETTERS}][^{LETTERS}{MARK}]|[^{LETTERS}{MARK}][{LETTERS}]", p) for p in pieces)
+        self.units = re.compile(f"{MARK}*[{LETTERS}]+|{MARK}*[^{LETTERS}{MARK}]+|{MARK}+" if apart else f"{MARK}*[^{MARK}]+|{MARK}+")
         self.known: dict[str, list[int]] = {}
         self.allowed: dict[tuple[str, str], bool] = {}
 
@@ -74,26 +83,29 @@ class Transducer:
 
     def follows(self, last: str, piece: str) -> bool:
         """Whether the arc from ``last`` to ``piece`` has a finite weight."""
-        if last[-1:] + piece[0] not in self.inside:
-            return True
-        pair = (last, piece)
-        if pair not in self.allowed:
-            if len(self.allowed) >= MOST_REMEMBERED:
-                self.allowed.clear()
-            self.allowed[pair] = self.merged(last + piece) == [last, piece]
-        return self.allowed[pair]
+        if len(self.allowed) >= MOST_REMEMBERED:
+            self.allowed.clear()
+        finite = last[-1:] + piece[0] not in self.inside or self.merged(last + piece) == [last, piece]
+        self.allowed[last, piece] = finite
+        return finite
 
     def path(self, text: str) -> list[str]:
         """Pieces, and characters without one, along the shortest path through ``text``."""
         if MARK * 2 in text:
             return self.merged(text)           # pieces of several marks have equal scores, so pairs don't decide
+        pieces, allowed, lengths = self.pieces, self.allowed, self.lengths
         last: list[str] = [""]                 # by position: the last piece on the finite path up to it
         for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - self.longest), end):
+            for length in lengths.get(text[end - 2:end] if end > 1 else text[0], (1,)):
+                begin = end - length
+                if begin < 0:
+                    continue
                 piece = text[begin:end]
-                if (piece in self.pieces or end - begin == 1) and self.follows(last[begin], piece):
-                    last.append(piece)
-                    break
+                if length == 1 or piece in pieces:
+                    finite = allowed.get((last[begin], piece))
+                    if finite or finite is None and self.follows(last[begin], piece):
+                        last.append(piece)
+                        break
             else:
                 return self.merged(text)
         out, end = [], len(text)
