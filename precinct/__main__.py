@@ -15,6 +15,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from precinct import jobs
+from precinct.plans.warehouse import ALL_LAYERS
 
 
 def available() -> list[str]:
@@ -29,9 +30,15 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder holding the source tables as <name>.parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
+    parser.add_argument("--run-id", help="resume the build or stream that was started under this name")
+    parser.add_argument("--layers", nargs="+", choices=ALL_LAYERS, help="layers that build_warehouse builds")
     args = parser.parse_args()
+    chosen = {k: v for k, v in (("run_id", args.run_id), ("layers", args.layers)) if v}
+    query = getattr(jobs, args.query)
+    if unknown := chosen.keys() - inspect.signature(query).parameters.keys():
+        parser.error(f"{args.query} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"precinct {args.query}").getOrCreate()
-    result = getattr(jobs, args.query)(spark, args.data_dir)
+    result = query(spark, args.data_dir, **chosen)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

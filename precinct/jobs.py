@@ -12,8 +12,9 @@ always build afresh.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from precinct.functions.casts import to_wall_clock
 from precinct.functions.labels import QUALITY_FLAGS, crime_category, location_category, severity_level
 from precinct.operators import quality
-from precinct.operators.relational import group_count, latest_per_key, top_k
+from precinct.operators.relational import broadcast_small, group_count, latest_per_key, top_k
 from precinct.operators.stats import row_count, stored_table_stats
 from precinct.operators.versions import version_diff
 from precinct.plans import dimensions as dims
@@ -31,14 +32,14 @@ from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
 from precinct.plans.warehouse import (
-    MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_concurrently,
+    ALL_LAYERS, MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_concurrently,
     run_quality_checks as run_checks, staging_buckets,
 )
 from precinct.session import DEFAULT_AS_OF, prepare_session
 from precinct.sources import csv_lines
 from precinct.sources.storage import Warehouse, clustered_write, publish_view, read_clustered, warehouse_root
 from precinct.sources.tables import (
-    RAW_COLUMNS, read_export_lines, read_incident_updates, read_quality_rules, read_raw_incidents,
+    RAW_COLUMNS, read_export_lines, read_incident_updates, read_quality_rules, read_raw_incidents, table_version,
 )
 from precinct.streaming import jobs as streams
 from precinct.streaming.epochs import read_latest_epoch
@@ -60,15 +61,15 @@ def warehouse(spark: SparkSession, data_dir: str, run_id: str | None = None) ->
     return Warehouse(spark, warehouse_root(spark, data_dir), run_id)
 
 
-# Builds done in this session, per (application, source folder, as_of): the warehouse
-# holding them and the stored tables. Later queries read the stored tables instead of
+# Builds done in this session, per application, source folder, version of its files and
+# as_of: the warehouse holding them and the stored tables. A reloaded source is built anew. Later queries read the stored tables instead of
 # re-parsing raw text; a rebuild starts a new run.
 _STAGED: dict[tuple, tuple[Warehouse, DataFrame]] = {}
 _STARS: dict[tuple, Star] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), as_of)
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), table_version(spark, data_dir, "raw_incidents"), as_of)
 
 
 def staged(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -148,10 +149,10 @@ def repeat_case_numbers(spark, data_dir):
 
 
 def approx_distinct_cases_by_district(spark, data_dir):
-    """Distinct case numbers per district, estimated with HyperLogLog++ at 1% standard error."""
+    """Distinct case numbers per district, estimated within 5% by a sketch that is near exact for small districts."""
     stg = staged(spark, data_dir)
     return (stg.groupBy(F.coalesce(F.col("district"), F.lit(dims.UNKNOWN_AREA)).alias("district"))
-               .agg(F.approx_count_distinct("case_number", rsd=0.01).cast("double").alias("distinct_cases")))
+               .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("case_number", 14)), F.lit(0)).cast("double").alias("distinct_cases")))
 
 
 def approx_update_lag_quantiles(spark, data_dir):
@@ -269,16 +270,29 @@ def build_fact_incidents_exact_location(spark, data_dir):
     return fact_incidents(star.stg, star.dim_crime_type, as_of=DEFAULT_AS_OF, location_tuples=tuples)
 
 
-def build_warehouse(spark, data_dir):
-    """Build and store staging, the dimensions and the fact; report each table's rows."""
-    star = star_for(spark, data_dir, rebuild=True)
-    return build_report(spark, star)
+def build_warehouse(spark, data_dir, run_id: str | None = None, layers: Sequence[str] = ALL_LAYERS):
+    """Build and store staging, the dimensions and the fact; report each table's rows.
+
+    A build that stopped is finished by calling it again with its ``run_id``: tables it had
+    completed are kept. ``layers`` builds only those, on the earlier layers of the same run.
+    """
+    if run_id is None and set(layers) == set(ALL_LAYERS):
+        return build_report(spark, star_for(spark, data_dir, rebuild=True))
+    star = build_tables(spark, raw_incidents(spark, data_dir), warehouse(spark, data_dir, run_id), DEFAULT_AS_OF, layers)
+    return build_report(spark, star, layers)
 
 
-def run_quality_checks(spark, data_dir):
-    """Every enabled declared rule evaluated on the stored warehouse."""
+def run_quality_checks(spark, data_dir, model: str | None = None, kind: str | None = None):
+    """Every enabled declared rule evaluated on the stored warehouse, or those of one table or kind."""
     star = star_for(spark, data_dir)
-    return run_checks(spark, star, read_quality_rules(spark, data_dir))
+    return run_checks(spark, star, read_quality_rules(spark, data_dir), model, kind)
+
+
+def run_selected_checks(spark, data_dir):
+    """The declared rules of the offence-type table, and those of three kinds, each as its own selection."""
+    selections = [{"model": "dim_crime_type"}, {"kind": "unique"}, {"kind": "not_null"}, {"kind": "relationships"}]
+    reports = [run_quality_checks(spark, data_dir, **s).select(F.lit(":".join(*s.items())).alias("selection"), "*") for s in selections]
+    return reduce(DataFrame.unionByName, reports)
 
 
 def table_stats(spark, data_dir):
@@ -488,7 +502,10 @@ def ingest_csv_extract(spark, data_dir):
         lambda: wh.publish(csv_lines.accepted_records(lines), "raw", "raw_incidents"),
     ], threads=2)
     loaded = wh.read("raw", "raw_incidents")
-    loaded.count()  # confirm the load
+    rejected = broadcast_small(wh.read("raw", "rejected_lines").select("file_name").distinct())
+    expected = lines.where((F.col("line_number") > 1) & (F.col("line") != "")).join(rejected, "file_name", "left_anti").count()
+    if (stored := loaded.count()) != expected:
+        raise RuntimeError(f"the load stored {stored} records of {expected} accepted lines")
     return loaded
 
 
@@ -500,41 +517,42 @@ def union_extracts(spark, data_dir):
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark, data_dir, name):
-    wh = warehouse(spark, data_dir)
+def _stream_dirs(spark, data_dir, name, run_id):
+    """Table and checkpoint folder of a stream: the same ``run_id`` resumes where that run stopped."""
+    wh = warehouse(spark, data_dir, run_id)
     base = f"{wh.root}/streams/{name}/run={wh.run_id}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_stage_incidents(spark, data_dir):
+def stream_stage_incidents(spark, data_dir, run_id: str | None = None):
     """Staging produced by a restartable stream over the raw files."""
     prepare_session(spark)
-    table, ckpt = _stream_dirs(spark, data_dir, "stg_incidents")
-    name = f"{STAGING_NS}.stg_incidents_stream"
+    table, ckpt = _stream_dirs(spark, data_dir, "stg_incidents", run_id)
+    name = f"{STAGING_NS}.stg_incidents"
     spark.sql(f"DROP TABLE IF EXISTS {name}")  # a catalog entry only; the folder is this run's own
-    streams.stream_stage_incidents(spark, data_dir, "raw_incidents.parquet", table, ckpt, table=name).awaitTermination()
+    streams.stream_stage_incidents(spark, *streams.stream_source(spark, data_dir, "raw_incidents"), table, ckpt, table=name).awaitTermination()
     return spark.table(name).select(*STAGING_COLUMNS)
 
 
-def stream_quality_flag_counts(spark, data_dir):
+def stream_quality_flag_counts(spark, data_dir, run_id: str | None = None):
     """Running staged-row counts per quality flag from a restartable stream."""
     prepare_session(spark)
-    table, ckpt = _stream_dirs(spark, data_dir, "quality_flag_counts")
-    streams.stream_quality_flag_counts(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
+    table, ckpt = _stream_dirs(spark, data_dir, "quality_flag_counts", run_id)
+    streams.stream_quality_flag_counts(spark, *streams.stream_source(spark, data_dir, "raw_incidents"), table, ckpt).awaitTermination()
     return read_latest_epoch(spark, table, ["data_quality_flag", "n_rows"])
 
 
-def windowed_daily_counts_late_data(spark, data_dir):
+def windowed_daily_counts_late_data(spark, data_dir, run_id: str | None = None):
     """Daily incident counts from a stream that drops records arriving too late."""
     prepare_session(spark)
-    table, ckpt = _stream_dirs(spark, data_dir, "daily_counts")
-    streams.stream_daily_counts(spark, data_dir, "raw_incidents.parquet", table, ckpt).awaitTermination()
+    table, ckpt = _stream_dirs(spark, data_dir, "daily_counts", run_id)
+    streams.stream_daily_counts(spark, *streams.stream_source(spark, data_dir, "incident_arrivals"), table, ckpt).awaitTermination()
     return read_latest_epoch(spark, table, ["incident_date", "incidents"])
 
 
-def stream_upsert_incident_updates(spark, data_dir):
+def stream_upsert_incident_updates(spark, data_dir, run_id: str | None = None):
     """Staging with the change feed applied by a restartable stream."""
     prepare_session(spark)
-    table, ckpt = _stream_dirs(spark, data_dir, "applied_updates")
-    streams.stream_apply_updates(spark, data_dir, "incident_updates.parquet", table, ckpt).awaitTermination()
+    table, ckpt = _stream_dirs(spark, data_dir, "applied_updates", run_id)
+    streams.stream_apply_updates(spark, *streams.stream_source(spark, data_dir, "incident_updates"), table, ckpt).awaitTermination()
     return streams.merged_staging(staged(spark, data_dir), streams.applied_versions(spark, table))

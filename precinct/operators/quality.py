@@ -77,15 +77,6 @@ class Check:
     parent_column: str | None = None
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("rule_id", T.LongType()),
-    T.StructField("model_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("check_kind", T.StringType()),
-    T.StructField("failures", T.LongType()),
-])
-
-
 def _failure_counts(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row (rule_id, failures) for a non-null-type check."""
     df = tables[check.model]
@@ -105,13 +96,16 @@ def _failure_counts(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     return n.select(F.lit(check.rule_id).cast("long").alias("rule_id"), F.col("failures").cast("long"))
 
 
-def check_suite(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def check_suite(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[Check],
+                model: str | None = None, kind: str | None = None) -> DataFrame:
     """Evaluate ``checks`` into (rule_id, model_name, column_name, check_kind, failures, status).
 
     All not-null checks of one table are answered by a single aggregation over it; each
     other check is its own small aggregate. The parts are unioned into one plan, so one
-    action runs them all, and a failing check never stops the others.
+    action runs them all, and a failing check never stops the others. ``model`` and ``kind`` run
+    only the checks of that table or kind, or of both.
     """
+    checks = [c for c in checks if model in (None, c.model) and kind in (None, c.kind)]
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
     for c in checks:

@@ -108,9 +108,9 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
               .select(*df.columns))
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """Bag union matched by column name; every row of every input is kept."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def broadcast_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most_rows`` rows, else left to the planner.
+
+    For tables whose real size the planner cannot tell, such as one row per source file.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df

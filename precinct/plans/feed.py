@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinct.functions import casts
-from precinct.operators.relational import latest_per_key
 from precinct.operators.versions import apply_updates
 from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
 
@@ -30,11 +29,6 @@ def upsert_incident_updates(stg: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_updates(stg, stage_updates(updates), "crime_id", UPDATE_ORDER, STAGING_COLUMNS)
 
 
-def update_winners(staged_updates: DataFrame) -> DataFrame:
-    """Per crime_id, the update row that applies, with its ordering columns."""
-    return latest_per_key(staged_updates, "crime_id", UPDATE_ORDER)
-
-
 def update_batch_summary(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """Per batch: rows, distinct records, first-seen records and exact repeated rows."""
     typed = updates.withColumn("_id", casts.to_integer("ID", "ID"))
@@ -44,8 +38,9 @@ def update_batch_summary(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
     distinct_rows = (updates.groupBy(*updates.columns).agg(F.lit(1).alias("_one"))
                             .groupBy("batch_id").agg(F.count(F.lit(1)).alias("_distinct_rows")))
-    known = (raw.where(F.col("ID").isNotNull())
-                .select(casts.to_integer("ID", "ID").alias("_id")).distinct())
+    # Only the feed's own IDs matter, so the large table is narrowed to them before anything else.
+    known = (raw.where(F.col("ID").isNotNull()).select(casts.to_integer("ID", "ID").alias("_id"))
+                .join(typed.select("_id").distinct(), "_id", "left_semi").distinct())
     first_seen = (typed.groupBy("_id").agg(F.min("batch_id").alias("batch_id"))
                        .join(known, "_id", "left_anti")
                        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_new_ids")))
@@ -59,9 +54,10 @@ def update_batch_summary(raw: DataFrame, updates: DataFrame) -> DataFrame:
 
 def stale_updates(stg: DataFrame, updates: DataFrame) -> DataFrame:
     """Update rows older than the newest version already staged for the same record."""
+    staged = stage_updates(updates).select("crime_id", "batch_id", "last_updated_at")
     latest = (stg.where(F.col("last_updated_at").isNotNull())
+                 .join(staged.select("crime_id").distinct(), "crime_id", "left_semi")
                  .groupBy("crime_id").agg(F.max("last_updated_at").alias("target_latest")))
-    staged = stage_updates(updates).select("crime_id", "batch_id", "last_updated_at")
     return (staged.join(latest, "crime_id")
                   .where(F.col("last_updated_at") < F.col("target_latest"))
                   .distinct()

@@ -84,14 +84,12 @@ class Star:
 
 def _stored(spark: SparkSession, wh: Warehouse, namespace: str, table: str,
             bucket_by: tuple[str, int] | None = None) -> DataFrame | None:
-    """This run's copy of a table if complete, else the catalog's current one, else None."""
+    """This run's copy of a table if complete, else None: tables of other builds number their keys differently."""
     if wh.has(namespace, table):
         if bucket_by:
             wh.swap_in(namespace, table, wh.location(namespace, table), bucket_by)
             return spark.table(f"{namespace}.{table}")
         return wh.read(namespace, table)
-    if spark.catalog.tableExists(f"{namespace}.{table}"):
-        return spark.table(f"{namespace}.{table}")
     return None
 
 
@@ -172,6 +170,7 @@ def build_report(spark: SparkSession, star: Star, layers: Sequence[str] = ALL_LA
     return out
 
 
-def run_quality_checks(spark: SparkSession, star: Star, rules: DataFrame) -> DataFrame:
-    """The enabled declared checks evaluated on the stored warehouse."""
-    return check_suite(spark, star.tables(), checks_from_rules(rules))
+def run_quality_checks(spark: SparkSession, star: Star, rules: DataFrame,
+                       model: str | None = None, kind: str | None = None) -> DataFrame:
+    """The enabled declared checks evaluated on the stored warehouse, or those of one table or kind."""
+    return check_suite(spark, star.tables(), checks_from_rules(rules), model, kind)

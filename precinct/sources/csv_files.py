@@ -29,6 +29,7 @@ def read_csv_extract(spark: SparkSession, path: str, columns: Sequence[str] = RA
                  .option("escape", '"')
                  .option("mode", "FAILFAST")
                  .option("inferSchema", False)
+                 .option("enforceSchema", False)  # a file whose header differs fails the read
                  .csv(path))
     by_name = {c.replace(" ", "_"): c for c in text.columns}
     missing = [c for c in columns if c not in by_name]

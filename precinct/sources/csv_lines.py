@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from precinct.operators.relational import broadcast_small
+from precinct.session import shared_dir
 from precinct.sources.tables import RAW_COLUMNS, RAW_FLAG_COLUMNS
 
 # A field: quoted (inner quotes doubled, closing quote then a comma or the end) or bare
@@ -36,7 +38,7 @@ def split_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Field text without its surrounding quotes, doubled quotes undone; empty becomes NULL."""
     inner = F.when(field.startswith('"'),
-                   F.regexp_replace(F.regexp_extract(field, '^"(.*)"$', 1), '""', '"')).otherwise(field)
+                   F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')).otherwise(field)
     return F.when(inner == "", F.lit(None).cast("string")).otherwise(inner)
 
 
@@ -44,6 +46,11 @@ def _header_names(fields: Column) -> Column:
     return F.transform(fields, lambda f: F.regexp_replace(unquote(f), " ", "_"))
 
 
+def _position(name: str) -> Column:
+    """Where the header names a column; NULL if it does not."""
+    return F.nullif(F.array_position(F.col("_names"), name).cast("int"), F.lit(0))
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
                 flags: Sequence[str] = RAW_FLAG_COLUMNS) -> DataFrame:
     """Every line with its parsed fields, its file's header and a ``malformed`` verdict."""
@@ -60,10 +67,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     # Each expected column named exactly once; other names may appear and are ignored.
     names_each_once = F.forall(expected, lambda c: F.size(F.filter(F.col("_names"), lambda n: n == c)) == 1)
     headers = headers.withColumn("_header_ok", F.col("_header_ok") & names_each_once)
-    joined = parsed.join(headers, "file_name", "left")
+    joined = parsed.join(broadcast_small(headers), "file_name", "left")
 
     def value_of(name: str) -> Column:
-        return F.try_element_at(F.col("_values"), F.array_position(F.col("_names"), name).cast("int"))
+        return F.try_element_at(F.col("_values"), _position(name))
 
     flag_ok = None
     for f in flags:
@@ -91,11 +98,12 @@ def accepted_records(lines: DataFrame, columns: Sequence[str] = RAW_COLUMNS,
     exactly.
     """
     parsed = parse_lines(lines, columns, flags)
-    rejected = parsed.where("malformed").select("file_name").distinct()
+    shared_dir(lines.sparkSession)
+    rejected = broadcast_small(parsed.where("malformed").select("file_name").distinct().checkpoint())
     data = (parsed.where((F.col("line_number") > 1) & (F.col("line") != ""))
                   .join(rejected, "file_name", "left_anti"))
     out = []
     for c in columns:
-        v = F.try_element_at(F.col("_values"), F.array_position(F.col("_names"), c).cast("int"))
+        v = F.try_element_at(F.col("_values"), _position(c))
         out.append((v == F.lit("true")).alias(c) if c in flags else v.alias(c))
     return data.select(*out)

@@ -35,6 +35,8 @@ EXPORT_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), True),
 ])
 
+ARRIVAL_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("arrived_at", T.TimestampType(), True)])
+
 QUALITY_RULE_SCHEMA = T.StructType([
     T.StructField("rule_id", T.LongType(), True),
     T.StructField("model_name", T.StringType(), True),
@@ -56,6 +58,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The storage behind ``path``, as Spark's own readers see it, and the path in it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, at = _file_system(spark, path)
+    return files.getFileStatus(at).isDirectory()
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Names, sizes and modification times of a table's files: it changes when the table is reloaded."""
+    files, at = _file_system(spark, table_path(data_dir, name))
+    found, listed = [], files.listFiles(at, True)
+    while listed.hasNext():
+        f = listed.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over all cores when its scan yields fewer partitions than cores.
 

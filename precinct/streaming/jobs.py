@@ -1,7 +1,7 @@
 """Streaming jobs over incident records.
 
-Sources are folders of Parquet files read as they arrive (``pathGlobFilter`` picks the
-files of one table). Every job keeps its progress and state in a checkpoint folder, so a
+Sources are folders of Parquet files read as they arrive; ``stream_source`` tells the folder
+and file pattern of a stored table. Every job keeps its progress and state in a checkpoint folder, so a
 query stopped at any point and started again with the same checkpoint resumes without
 losing or repeating input. ``trigger`` defaults to processing everything available and
 stopping; pass a processing-time trigger to run continuously.
@@ -17,12 +17,18 @@ from pyspark.sql.utils import AnalysisException
 from precinct.plans.feed import UPDATE_ORDER, stage_updates
 from precinct.plans.staging import STAGING_COLUMNS, STAGING_SCHEMA, stage_incidents
 from precinct.operators.relational import latest_per_key
-from precinct.sources.tables import RAW_SCHEMA, UPDATE_SCHEMA
-from precinct.streaming.epochs import read_latest_epoch, write_epoch
+from precinct.sources.tables import ARRIVAL_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA, is_folder, table_path
+from precinct.streaming.epochs import write_epoch
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) that stream table ``name``: its own folder, or its one file in ``data_dir``."""
+    path = table_path(data_dir, name)
+    return (path, "*") if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
+
+
 def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema,
                 max_files_per_trigger: int = 100) -> DataFrame:
     """New files of ``source_dir`` matching ``file_glob``, at most ``max_files_per_trigger`` per micro-batch."""
@@ -55,9 +61,6 @@ def stream_stage_incidents(spark: SparkSession, source_dir: str, file_glob: str,
                   .start())
 
 
-FLAG_COUNT_SCHEMA = "data_quality_flag string, n_rows bigint"
-
-
 def stream_quality_flag_counts(spark: SparkSession, source_dir: str, file_glob: str, table_path: str,
                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running staged-row counts per quality flag, republished after every micro-batch.
@@ -74,34 +77,22 @@ def stream_quality_flag_counts(spark: SparkSession, source_dir: str, file_glob:
                   .start())
 
 
-DAILY_COUNT_SCHEMA = "incident_date date, incidents bigint"
-
-
 def stream_daily_counts(spark: SparkSession, source_dir: str, file_glob: str, table_path: str,
                         checkpoint: str, lateness: str = "30 days",
                         trigger: dict | None = None) -> StreamingQuery:
-    """Daily incident counts by incident time, dropping records later than ``lateness``.
+    """Daily incident counts, without records that arrived more than ``lateness`` after their incident.
 
-    The watermark trails the greatest incident time seen by ``lateness``; a record older
-    than the watermark is dropped and the state of closed days is purged. Each
-    micro-batch merges its changed days into the published table.
+    Each record is judged by its own two times (``Date`` and ``arrived_at``), so the counts do not
+    depend on how the records are split into files or in which order those are read. A watermark
+    would: it follows the newest incident read so far, and one mistyped date in the future would
+    make all others late. The state holds one count per day.
     """
-    staged = stage_incidents(read_stream(spark, source_dir, file_glob, RAW_SCHEMA))
-    # Watermarks need a zone-aware event time; staging's wall-clock times are read as UTC.
-    daily = (staged.where(F.col("incident_datetime").isNotNull())
-                   .withColumn("event_time", F.col("incident_datetime").cast("timestamp"))
-                   .withWatermark("event_time", lateness)
-                   .groupBy(F.window("event_time", "1 day"))
-                   .agg(F.count(F.lit(1)).alias("incidents"))
-                   .select(F.col("window.start").cast("date").alias("incident_date"), "incidents"))
-    def merge(batch: DataFrame, epoch: int) -> None:
-        previous = read_latest_epoch(spark, table_path, ["incident_date", "incidents"], before=epoch)
-        merged = batch if previous is None else (
-            previous.join(batch.select("incident_date"), "incident_date", "left_anti").unionByName(batch))
-        write_epoch(merged, table_path, epoch)
-
-    return (daily.writeStream.outputMode("update")
-                 .foreachBatch(merge)
+    staged = stage_incidents(read_stream(spark, source_dir, file_glob, ARRIVAL_SCHEMA), keep=["arrived_at"])
+    limit = F.col("incident_datetime").cast("timestamp") + F.expr(f"INTERVAL {lateness}")
+    daily = (staged.where(F.col("incident_date").isNotNull() & (F.col("arrived_at") <= limit))
+                   .groupBy("incident_date").agg(F.count(F.lit(1)).alias("incidents")))
+    return (daily.writeStream.outputMode("complete")
+                 .foreachBatch(lambda df, epoch: write_epoch(df, table_path, epoch))
                  .option("checkpointLocation", checkpoint)
                  .trigger(**(trigger or AVAILABLE_NOW))
                  .start())

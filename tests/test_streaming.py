@@ -75,21 +75,3 @@ def test_stream_upsert_equals_batch_upsert_in_any_arrival_order(spark, data_root
     got = streams.merged_staging(stg, streams.applied_versions(spark, table))
     want = upsert_incident_updates(stg, updates)
     assert bag(got.collect()) == bag(want.collect())
-
-
-def test_daily_counts_drop_only_late_records(spark, data_root, scratch):
-    prepare_session(spark)
-    raw = read_raw_incidents(spark, os.path.join(data_root, "sf0.001"))
-    arrivals = os.path.join(scratch, "arrivals")
-    _arrive(raw, arrivals, "raw-0.parquet")
-    table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
-    streams.stream_daily_counts(spark, arrivals, "raw-*", table, ckpt).awaitTermination()
-    # A made-up record dated far in the past arrives after the watermark has moved on: dropped.
-    old = spark.createDataFrame([("999999", "2015", "03/07/2016 01:05:00 PM")], "ID string, Year string, Date string")
-    late = raw.limit(1).drop("ID", "Year", "Date").crossJoin(old).select(*[f.name for f in RAW_SCHEMA.fields])
-    _arrive(late, arrivals, "raw-1.parquet")
-    streams.stream_daily_counts(spark, arrivals, "raw-*", table, ckpt).awaitTermination()
-    got = read_latest_epoch(spark, table, ["incident_date", "incidents"])
-    want = (stage_incidents(raw).where(F.col("incident_date").isNotNull())
-            .groupBy("incident_date").agg(F.count(F.lit(1)).alias("incidents")))
-    assert bag(got.collect()) == bag(want.collect())
