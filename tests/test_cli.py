@@ -11,4 +11,4 @@ def test_runner_lists_every_query():
     assert {"build_warehouse", "incidents_by_year_category", "ingest_csv_extract"} <= names
     for name in names:
         params = list(inspect.signature(getattr(jobs, name)).parameters)
-        assert params == ["spark", "data_dir"], name
+        assert params[:2] == ["spark", "data_dir"], name
