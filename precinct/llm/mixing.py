@@ -14,7 +14,7 @@ SEED = 20_011
 # Words at which a document has half the odds of an endless one: short texts are repeated less.
 HALF_ODDS_WORDS = 100
 # Steps in which the order is first summed, before single documents are looked at.
-STEPS = 1 << 16
+STEPS = 1 << 10
 
 
 def _with_draws(docs: DataFrame) -> DataFrame:
