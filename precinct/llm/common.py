@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
@@ -57,6 +58,24 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def overlap_test(spans: Iterable[tuple]) -> Callable[[int, int], bool]:
+    """Tells whether a stretch (start, end) overlaps any of ``spans`` (start, end, ...), in logarithmic time."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end, *_ in sorted(spans):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)
+        return at < len(starts) and starts[at] < end
+
+    return overlaps
+
+
 def map_texts(df: DataFrame, column: str, keep: Sequence[str], fields: dict[str, str],
               start: Callable[[], Callable[[list], list[tuple]]]) -> DataFrame:
     """The columns ``keep`` and new ``fields`` computed from ``column`` in Arrow batches.

@@ -17,7 +17,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.llm.common import map_texts
+from precinct.llm.common import map_texts, overlap_test
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
@@ -228,10 +228,10 @@ def find_spans(text: str | None, field: Field) -> tuple[list[Span], list[Span]]:
     if not text or not ("@" in text or DIGIT.search(text)):
         return [], []
     exact = exact_spans(text)
-    added = []
+    taken, added = overlap_test(exact), []
     for run in runs(text):
-        if not all(any(a <= s and e <= b for a, b, _ in exact) for s, e in run):
-            added += [s for s in field.best(text, run) if not any(s[0] < b and a < s[1] for a, b, _ in exact)]
+        if not all(taken(*token) for token in run):
+            added += [s for s in field.best(text, run) if not taken(*s[:2])]
     return exact, ordered(exact + added)
 
 

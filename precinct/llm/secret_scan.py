@@ -13,7 +13,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from precinct.llm.common import map_texts
+from precinct.llm.common import map_texts, overlap_test
 
 KINDS = ("assign", "access", "hex", "secret", "identifier")
 EXACT = KINDS[:3]
@@ -70,12 +70,12 @@ def linked_spans(text: str, exact: list[Span]) -> list[Span]:
     access = [s for s in exact if s[2] == "access"]
     if not (named or endpoints or access):
         return []
-    taken = [range(a, b) for a, b, _ in exact + named + endpoints]
+    taken, found = overlap_test(exact + named + endpoints), overlap_test(exact)
     weak = [(*m.span(), "secret") for m in RANDOM.finditer(text) if looks_random(m[0])]
-    weak = [s for s in weak if not any(r.start < s[1] and s[0] < r.stop for r in taken)]
+    weak = [s for s in weak if not taken(*s[:2])]
     secrets = weak + [s for s in exact if s[2] == "assign"]
     near = {s for others in (named, endpoints, access) for s in within_reach(weak, others)}
-    free = [s for s in named if not any(s[0] < b and a < s[1] for a, b, _ in exact)]
+    free = [s for s in named if not found(*s[:2])]
     return [*near, *within_reach(free, secrets)]
 
 

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from precinct.llm import html_text, langid, outliers, pieces, pii, secret_scan
+from precinct.llm.common import overlap_test
 from precinct.llm.jobs import piece_model
 
 
@@ -76,6 +77,12 @@ def test_field_finds_other_spellings(texts):
     assert added("in 1987, on 2024-03-04, 12 of 345 were at 3.5 or v1.2.3") == []
 
 
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6))), st.integers(0, 36), st.integers(1, 6))
+def test_overlaps_against_all_spans(spans, start, length):
+    spans = [(a, a + n) for a, n in spans]
+    assert overlap_test(spans)(start, start + length) == any(a < start + length and start < b for a, b in spans)
+
+
 def test_weak_secrets_need_a_partner():
     weak = "Xk29vQmT7pLw81RzBn4c"        # made up for the test
     def kinds(text):
