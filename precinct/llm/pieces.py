@@ -24,6 +24,7 @@ MARK = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"     # of Latin scripts
 # Entries that a task remembers before it starts anew: they save time and change nothing.
 MOST_REMEMBERED = 300_000
+NEVER = float("-inf")            # below every score
 
 
 class Transducer:
@@ -31,11 +32,11 @@ class Transducer:
 
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
         self.pieces, self.scores, self.byte_ids = pieces, scores, byte_ids
-        # By the last two characters of a piece: the lengths that such pieces have, the longest first.
-        lengths: dict[str, set[int]] = defaultdict(lambda: {1})
+        # By the first three characters of a piece: the lengths that such pieces have, the longest first.
+        lengths: dict[str, set[int]] = defaultdict(lambda: {1, 2})
         for piece in pieces:
-            lengths[piece[-2:]].add(len(piece))
-        self.lengths = {end: tuple(sorted(own, reverse=True)) for end, own in lengths.items()}
+            lengths[piece[:3]].add(len(piece))
+        self.lengths = {start: tuple(sorted(own, reverse=True)) for start, own in lengths.items()}
         self.inside = {a + b for piece in pieces for a, b in pairwise(piece)}
         self.bytes = {i: piece.replace(MARK, " ").encode() for piece, i in pieces.items()}
         self.bytes |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
@@ -47,6 +48,25 @@ class Transducer:
         self.units = re.compile(f"{MARK}*[{LETTERS}]+|{MARK}*[^{LETTERS}{MARK}]+|{MARK}+" if apart else f"{MARK}*[^{MARK}]+|{MARK}+")
         self.known: dict[str, list[int]] = {}
         self.allowed: dict[tuple[str, str], bool] = {}
+        # By piece: the parts that merging puts at its left and right edge, from one character to all of it, with scores.
+        self.left: dict[str, tuple[tuple[str, float], ...]] = {}
+        self.right: dict[str, tuple[tuple[str, float], ...]] = {}
+        self._find_edges()
+
+    def _find_edges(self) -> None:
+        """Fills ``left`` and ``right`` for the pieces whose parts all have better scores than the piece."""
+        for piece in sorted(self.pieces, key=lambda p: (len(p) > 1, -self.scores[p])):
+            if len(piece) == 1:
+                self.left[piece] = self.right[piece] = ((piece, 0.0),)
+                continue
+            steps: list[tuple[str, str]] = []
+            if self.merged(piece, steps) != [piece]:
+                continue
+            a, b = steps[-1]
+            score = self.scores[piece]
+            if a in self.left and b in self.right and all(len(part) == 1 or self.scores[part] > score for part in (a, b)):
+                self.left[piece] = (*self.left[a], (piece, score))
+                self.right[piece] = (*self.right[b], (piece, score))
 
     @classmethod
     def load(cls, model_file: str) -> Transducer:
@@ -61,8 +81,11 @@ class Transducer:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}, "allowed": {}}
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces after joining neighbours, the best score first and the leftmost among equals."""
+    def merged(self, text: str, steps: list[tuple[str, str]] | None = None) -> list[str]:
+        """Pieces after joining neighbours, the best score first and the leftmost among equals.
+
+        ``steps``, if given, receives each joined pair in turn.
+        """
         parts: list[str | None] = list(text)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
         heap = [(-self.scores[a + b], i, a + b) for i, (a, b) in enumerate(pairwise(text)) if a + b in self.scores]
@@ -72,6 +95,8 @@ class Transducer:
             j = after[i]
             if parts[i] is None or j >= len(parts) or parts[i] + parts[j] != joined:
                 continue
+            if steps is not None:
+                steps.append((parts[i], parts[j]))
             parts[i], parts[j] = joined, None
             after[i] = after[j]
             if after[i] < len(parts):
@@ -85,34 +110,63 @@ class Transducer:
         """Whether the arc from ``last`` to ``piece`` has a finite weight."""
         if len(self.allowed) >= MOST_REMEMBERED:
             self.allowed.clear()
-        finite = last[-1:] + piece[0] not in self.inside or self.merged(last + piece) == [last, piece]
+        finite = last[-1:] + piece[0] not in self.inside or self.stay_apart(last, piece)
         self.allowed[last, piece] = finite
         return finite
 
+    def stay_apart(self, last: str, piece: str) -> bool:
+        """Whether merging the characters of both gives the two again.
+
+        It does unless, at some step, the parts that then meet at the border join before either grows.
+        """
+        ours, theirs = self.right.get(last), self.left.get(piece)
+        if not ours or not theirs:
+            return self.merged(last + piece) == [last, piece]
+        i = j = 0
+        while True:
+            across = self.scores.get(ours[i][0] + theirs[j][0], NEVER)
+            before = ours[i + 1][1] if i + 1 < len(ours) else NEVER
+            after = theirs[j + 1][1] if j + 1 < len(theirs) else NEVER
+            if across > before and across >= after:        # among equals the leftmost joins first
+                return False
+            if before == after == NEVER:
+                return True
+            if before >= after:
+                i += 1
+            else:
+                j += 1
+
     def path(self, text: str) -> list[str]:
-        """Pieces, and characters without one, along the shortest path through ``text``."""
+        """Pieces, and characters without one, along the shortest path through ``text``.
+
+        The search goes depth first over arcs of finite weight, the longest piece first. At most one finite
+        path leads to any position, so a position without a way on is never entered again.
+        """
         if MARK * 2 in text:
             return self.merged(text)           # pieces of several marks have equal scores, so pairs don't decide
-        pieces, allowed, lengths = self.pieces, self.allowed, self.lengths
-        last: list[str] = [""]                 # by position: the last piece on the finite path up to it
-        for end in range(1, len(text) + 1):
-            for length in lengths.get(text[end - 2:end] if end > 1 else text[0], (1,)):
-                begin = end - length
-                if begin < 0:
+        pieces, allowed, lengths, whole = self.pieces, self.allowed, self.lengths, len(text)
+        found: list[str] = []
+        closed: set[int] = set()
+        at, last = 0, ""
+        while at < whole:
+            for length in lengths.get(text[at:at + 3], (2, 1)):
+                end = at + length
+                if end > whole or end in closed:
                     continue
-                piece = text[begin:end]
-                if length == 1 or piece in pieces:
-                    finite = allowed.get((last[begin], piece))
-                    if finite or finite is None and self.follows(last[begin], piece):
-                        last.append(piece)
+                piece = text[at:end]
+                if piece in pieces or length == 1:
+                    finite = allowed.get((last, piece))
+                    if finite or finite is None and self.follows(last, piece):
+                        found.append(piece)
+                        at, last = end, piece
                         break
             else:
-                return self.merged(text)
-        out, end = [], len(text)
-        while end:
-            out.append(last[end])
-            end -= len(last[end])
-        return out[::-1]
+                if not found:
+                    return self.merged(text)
+                closed.add(at)
+                at -= len(found.pop())
+                last = found[-1] if found else ""
+        return found
 
     def encode(self, text: str | None) -> list[int]:
         ids: list[int] = []
