@@ -250,7 +250,8 @@ def build_dim_location(spark, data_dir):
 
 def build_dim_location_true_coordinates(spark, data_dir):
     """The location dimension with has_coordinates testing the published pair."""
-    return dims.dim_location(staged(spark, data_dir), true_coordinate_flag=True)
+    star = star_for(spark, data_dir)
+    return dims.dim_location(star.stg, true_coordinate_flag=True, keyed=star.location_keys)
 
 
 def build_dim_case(spark, data_dir):
@@ -266,8 +267,7 @@ def build_fact_incidents(spark, data_dir):
 def build_fact_incidents_exact_location(spark, data_dir):
     """The incident fact with the location looked up on all nine parts."""
     star = star_for(spark, data_dir)
-    tuples = dims.sequence_location_keys(star.stg)
-    return fact_incidents(star.stg, star.dim_crime_type, as_of=DEFAULT_AS_OF, location_tuples=tuples)
+    return fact_incidents(star.stg, star.dim_crime_type, as_of=DEFAULT_AS_OF, location_tuples=star.location_keys)
 
 
 def build_warehouse(spark, data_dir, run_id: str | None = None, layers: Sequence[str] = ALL_LAYERS):

@@ -74,6 +74,11 @@ def sequence_rows(df: DataFrame, order: Sequence[Column | str], key: str = "row_
                   .drop("_part", "_mono", "_offset"))
 
 
+def sort_ascending(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows in ascending order of ``columns``, NULL last, in range partitions of even size."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position.
 

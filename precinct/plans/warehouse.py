@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.operators.quality import check_suite, checks_from_rules
+from precinct.operators.relational import sort_ascending
 from precinct.plans import dimensions as dims
 from precinct.plans.fact import fact_incidents
 from precinct.plans.staging import stage_incidents
@@ -35,6 +36,7 @@ LAYERS = {
 ALL_LAYERS = ("staging", "dimensions", "fact")
 MODEL_ORDER = [t for layer in ALL_LAYERS for t in LAYERS[layer]]
 STAGING_KEY = "crime_id"
+LOCATION_KEYS = (STAGING_NS, "location_keys")
 
 
 STAGING_BUCKETS_CONF = "spark.precinct.staging.buckets"
@@ -55,7 +57,7 @@ def staging_buckets(spark: SparkSession) -> int | None:
     return int(configured) if configured else None
 
 
-# Sort order of each dimension's files: rows of one key range sit together, so the
+# Order of each stored dimension, NULL last: rows of one key range sit together, so the
 # Parquet min/max statistics let lookups by key skip most files.
 DIMENSION_SORT = {
     "dim_date": ["date_key"],
@@ -75,6 +77,7 @@ class Star:
     dim_location: DataFrame | None
     dim_case: DataFrame | None
     fact: DataFrame | None
+    location_keys: DataFrame | None = None               # numbered location tuples before masking
     locations: dict[str, tuple[str, str]] | None = None  # table -> (namespace, folder)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -128,20 +131,21 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
         stg = _stored(spark, wh, STAGING_NS, "stg_incidents", buckets)
 
     if "dimensions" in layers:
+        def publish(table: str, rows: DataFrame) -> None:
+            wh.publish(sort_ascending(rows, DIMENSION_SORT[table]), MART_NS, table)
+
         def build_location() -> None:
-            if not wh.has(MART_NS, "dim_location"):
-                wh.publish(dims.dim_location(stg, as_of), MART_NS, "dim_location",
-                           sort_within=DIMENSION_SORT["dim_location"])
-            else:
-                wh.swap_in(MART_NS, "dim_location", wh.location(MART_NS, "dim_location"))
+            # Numbering runs jobs of its own, so a resumed build must not start it again.
+            keyed = _stored(spark, wh, *LOCATION_KEYS)
+            if keyed is None:
+                keyed = wh.publish(dims.sequence_location_keys(stg), *LOCATION_KEYS)
+            publish("dim_location", dims.dim_location(stg, as_of, keyed=keyed))
 
         builders = [
-            lambda: wh.publish(dims.dim_date(spark, as_of=as_of), MART_NS, "dim_date",
-                               sort_within=DIMENSION_SORT["dim_date"]),
-            lambda: wh.publish(dims.dim_crime_type(stg, as_of), MART_NS, "dim_crime_type",
-                               sort_within=DIMENSION_SORT["dim_crime_type"]),
+            lambda: publish("dim_date", dims.dim_date(spark, as_of=as_of)),
+            lambda: publish("dim_crime_type", dims.dim_crime_type(stg, as_of)),
             build_location,
-            lambda: wh.publish(dims.dim_case(stg, as_of), MART_NS, "dim_case", sort_within=DIMENSION_SORT["dim_case"]),
+            lambda: publish("dim_case", dims.dim_case(stg, as_of)),
         ]
         run_concurrently(builders, threads)
     dim_date = _stored(spark, wh, MART_NS, "dim_date")
@@ -155,7 +159,7 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
         wh.publish(fact_incidents(stg, dim_crime_type, dim_location, as_of), MART_NS, "fact_incidents")
     fact = _stored(spark, wh, MART_NS, "fact_incidents")
     locations = {t: (ns, wh.location(ns, t)) for ns, t in MODEL_ORDER if wh.has(ns, t)}
-    return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact, locations)
+    return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact, _stored(spark, wh, *LOCATION_KEYS), locations)
 
 
 def build_report(spark: SparkSession, star: Star, layers: Sequence[str] = ALL_LAYERS) -> DataFrame:

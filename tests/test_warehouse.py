@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import bag
 from precinct import jobs
-from precinct.plans.warehouse import build_report, build_tables
+from precinct.plans.warehouse import DIMENSION_SORT, build_report, build_tables
 from precinct.session import prepare_session
 from precinct.sources.storage import Warehouse
 from precinct.sources.tables import read_raw_incidents
@@ -42,6 +42,17 @@ def test_layer_selection_reads_earlier_layers_from_storage(spark, data_root, scr
     assert star.fact.count() > 0
 
 
+def test_dimensions_are_stored_in_order_with_null_last(spark, data_root, scratch):
+    prepare_session(spark)
+    raw = read_raw_incidents(spark, os.path.join(data_root, "odd"))
+    star = build_tables(spark, raw, Warehouse(spark, scratch, run_id="sorted"), layers=["staging", "dimensions"])
+    for table, columns in DIMENSION_SORT.items():
+        files = sorted(star.tables()[table].inputFiles())
+        rows = [tuple(r) for f in files for r in spark.read.parquet(f).select(*columns).collect()]
+        assert rows == sorted(rows, key=lambda row: [(v is None, 0 if v is None else v) for v in row]), table
+    assert star.location_keys.count() == star.dim_location.count()
+
+
 def test_clustered_fact_round_trip(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     stored = jobs.write_clustered_fact(spark, data_dir)
