@@ -23,16 +23,16 @@ from precinct.functions.casts import to_wall_clock
 from precinct.functions.labels import QUALITY_FLAGS, crime_category, location_category, severity_level
 from precinct.operators import quality
 from precinct.operators.relational import broadcast_small, group_count, latest_per_key, top_k
-from precinct.operators.stats import row_count, stored_table_stats
+from precinct.operators.stats import profile_columns, row_count, stored_table_stats
 from precinct.operators.versions import version_diff
 from precinct.plans import dimensions as dims
-from precinct.plans import feed, rollups
+from precinct.plans import feed, places, rollups
 from precinct.plans.fact import fact_incidents, star_join
 from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
 from precinct.plans.warehouse import (
-    ALL_LAYERS, MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, run_concurrently,
+    ALL_LAYERS, LAYERS, MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, dimensions_in_order, run_concurrently,
     run_quality_checks as run_checks, staging_buckets,
 )
 from precinct.session import DEFAULT_AS_OF, prepare_session
@@ -111,6 +111,21 @@ def validate_raw_incidents(spark, data_dir):
     return raw_conversion_errors(raw_incidents(spark, data_dir))
 
 
+def profile_raw_incidents(spark, data_dir):
+    """Every column of the loaded extract: missing, blank and distinct values, lengths and the commonest value."""
+    return profile_columns(raw_incidents(spark, data_dir).select(*RAW_COLUMNS))
+
+
+def incident_hotspots(spark, data_dir):
+    """Map cells scored by how far the incidents in and around them exceed the city's average."""
+    return places.hotspots(staged(spark, data_dir))
+
+
+def near_repeat_burglaries(spark, data_dir):
+    """Each burglary with the number of others close by in the month before it."""
+    return places.near_repeats(staged(spark, data_dir))
+
+
 def quality_flag_summary(spark, data_dir):
     """Staged rows per reporting year and quality flag: how complete each year's records are."""
     return group_count(staged(spark, data_dir), ["incident_year", "data_quality_flag"], "n_rows")
@@ -282,6 +297,26 @@ def build_warehouse(spark, data_dir, run_id: str | None = None, layers: Sequence
     return build_report(spark, star, layers)
 
 
+def resume_warehouse_build(spark, data_dir, run_id: str | None = None):
+    """Build the warehouse in two starts of one run, and report which tables the second one kept.
+
+    The first start stores staging and the dimensions; the second asks for everything and only
+    builds the fact, from the tables that are there. With the ``run_id`` of an earlier build that
+    stopped, its tables are kept too.
+    """
+    run = warehouse(spark, data_dir, run_id)
+    raw = raw_incidents(spark, data_dir)
+    build_tables(spark, raw, run, DEFAULT_AS_OF, ["staging", "dimensions"])
+    kept = [table for layer in ALL_LAYERS for namespace, table in LAYERS[layer] if run.has(namespace, table)]
+    report = build_report(spark, build_tables(spark, raw, run, DEFAULT_AS_OF))
+    return report.withColumn("reused", F.col("model_name").isin(kept))
+
+
+def dimensions_in_stored_order(spark, data_dir):
+    """The offence-type, location and case dimensions as they are browsed: in stored order, with positions."""
+    return dimensions_in_order(star_for(spark, data_dir))
+
+
 def run_quality_checks(spark, data_dir, model: str | None = None, kind: str | None = None):
     """Every enabled declared rule evaluated on the stored warehouse, or those of one table or kind."""
     star = star_for(spark, data_dir)
@@ -460,6 +495,22 @@ def upsert_incident_updates(spark, data_dir):
                       bucket_by=(STAGING_KEY, n_buckets) if n_buckets else None)
 
 
+def incident_version_history(spark, data_dir):
+    """Every known version of every record, with the period in which it was the latest."""
+    return feed.version_history(staged(spark, data_dir), read_incident_updates(spark, data_dir))
+
+
+def refresh_daily_summary(spark, data_dir):
+    """The stored daily summary per offence type, brought up to date from the change feed.
+
+    Days that the feed doesn't affect are carried over. The new summary takes the old one's place in the
+    catalog when it is complete, so readers find a whole one at any time.
+    """
+    stg, wh = staged(spark, data_dir), warehouse(spark, data_dir)
+    before = wh.publish(feed.daily_summary(stg), MART_NS, "daily_summary", version=f"{wh.run_id}-before")
+    return wh.publish(feed.refreshed_summary(before, stg, read_incident_updates(spark, data_dir)), MART_NS, "daily_summary")
+
+
 def load_audit(spark, data_dir):
     """Inserted, updated and deleted records between staging and staging with the feed merged.
 

@@ -74,6 +74,24 @@ def sequence_rows(df: DataFrame, order: Sequence[Column | str], key: str = "row_
                   .drop("_part", "_mono", "_offset"))
 
 
+def with_next(df: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the next greater ``order`` value of the same ``key``, NULL for its last row.
+
+    Pairs of key and order must be unique; a NULL order comes first. Rows are range-partitioned on both, so a
+    key that holds a large share of the rows is spread over many tasks. Only a partition's last row needs
+    the first one of the next partition, and those are one row per partition.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    heads = ranged.groupBy("_part").agg(F.min(F.struct(F.col(key).alias("key"), F.col(order).alias("at"))).alias("_head"))
+    # One row per partition: a bounded table, so the unpartitioned window is harmless.
+    heads = heads.select("_part", F.lead("_head").over(Window.orderBy("_part")).alias("_next"))
+    inside = F.lead(order).over(Window.partitionBy("_part", key).orderBy(F.col(order).asc_nulls_first()))
+    across = F.when(F.col("_next.key") == F.col(key), F.col("_next.at"))
+    return (ranged.withColumn("_inside", inside).join(F.broadcast(heads), "_part")
+                  .select(*df.columns, F.coalesce("_inside", across).alias(name)))
+
+
 def sort_ascending(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows in ascending order of ``columns``, NULL last, in range partitions of even size."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])

@@ -33,6 +33,29 @@ def stored_table_stats(spark: SparkSession, tables: Sequence[tuple[str, str, str
     return out.orderBy(F.col("size_mb").desc(), "schema_name", "table_name")
 
 
+def profile_columns(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: rows, NULLs, blanks, distinct values, text lengths and the commonest value.
+
+    Values are compared as text, exactly. All columns are counted in one pass: rows are first reduced to
+    counts per column and value, so a frequent value costs one row per task.
+    """
+    cells = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).unpivot([], df.columns, "column_name", "value")
+    counts = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Columns of an empty table have a row as well.
+    names = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n long")
+    known = F.col("value").isNotNull()
+    top = F.min(F.when(known, F.struct((-F.col("n")).alias("rank"), "value")))
+    return counts.unionByName(names).groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("n_null"),
+        F.sum(F.when(F.trim("value") == "", F.col("n")).otherwise(0)).alias("n_blank"),
+        F.count("value").alias("n_distinct"),
+        F.min(F.length("value")).alias("min_length"),
+        F.max(F.length("value")).alias("max_length"),
+        top.alias("top"),
+    ).select("*", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.rank"), F.lit(0)).cast("long").alias("top_count")).drop("top")
+
+
 def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
     """One row holding the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).cast("long").alias(name))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from precinct.functions import casts
+from precinct.operators.relational import latest_per_key, with_next
 from precinct.operators.versions import apply_updates
 from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
 
@@ -62,3 +63,49 @@ def stale_updates(stg: DataFrame, updates: DataFrame) -> DataFrame:
                   .where(F.col("last_updated_at") < F.col("target_latest"))
                   .distinct()
                   .select("crime_id", "batch_id", "last_updated_at", "target_latest"))
+
+
+# What a record's history shows of each version; the greatest values win between rows of one time.
+HISTORY_COLUMNS = ["iucr_code", "primary_crime_type", "location_description", "was_arrest_made"]
+
+
+def version_history(stg: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every record with the period in which it was the latest known.
+
+    A version is a distinct update time of a record, from the extract (batch 0) or the feed. Late deliveries
+    of old versions take their place by time. An unknown time is older than any other.
+    """
+    columns = ["crime_id", "last_updated_at", "batch_id", *HISTORY_COLUMNS]
+    rows = stg.withColumn("batch_id", F.lit(0).cast("long")).select(*columns).unionByName(stage_updates(updates).select(*columns))
+    versions = rows.groupBy("crime_id", "last_updated_at").agg(F.max(F.struct("batch_id", *HISTORY_COLUMNS)).alias("v"))
+    return with_next(versions, "crime_id", "last_updated_at", "valid_to").select(
+        "crime_id", F.col("last_updated_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        *[F.col(f"v.{c}").alias(c) for c in (*HISTORY_COLUMNS, "batch_id")])
+
+
+SUMMARY_KEY = ["incident_date", "primary_crime_type"]
+
+
+def daily_summary(stg: DataFrame) -> DataFrame:
+    """Staged rows and arrests per day and offence type, NULL being a value of its own."""
+    return stg.groupBy(*SUMMARY_KEY).agg(F.count(F.lit(1)).alias("incidents"), F.count_if("was_arrest_made").alias("arrests"),
+                                         F.lit(False).alias("refreshed"))
+
+
+def refreshed_summary(summary: DataFrame, stg: DataFrame, updates: DataFrame) -> DataFrame:
+    """``summary`` of ``stg`` after the change feed, with ``refreshed`` telling the days that the feed affects.
+
+    Rows that the feed replaces are taken off their days and the versions it brings are added to theirs, so
+    the work grows with the feed and not with staging.
+    """
+    winners = latest_per_key(stage_updates(updates), "crime_id", UPDATE_ORDER)
+    arrests = F.when(F.col("was_arrest_made"), 1).otherwise(0)
+    gone = stg.join(winners.select("crime_id"), "crime_id", "left_semi").select(*SUMMARY_KEY, F.lit(-1).alias("rows"), (-arrests).alias("arrests"))
+    come = winners.select(*SUMMARY_KEY, F.lit(1).alias("rows"), arrests.alias("arrests"))
+    change = gone.unionByName(come).groupBy(*SUMMARY_KEY).agg(F.sum("rows").alias("incidents"), F.sum("arrests").alias("arrests")).checkpoint()
+    days = change.select(F.col("incident_date").alias("day"), F.lit(True).alias("touched")).distinct()
+    after = (summary.select(*SUMMARY_KEY, "incidents", "arrests").unionByName(change)
+                    .groupBy(*SUMMARY_KEY).agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
+                    .where("incidents > 0"))
+    return after.join(days, F.col("incident_date").eqNullSafe(F.col("day")), "left").select(
+        *SUMMARY_KEY, "incidents", "arrests", F.coalesce("touched", F.lit(False)).alias("refreshed"))

@@ -473,3 +473,62 @@ ORACLES["validate_raw_incidents"] = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name, "{c}" AS bad_value, count(*) AS n FROM raw_incidents
         WHERE "ID" IS NOT NULL AND "{c}" IS NOT NULL AND {cond} GROUP BY 2"""
     for c, cond in _CONVERSION_FAILS.items())
+
+_WITH_UPDATES = STAGED_INCIDENTS_SQL + "," + STAGED_UPDATES_SQL
+_HISTORY = "iucr_code, primary_crime_type, location_description, was_arrest_made"
+ORACLES["incident_version_history"] = _with(f"""
+, known AS (
+  SELECT crime_id, last_updated_at, {_HISTORY}, 0 AS batch_id FROM stg
+  UNION ALL SELECT crime_id, last_updated_at, {_HISTORY}, batch_id FROM upd)
+, versions AS (
+  SELECT *, row_number() OVER (PARTITION BY crime_id, last_updated_at ORDER BY batch_id DESC, iucr_code DESC NULLS LAST,
+    primary_crime_type DESC NULLS LAST, location_description DESC NULLS LAST, was_arrest_made DESC NULLS LAST) AS rn FROM known)
+, periods AS (
+  SELECT *, lead(last_updated_at) OVER (PARTITION BY crime_id ORDER BY last_updated_at NULLS FIRST) AS valid_to FROM versions WHERE rn = 1)
+SELECT crime_id, last_updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current, {_HISTORY}, batch_id FROM periods""", _WITH_UPDATES)
+
+ORACLES["refresh_daily_summary"] = _with(_UPSERT_BODY + """
+, days AS (
+  SELECT incident_date FROM stg WHERE crime_id IN (SELECT crime_id FROM upd)
+  UNION SELECT incident_date FROM merged WHERE crime_id IN (SELECT crime_id FROM upd))
+SELECT m.incident_date, primary_crime_type, count(*) AS incidents, count(*) FILTER (WHERE was_arrest_made) AS arrests,
+       EXISTS (SELECT 1 FROM days d WHERE d.incident_date IS NOT DISTINCT FROM m.incident_date) AS refreshed
+FROM merged m GROUP BY ALL""", _WITH_UPDATES)
+
+ORACLES["incident_hotspots"] = _with("""
+, cells AS (
+  SELECT CAST(floor(x_coordinate / 1000) AS INTEGER) AS cell_x, CAST(floor(y_coordinate / 1000) AS INTEGER) AS cell_y,
+         count(DISTINCT crime_id) AS incidents
+  FROM stg WHERE data_quality_flag = 'VALID' AND x_coordinate <> 0 AND y_coordinate <> 0 GROUP BY 1, 2)
+, city AS (SELECT count(*) AS m, avg(incidents) AS a, stddev_pop(incidents) AS s FROM cells)
+, blocks AS (
+  SELECT c.cell_x, c.cell_y, c.incidents, CAST(sum(o.incidents) AS BIGINT) AS l, count(*) AS w
+  FROM cells c JOIN cells o ON abs(c.cell_x - o.cell_x) <= 1 AND abs(c.cell_y - o.cell_y) <= 1 GROUP BY ALL)
+SELECT cell_x, cell_y, incidents, l AS block_incidents,
+       CASE WHEN m > 1 AND s > 0 AND m > w THEN (l - a * w) / (s * sqrt((m * w - w * w) / (m - 1))) END AS z_score
+FROM blocks, city""", STAGING_ONLY)
+
+ORACLES["near_repeat_burglaries"] = _with("""
+, burglaries AS (
+  SELECT DISTINCT crime_id, incident_datetime, x_coordinate, y_coordinate FROM stg
+  WHERE primary_crime_type = 'BURGLARY' AND crime_id IS NOT NULL AND incident_datetime IS NOT NULL
+    AND x_coordinate <> 0 AND y_coordinate <> 0)
+SELECT b.*, count(DISTINCT o.crime_id) AS n_near, max(o.incident_datetime) AS last_near_at
+FROM burglaries b LEFT JOIN burglaries o
+  ON o.crime_id <> b.crime_id AND o.incident_datetime < b.incident_datetime
+ AND o.incident_datetime >= b.incident_datetime - INTERVAL 720 HOURS
+ AND (CAST(b.x_coordinate AS DOUBLE) - CAST(o.x_coordinate AS DOUBLE)) ** 2
+   + (CAST(b.y_coordinate AS DOUBLE) - CAST(o.y_coordinate AS DOUBLE)) ** 2 <= 1000000
+GROUP BY ALL""", STAGING_ONLY)
+
+ORACLES["profile_raw_incidents"] = """
+WITH texts AS (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM raw_incidents)
+, cells AS (SELECT * FROM texts UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
+, counts AS (SELECT column_name, v, count(*) AS n FROM cells GROUP BY ALL)
+SELECT column_name, CAST(sum(n) AS BIGINT) AS n_rows, CAST(coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS BIGINT) AS n_null,
+       CAST(coalesce(sum(n) FILTER (WHERE trim(v, ' ') = ''), 0) AS BIGINT) AS n_blank, count(v) AS n_distinct,
+       min(length(v)) AS min_length, max(length(v)) AS max_length,
+       first(v ORDER BY n DESC, v) FILTER (WHERE v IS NOT NULL) AS top_value, coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS top_count
+FROM counts GROUP BY column_name"""
+
+ORACLES["resume_warehouse_build"] = f"SELECT *, model_name <> 'fact_incidents' AS reused FROM ({ORACLES['build_warehouse']})"

@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.operators.quality import check_suite, checks_from_rules
-from precinct.operators.relational import sort_ascending
+from precinct.operators.relational import sequence_rows, sort_ascending
 from precinct.plans import dimensions as dims
 from precinct.plans.fact import fact_incidents
 from precinct.plans.staging import stage_incidents
@@ -57,13 +58,13 @@ def staging_buckets(spark: SparkSession) -> int | None:
     return int(configured) if configured else None
 
 
-# Order of each stored dimension, NULL last: rows of one key range sit together, so the
-# Parquet min/max statistics let lookups by key skip most files.
+# Order of each stored dimension, NULL last, its key coming last: neighbours in a browsed list sit
+# together, so the Parquet min/max statistics let a page of it skip most files.
 DIMENSION_SORT = {
     "dim_date": ["date_key"],
-    "dim_crime_type": ["iucr_code", "primary_crime_type", "crime_description"],
-    "dim_location": ["location_key"],
-    "dim_case": ["crime_id", "case_number"],
+    "dim_crime_type": ["primary_crime_type", "crime_description", "crime_type_key"],
+    "dim_location": ["district", "beat", "location_description", "location_key"],
+    "dim_case": ["case_number", "case_key"],
 }
 
 
@@ -162,6 +163,19 @@ def build_tables(spark: SparkSession, raw: DataFrame | None, wh: Warehouse,
     return Star(stg, dim_date, dim_crime_type, dim_location, dim_case, fact, _stored(spark, wh, *LOCATION_KEYS), locations)
 
 
+def dimensions_in_order(star: Star) -> DataFrame:
+    """(model_name, position, sort_1 to sort_3, row_key) of the browsable dimensions' rows in their stored order."""
+    parts = []
+    for name in ("dim_crime_type", "dim_location", "dim_case"):
+        *order, key = DIMENSION_SORT[name]
+        rows = star.tables()[name].select(*order, key)
+        numbered = sequence_rows(rows, [F.col(c).asc_nulls_last() for c in (*order, key)], "position")
+        sorts = [F.col(c) if c else F.lit(None).cast("string") for c in (*order, None, None)[:3]]
+        parts.append(numbered.select(F.lit(name).alias("model_name"), "position", *[c.alias(f"sort_{i}") for i, c in enumerate(sorts, 1)],
+                                     F.col(key).cast("string").alias("row_key")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_report(spark: SparkSession, star: Star, layers: Sequence[str] = ALL_LAYERS) -> DataFrame:
     """(model_name, row_count) of the tables the selected layers built."""
     tables = star.tables()
