@@ -1,11 +1,13 @@
 """Jobs over whole tables against brute force, targets and held-out labels."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from precinct.llm import jobs, simhash
+from precinct.llm import jobs, neighbours, simhash
 from precinct.llm.components import components
 
 
@@ -83,6 +85,19 @@ def test_nearest_vectors_recall(spark, data_root):
     assert hits >= 0.95 * 10 * len(found)
 
 
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_nearest_vectors_recall_in_full_blocks(spark, blocks):
+    n = 10_000 * blocks
+    vectors = np.random.default_rng(6).normal(size=(n, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(vectors)})).coalesce(1)
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % (100 * blocks) == 0).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    hits = sum(len(found[q] & set(np.argsort(((vectors - vectors[q]) ** 2).sum(1))[1:11].tolist())) for q in found)
+    assert len(found) == 100 and hits >= 0.95 * 1000
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mix_meets_its_targets(spark, data_root, folder):
     docs = pq.read_table(f"{data_root}/{folder}/documents.parquet").to_pylist()
