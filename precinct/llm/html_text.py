@@ -29,14 +29,21 @@ footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section s
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("button canvas head iframe math noscript object script select style svg template textarea title".split())
-ASIDE = frozenset("aside dialog footer form header menu nav".split())
+# All that a head can hold; anything else ends it, since its end tag may be left out.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+ASIDE = frozenset("aside dialog footer header menu nav".split())
 ARTICLE = frozenset(["article", "main"])
-# Words in a class, id or role that mark what surrounds an article.
+# Words of a class, id or role that mark what surrounds an article, and words that may stand beside them. A name with any
+# other word, such as has-sidebar or comments-open, tells about the page and marks nothing.
 ASIDE_NAMES = frozenset("""
 ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
 masthead menu nav navbar navigation newsletter notice notices popup promo related respond share sharing sidebar social sponsor
 sponsored subscribe toolbar widget
 """.split())
+BESIDE_NAMES = frozenset("""
+area bar block body bottom box container form global group header inner item items left link links list main module outer page
+panel post posts primary right row secondary section site top widgets wrap wrapper
+""".split())
 NAME = re.compile(r"[a-z]+")
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -50,7 +57,18 @@ class Block:
     text: str
     linked: int             # characters inside links
     part: int               # number of the article, main or surrounding element that holds it
-    place: str              # "article", "aside" or "page"
+    place: str              # "article", "aside", "marked" (as surrounding, by a name), "form" or "page"
+
+
+def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names what surrounds an article."""
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.lower().split():
+                words = set(NAME.findall(name))
+                if words & ASIDE_NAMES and words <= ASIDE_NAMES | BESIDE_NAMES:
+                    return True
+    return False
 
 
 class Blocks(HTMLParser):
@@ -69,7 +87,15 @@ class Blocks(HTMLParser):
             self.found.append(Block(text, self.linked, *self.open[-1][1:3]))
         self.pieces, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in HEAD:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag in BLOCKS:
@@ -79,12 +105,19 @@ class Blocks(HTMLParser):
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
         _, part, place, hidden = self.open[-1]
-        names = set(NAME.findall(" ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())) if attrs else set()
+        now = place
         # An article's own header holds its title.
-        aside = (tag in ASIDE and not (tag == "header" and place == "article")) or (names & ASIDE_NAMES and tag not in ("html", "body"))
-        if place != "aside" and (aside or tag in ARTICLE):
+        if tag in ASIDE and not (tag == "header" and place == "article"):
+            now = "aside"
+        elif tag not in ("html", "body", "main") and is_marked(attrs):
+            now = "marked"
+        elif tag in ARTICLE:
+            now = "article"
+        elif tag == "form" and place != "marked":
+            now = "form"
+        if place != "aside" and (now != place or tag in ARTICLE):
             self.parts += 1
-            part, place = self.parts, "aside" if aside else "article"
+            part, place = self.parts, now
         if tag == "a":
             self.links += 1
         self.open.append((tag, part, place, hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)))
@@ -98,6 +131,8 @@ class Blocks(HTMLParser):
             del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.open[-1][3]:
             self.pieces.append(data)
             if self.links:
@@ -106,7 +141,7 @@ class Blocks(HTMLParser):
 
 def first_pass(block: Block) -> bool | None:
     """Whether a block belongs to the main text; None if it can't tell."""
-    if block.place == "aside" or block.linked > MOST_LINKED * len(block.text):
+    if block.place in ("aside", "marked") or block.linked > MOST_LINKED * len(block.text):
         return False
     if len(block.text) < LONG:
         return None
@@ -116,11 +151,27 @@ def first_pass(block: Block) -> bool | None:
     return None if block.place == "article" else False
 
 
+def decided(blocks: list[Block]) -> list[bool | None]:
+    """The labels of the first pass, which find some text on any page with long blocks of few links.
+
+    If they find none, the marks or the stop words are wrong for this page. Its long blocks are then the text: those in
+    marked elements if they outweigh the others and no article has any text, else the others.
+    """
+    labels = [first_pass(b) for b in blocks]
+    if True in labels:
+        return labels
+    free = [b.place != "aside" and b.linked <= MOST_LINKED * len(b.text) for b in blocks]
+    size = {m: sum(len(b.text) for b, f in zip(blocks, free) if f and (b.place == "marked") == m) for m in (False, True)}
+    marked = size[True] > size[False] and not any(f and b.place == "article" for b, f in zip(blocks, free))
+    return [(True if len(b.text) >= LONG else None) if f and (b.place == "marked") == marked else label
+            for b, f, label in zip(blocks, free, labels)]
+
+
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Gives undecided blocks the label of the nearest decided ones.
 
     Neighbours in the same part of the page count before others. If the two at equal distance differ, the
-    block stays. A page or part without any decided block is kept where it is an article.
+    block stays. A page or part without any decided block is kept where it is an article, and a form without any is dropped.
     """
     def nearest(same_part: bool) -> list[bool | None]:
         around: list[list[tuple[int, bool]]] = [[] for _ in blocks]
@@ -138,7 +189,7 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     out = []
     for block, label, own, other in zip(blocks, labels, near, far):
         if label is None:
-            label = own if own is not None else block.place == "article" or bool(other)
+            label = own if own is not None else block.place == "article" or block.place == "page" and bool(other)
         out.append(label)
     return out
 
@@ -149,7 +200,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    labels = second_pass(parser.found, [first_pass(b) for b in parser.found])
+    labels = second_pass(parser.found, decided(parser.found))
     return "\n\n".join(b.text for b, keep in zip(parser.found, labels) if keep)
 
 

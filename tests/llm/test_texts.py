@@ -153,3 +153,23 @@ def test_main_text_without_an_article_element():
     page = (f"<body><div id='top-menu'><a href=x>Home</a> <a href=y>News</a></div><h2>A title</h2><div>{long}&eacute;&#33;</div><div>Short.</div>"
             f"<div>{long}<i>so</i>me</div><div class='cookie-notice'>{long}</div><div class=comments><p>{long}</div><p><a href=z>All of our other stories</a></p></body>")
     assert html_text.main_text(page).split("\n\n") == ["A title", long + "é!", "Short.", long + "some"]
+
+
+LONG = "The report of the council is in the hands of the people and they will read it with care."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form><div><h2>A title</h2><p>{}</p></div></form>",
+    "<body><form><article><h2>A title</h2><p>{}</p></article></form>",
+    "<body><article class='post comments-open'><h2>A title</h2><p>{}</p></article>",
+    "<body><div class='content has-sidebar'><h2>A title</h2><p>{}</p></div>",
+    "<body><div class='sidebar-right'><h2>A title</h2><p>{}</p></div>",
+    "<html><head><title>x</title><meta name=a><body><h2>A title</h2><p>{}</p>",
+    "<head><title>x</title><h2>A title</h2><p>{}</p>",
+])
+def test_outer_elements_do_not_hide_the_text(page):
+    assert html_text.main_text(page.format(LONG)) == f"A title\n\n{LONG}"
+
+
+def test_small_forms_are_no_text():
+    assert html_text.main_text(f"<article><p>{LONG}</p><form>Your name <button>Send</button></form></article>") == LONG
