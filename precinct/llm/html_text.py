@@ -15,13 +15,31 @@ from pyspark.sql import DataFrame
 
 from precinct.llm.common import map_texts
 
-# Common function words of English, German, French and Spanish.
+# Common function words by language, and common characters of Chinese and Japanese, where each counts as a word.
 STOP_WORDS = frozenset("""
 a an and are as at be by for from in is it of on or that the this to was were will with
 auf das den der des die ein eine er es im in ist mit nicht sich sie und von war zu
 au avec dans de des du elle en est et il la le les ne pas pour que qui sur un une
 con de del el en es la las lo los no para por que se su un una y
-""".split())
+che da di e gli i in la le nel non per più si sono una
+ao as com da do dos e em foi mais na no não o os para pelo um uma
+aan dat de een en het in is met niet op te van voor zijn
+att av det en ett för har i med och om på som är den der det er et fra ikke og til
+ei että hän ja joka kun mutta myös oli on ovat se tai
+by być dla do i jak jest na nie o od po przez się są to w z za że
+a aby ale byl by do i je jako jeho k na o od po pro s se si ve v z za že
+az de egy el és hogy is ki meg nem volt
+al care cu din este fi în la mai nu o pe pentru și să
+ama bir bu çok da daha de gibi için ile olan olarak ve
+adalah dan dari dengan di ini itu ke oleh pada untuk yang
+các cho có của đã được không là một này người những trong và với
+в во для до за и из к как на не но о от по с со так то у что это был его
+а або в для до з за й і на не по та у це що як його
+και με να σε στην στο στη της την το του των τα τη για από είναι που η ο οι
+أن أو إلى التي الذي على عن في كان لا ما مع من هذا هذه و
+از است با برای به در را که و این آن می
+של את על לא זה עם הוא היא גם כי או
+""".split()) | frozenset("的一是不了在有人我他这這个個们們中来來上大为為和地到以说說时時要就出会會可也你对對能而子那得于於着之后後" "のはをにがでとたてしいるもな")
 
 BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -45,7 +63,7 @@ area bar block body bottom box container form global group header inner item ite
 panel post posts primary right row secondary section site top widgets wrap wrapper
 """.split())
 NAME = re.compile(r"[a-z]+")
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]|[^\W\d_]+")
 
 MOST_LINKED = 0.5           # share of a block's characters inside links
 LONG = 70                   # characters from which a block can be decided alone
@@ -148,7 +166,7 @@ def first_pass(block: Block) -> bool | None:
     words = WORD.findall(block.text.lower())
     if sum(w in STOP_WORDS for w in words) >= DENSE * len(words) and words:
         return True
-    return None if block.place == "article" else False
+    return None
 
 
 def decided(blocks: list[Block]) -> list[bool | None]:

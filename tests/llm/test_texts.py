@@ -173,3 +173,19 @@ def test_outer_elements_do_not_hide_the_text(page):
 
 def test_small_forms_are_no_text():
     assert html_text.main_text(f"<article><p>{LONG}</p><form>Your name <button>Send</button></form></article>") == LONG
+
+
+@pytest.mark.parametrize("text", [
+    "Rada miasta ogłosiła w poniedziałek, że nowy most na rzece nie będzie gotowy do końca roku, bo brakuje stali i ludzi do pracy.",
+    "Городской совет сообщил в понедельник, что новый мост на реке не будет готов до конца года, и это связано с нехваткой стали.",
+    "市议会在星期一说，新的桥在今年年底之前不会完成，因为没有足够的钢材和工人。" * 3,
+    "สภาเมืองแจ้งเมื่อวันจันทร์ว่าสะพานใหม่ข้ามแม่น้ำจะยังไม่แล้วเสร็จภายในสิ้นปีนี้เนื่องจากขาดแคลนเหล็กและคนงาน",
+])
+def test_main_text_of_other_languages(text):
+    page = f"<body><div><a href=x>Menu</a></div><div>{text}</div><div><a href=y>More</a></div><div>{text}</div><div><a href=z>End</a></div>"
+    assert html_text.main_text(page) == f"{text}\n\n{text}"
+
+
+def test_code_between_paragraphs_stays():
+    code = "total = sum(price * count for price, count in basket.items()); print(total, file=log, flush=True)"
+    assert html_text.main_text(f"<body><div>{LONG}</div><pre>{code}</pre><div>{LONG}</div>") == f"{LONG}\n\n{code}\n\n{LONG}"
