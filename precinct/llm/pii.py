@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -73,7 +74,6 @@ def ordered(spans: list[Span]) -> list[Span]:
 TOKEN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")     # tokens with a digit or an at sign
 EDGES = ".,;:!?\"'<>[]{}"
 MOST_TOKENS = 6                                         # in one entity
-RUN = 64                                                # tokens decided together
 OUTSIDE = "-"
 CUES = {"phone": "phone", "tel": "phone", "call": "phone", "mobile": "phone", "fax": "phone", "mail": "email", "email": "email",
         "e-mail": "email", "card": "card", "visa": "card", "mastercard": "card", "ip": "ip", "host": "ip", "address": "ip"}
@@ -89,7 +89,7 @@ def runs(text: str) -> list[list[tuple[int, int]]]:
         if not core:
             continue
         start = m.start() + m[0].index(core)
-        if m.start() - last > 1 or len(out[-1]) == RUN:
+        if m.start() - last > 1:
             out.append([])
         out[-1].append((start, start + len(core)))
         last = m.end()
@@ -128,17 +128,15 @@ class Field:
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
 
-    def segments(self, text: str, run: list[tuple[int, int]]) -> list[list[tuple[int, str, list[str], float]]]:
+    def segments(self, text: str, run: list[tuple[int, int]]) -> Iterator[list[tuple[int, str, list[str], float]]]:
         """By end: (begin, type, features, score) of each segment; only one token can be outside."""
-        out = []
         for end in range(1, len(run) + 1):
             here = []
             for begin in range(max(0, end - MOST_TOKENS), end):
                 seen = features(text, run[begin][0], run[end - 1][1], end - begin)
                 for kind in (*KINDS, OUTSIDE) if end - begin == 1 else KINDS:
                     here.append((begin, kind, seen, sum(self.weights.get((kind, f), 0.0) for f in seen)))
-            out.append(here)
-        return out
+            yield here
 
     def best(self, text: str, run: list[tuple[int, int]]) -> list[Span]:
         """The segments of the highest scoring segmentation, without those outside."""
@@ -157,7 +155,7 @@ class Field:
 
     def learn(self, text: str, run: list[tuple[int, int]], gold: set[tuple[int, int, str]], rate: float) -> None:
         """One step up the gradient of the log-likelihood of ``gold`` (begin, end, type)."""
-        table = self.segments(text, run)
+        table = list(self.segments(text, run))
         ahead = [0.0]
         for here in table:
             ahead.append(log_sum([ahead[b] + s for b, _, _, s in here]))

@@ -74,6 +74,8 @@ def test_field_finds_other_spellings(texts):
 
     assert added("please call (415) 555-0134 today") == [("phone", "(415) 555-0134")]
     assert added("from +1 (415) 555-0134 4111111111111111 on") == [("phone", "+1 (415) 555-0134"), ("card", "4111111111111111")]
+    for before in range(60, 68):        # in a long list of numbers; made up for the test
+        assert added("3.5 " * before + "(415) 555-0134" + " 3.5" * 9) == [("phone", "(415) 555-0134")]
     assert added("in 1987, on 2024-03-04, 12 of 345 were at 3.5 or v1.2.3") == []
 
 
