@@ -1,13 +1,15 @@
 """URL filter: curated rules, and association rules mined from the URLs they judge.
 
-FP-growth finds combinations of URL tokens (parts of the host, leading path segments,
+FP-growth finds combinations of URL tokens (parts of the host, path segments,
 parameters) that go with one verdict. Those of enough support and confidence judge the
 URLs that no curated rule fits.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,6 @@ from precinct.llm.common import small, stored
 CURATED = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
 LEAST_SUPPORT, LEAST_CONFIDENCE = 0.01, 0.9
-MOST_TOKENS = 3             # in one mined rule
 VERDICTS = ("allow", "block")
 
 
@@ -42,13 +43,16 @@ def curated(host: Column, path: Column, rules: Sequence[tuple[str, str]] = CURAT
 
 
 def tokens(url: Column, host: Column, path: Column) -> Column:
-    """Distinct tokens of a URL: its domain's ends, subdomain, first two path segments and parameters."""
+    """Distinct tokens of a URL: its domain's ends, subdomain, path segments and parameters.
+
+    The first two segments count by place; deeper ones tell the same wherever they stand.
+    """
     labels, segments = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda s: s != "")
     query = F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)"), F.lit(1))
     return F.array_distinct(F.concat(
         F.array(F.concat(F.lit("end:"), F.element_at(labels, -1)), F.concat(F.lit("domain:"), F.substring_index(host, ".", -2)),
                 F.concat(F.lit("site:"), F.substring_index(host, ".", -3)), F.concat(F.lit("sub:"), labels[0])),
-        F.transform(F.slice(segments, 1, 2), lambda s, i: F.concat(F.lit("path"), i.cast("string"), F.lit(":"), s)),
+        F.transform(segments, lambda s, i: F.concat(F.lit("path"), F.when(i < 2, i.cast("string")).otherwise(F.lit("")), F.lit(":"), s)),
         F.transform(F.coalesce(query, F.array().cast("array<string>")), lambda s: F.concat(F.lit("query:"), s))))
 
 
@@ -56,19 +60,28 @@ def mine(judged: DataFrame) -> list[tuple[list[str], str, float, float]]:
     """(tokens, verdict, confidence, support) from rows of tokens and verdict, without redundant rules.
 
     Support bounds how many there are, whatever the number of rows. A rule goes when one with
-    fewer of its tokens says the same with as much confidence.
+    fewer of its tokens says the same with as much confidence. Tokens that occur in the same URLs are mined as one, since
+    their combinations double with each, and the rules are then given for each of them.
     """
     marks = [f"verdict:{v}" for v in VERDICTS]
-    baskets = judged.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    # Equal counts and equal sums of the hashes of their URLs' tokens tell such tokens.
+    urls = judged.select("tokens", F.hash(F.array_sort("tokens")).cast("long").alias("print"))
+    seen = urls.select("print", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.sum("print").alias("sum"))
+    together = defaultdict(list)
+    for r in seen.where(F.col("n") >= LEAST_SUPPORT * judged.count()).collect():
+        together[r["n"], r["sum"]].append(r["token"])
+    alike = {min(group): group for group in together.values()}
+    mined = F.array(*map(F.lit, sorted(alike))).cast("array<string>")
+    baskets = judged.select(F.concat(F.array_intersect("tokens", mined), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=LEAST_SUPPORT, minConfidence=LEAST_CONFIDENCE).fit(baskets)
-    found = (model.associationRules.where(F.col("consequent")[0].isin(marks) & (F.size("antecedent") <= MOST_TOKENS)
+    found = (model.associationRules.where(F.col("consequent")[0].isin(marks)
                                           & ~F.arrays_overlap("antecedent", F.array(*map(F.lit, marks))))
              .select(F.array_sort("antecedent"), F.substring_index(F.col("consequent")[0], ":", -1), "confidence", "support").collect())
     kept: list[tuple[list[str], str, float, float]] = []
     for items, verdict, confidence, support in sorted(map(tuple, found), key=lambda r: (len(r[0]), r[0])):
         if not any(v == verdict and c >= confidence and set(i) < set(items) for i, v, c, _ in kept):
             kept.append((items, verdict, confidence, support))
-    return kept
+    return [(sorted(each), *rest) for items, *rest in kept for each in product(*(alike[i] for i in items))]
 
 
 def judge(pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from precinct.llm import jobs, neighbours, simhash
+from precinct.llm import jobs, neighbours, simhash, url_rules
 from precinct.llm.components import components
 
 
@@ -147,3 +147,19 @@ def test_url_rules(spark, small):
         assert (row["host"], row["path"]) == (host.lower(), "/" + path)
         assert row["verdict"] in ("allow", "block")
         assert (row["rule"], row["verdict"]) == max(fits, key=lambda f: len(f[0])) if fits else row["rule"] is None
+
+
+def test_url_rules_see_deep_segments(spark):
+    # URLs made up for the test.
+    urls = [f"http://a{i}.net/es/05/casino/{i}" for i in range(50)] + [f"http://b{i}.com/2023/05/news/{i}" for i in range(50)]
+    asked = ["http://c.org/2024/06/07/casino/", "http://c.org/2024/06/07/news/"]
+    pages = spark.createDataFrame(list(enumerate(asked + urls)), "page_id long, url string")
+    assert [r["verdict"] for r in url_rules.judge(pages).orderBy("page_id").limit(2).collect()] == ["block", "allow"]
+
+
+def test_url_rules_of_many_tokens(spark):
+    # "e" goes wherever "d" does, so both give the rule.
+    sets = [[t for k, t in enumerate("abcd") if i >> k & 1] for i in range(16)]
+    rows = [(s + ["e"] * ("d" in s), "block" if len(s) == 4 else "allow") for s in sets] * 5
+    found = url_rules.mine(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
+    assert sorted(items for items, verdict, *_ in found if verdict == "block") == [list("abcd"), list("abce")]
