@@ -28,7 +28,7 @@ FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 LEAST_SPREAD = {"word_length": 0.05, "symbols": 0.05, "dup_lines": 0.05, "repeats": 0.18}
 VECTOR = tuple(LEAST_SPREAD)
 STEPS = 4
-SMALLEST_GROUP = 20         # rows; smaller groups are measured with all of their language
+SMALLEST_GROUP = 20         # rows; smaller groups are measured against all of their language
 # The nearest half of normal rows has a covariance this much too small, for four statistics.
 HALF_FACTOR = 2.11
 # Squared distance up to which rows count in the final estimate: the 97.5 % quantile of chi-square.
@@ -147,15 +147,21 @@ def judge(docs: DataFrame) -> DataFrame:
     Texts that are too short or repeat themselves fail outright and take no part in the estimates;
     their distance is null. The rest is kept up to the squared distance ``MOST_DISTANCE`` from
     the centre of its language and source. Null languages and sources form groups of their own. Groups of fewer than
-    ``SMALLEST_GROUP`` rows are measured together with the others of their language.
+    ``SMALLEST_GROUP`` rows are measured against all rows of their language.
     """
     counted = stored(with_statistics(docs, ["doc_id", "lang", "source"]))
-    sizes = counted.where("not base_failed").groupBy(F.to_json(F.struct("lang", "source")).alias("own")).agg(
-        (F.count("*") >= SMALLEST_GROUP).alias("large"))
-    grouped = counted.withColumn("own", F.to_json(F.struct("lang", "source"))).join(small(stored(sizes)), "own", "left").select(
-        *counted.columns, F.when(F.col("large"), F.col("own")).otherwise(F.to_json(F.struct("lang"))).alias("group"))
+    own, whole = F.to_json(F.struct("lang", "source")), F.concat(F.lit("all "), F.to_json(F.struct("lang")))
+    sizes = stored(counted.where("not base_failed").groupBy(own.alias("own"), whole.alias("whole")).agg(
+        (F.count("*") >= SMALLEST_GROUP).alias("large")))
+    # Languages with a small source are estimated as a whole too, from the rows of their large sources as well.
+    needed = sizes.groupBy("whole").agg((~F.every("large")).alias("needed"))
+    sizes = stored(sizes.join(needed, "whole").select("own", "large", F.when(F.col("needed"), F.col("whole")).alias("whole")))
+    grouped = counted.withColumn("own", own).join(small(sizes), "own", "left").select(
+        *counted.columns, F.when(F.col("large"), F.col("own")).otherwise(F.col("whole")).alias("group"), "large", "whole")
     vectors = grouped.select("*", *[c.alias(name) for name, c in transformed().items()])
-    estimates = fit_groups(vectors.where("not base_failed").select("group", *VECTOR))
+    measured = stored(vectors.where("not base_failed").select("group", "large", "whole", *VECTOR))
+    also = measured.where("large and whole is not null").select(F.col("whole").alias("group"), *VECTOR)
+    estimates = fit_groups(measured.select("group", *VECTOR).union(also))
     far = F.when(~F.col("base_failed"), distance(0))
     return vectors.join(small(estimates), "group", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

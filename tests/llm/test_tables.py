@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from precinct.llm import jobs, neighbours, simhash, url_rules
+from precinct.llm import jobs, neighbours, outliers, simhash, url_rules
 from precinct.llm.components import components
 
 
@@ -163,3 +163,11 @@ def test_url_rules_of_many_tokens(spark):
     rows = [(s + ["e"] * ("d" in s), "block" if len(s) == 4 else "allow") for s in sets] * 5
     found = url_rules.mine(spark.createDataFrame(rows, "tokens array<string>, verdict string"))
     assert sorted(items for items, verdict, *_ in found if verdict == "block") == [list("abcd"), list("abce")]
+
+
+def test_small_sources_are_measured_against_their_language(spark):
+    rng = np.random.default_rng(1)      # texts made up for the test
+    texts = [" ".join("".join(rng.choice(list("abcdefghij"), 5)) for _ in range(100)) for _ in range(42)]
+    rows = [(i, t, "en", "large") for i, t in enumerate(texts[:40])] + [(40, texts[40], "en", "rare"), (41, texts[41].replace(" ", " ### "), "en", "odd")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1)
+    assert [r["doc_id"] for r in outliers.judge(table).collect() if not r["kept"]] == [41]
