@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.llm import html_text, langid, mixing, neighbours, outliers, pieces, pii, secret_scan, simhash, url_rules
+from precinct.llm import divergence, html_text, langid, mixing, neighbours, outliers, pieces, pii, secret_scan, simhash, url_rules
 from precinct.llm.common import read
 
 
@@ -60,6 +60,11 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan(read(spark, data_dir, "documents"))
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and the terms that mark each source."""
+    return divergence.audit(read(spark, data_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document with the merging model in the folder TOKENIZER_DIR names."""
     return pieces.encode(read(spark, data_dir, "documents"), pieces.Transducer.load(piece_model()), ["doc_id"])
