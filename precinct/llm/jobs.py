@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.llm import divergence, html_text, langid, mixing, neighbours, outliers, pieces, pii, secret_scan, simhash, url_rules
+from precinct.llm import divergence, html_text, langid, mixing, neighbours, outliers, packing, pieces, pii, secret_scan, simhash, url_rules
 from precinct.llm.common import read
 
 
@@ -65,6 +65,13 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return divergence.audit(read(spark, data_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens go when all are packed into sequences, by the word tokenizer in the folder TOKENIZER_DIR names."""
+    pieces = packing.cut(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(pieces, ["doc_id", "piece"])
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document with the merging model in the folder TOKENIZER_DIR names."""
     return pieces.encode(read(spark, data_dir, "documents"), pieces.Transducer.load(piece_model()), ["doc_id"])
