@@ -8,8 +8,9 @@ decided blocks in its part of the page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,9 @@ address article aside blockquote body caption center dd details dialog div dl dt
 footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("button canvas head iframe math noscript object script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation annotation-xml button canvas head iframe noscript object script select style svg template textarea title".split())
+# What these hold isn't markup, up to their own end tag.
+RAW = frozenset("iframe noembed noframes script style textarea title xmp".split())
 # All that a head can hold; anything else ends it, since its end tag may be left out.
 HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 ASIDE = frozenset("aside dialog footer header menu nav".split())
@@ -89,16 +92,81 @@ def is_marked(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
-class Blocks(HTMLParser):
-    """Splits a page into blocks of text; broken and unclosed markup is taken as browsers would."""
+TAG = re.compile(r"</?([A-Za-z][^\s/>]*+)")
+BETWEEN = re.compile(r"[\s/]*+")
+# A quote that is never closed reaches to the end of the page.
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""")
+LONG_NUMBER = re.compile("&#([0-9]{9,})")
+
+
+def decoded(text: str) -> str:
+    """``text`` with its character references replaced; numbers beyond all characters give the replacement character."""
+    if "&" not in text:
+        return text
+    return unescape(LONG_NUMBER.sub(lambda m: f"&#{m[1].lstrip('0') or 0}" if len(m[1].lstrip("0")) < 9 else "&#99999999", text))
+
+
+class Blocks:
+    """Splits a page into blocks of text.
+
+    Broken and unclosed markup is taken as browsers do, which never fails: an unclosed comment or tag reaches to the end of
+    the page. Every character is looked at a few times at most, whatever the page holds.
+    """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
         self.open: list[tuple[str, int, str, bool]] = [("", 0, "page", False)]   # name, part, place, hidden
+        self.names: Counter[str] = Counter()                                     # of the open elements
         self.parts = self.linked = self.links = 0
         self.pieces: list[str] = []
 
+    def feed(self, html: str) -> None:
+        at, whole = 0, len(html)
+        while at < whole:
+            sign = html.find("<", at)
+            if sign < 0:
+                sign = whole
+            if sign > at:
+                self.handle_data(decoded(html[at:sign]))
+            if sign == whole:
+                break
+            tag = TAG.match(html, sign)
+            if tag:
+                at = self.read_tag(html, tag)
+            elif html.startswith("<!--", sign):
+                # "<!-->" and "<!--->" are whole comments.
+                short = next((sign + len(c) for c in ("<!-->", "<!--->") if html.startswith(c, sign)), 0)
+                end = html.find("-->", sign + 4)
+                at = short or (end + 3 if end >= 0 else whole)
+            elif html[sign + 1:sign + 2] in ("!", "?", "/") and sign + 1 < whole:
+                end = html.find(">", sign)
+                at = end + 1 if end >= 0 else whole
+            else:
+                self.handle_data("<")
+                at = sign + 1
+        self.end_block()
+
+    def read_tag(self, html: str, tag: re.Match[str]) -> int:
+        """Handles one tag and returns where the text goes on."""
+        at, attrs, name = tag.end(), [], tag[1].lower()
+        while True:
+            at = BETWEEN.match(html, at).end()
+            if at >= len(html):
+                return at
+            if html[at] == ">":
+                break
+            found = ATTRIBUTE.match(html, at)
+            attrs.append((found[1].lower(), found[2] or found[3] or found[4]))
+            at = found.end()
+        if html[tag.start() + 1] == "/":
+            self.handle_endtag(name)
+            return at + 1
+        self.handle_starttag(name, attrs)
+        if name in RAW:
+            end = re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE).search(html, at)
+            return end.start() if end else len(html)
+        return at + 1
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
@@ -107,7 +175,14 @@ class Blocks(HTMLParser):
 
     def end_head(self) -> None:
         if self.open[-1][0] == "head":
-            self.open.pop()
+            self.close(len(self.open) - 1)
+
+    def close(self, depth: int) -> None:
+        """Closes all elements from ``depth`` on."""
+        for name, *_ in self.open[depth:]:
+            self.names[name] -= 1
+            self.links -= name == "a"
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -121,7 +196,7 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "p" and self.open[-1][0] == "p":
-            self.open.pop()
+            self.close(len(self.open) - 1)
         _, part, place, hidden = self.open[-1]
         now = place
         # An article's own header holds its title.
@@ -129,7 +204,7 @@ class Blocks(HTMLParser):
             now = "aside"
         elif tag not in ("html", "body", "main") and is_marked(attrs):
             now = "marked"
-        elif tag in ARTICLE:
+        elif tag == "main" or tag == "article" and place != "marked":     # reader comments are often articles too
             now = "article"
         elif tag == "form" and place != "marked":
             now = "form"
@@ -138,15 +213,14 @@ class Blocks(HTMLParser):
             part, place = self.parts, now
         if tag == "a":
             self.links += 1
+        self.names[tag] += 1
         self.open.append((tag, part, place, hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)))
 
     def handle_endtag(self, tag: str) -> None:
-        depth = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
         if tag in BLOCKS:
             self.end_block()
-        if depth:
-            self.links -= sum(name == "a" for name, *_ in self.open[depth:])
-            del self.open[depth:]
+        if self.names[tag]:
+            self.close(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -216,8 +290,6 @@ def main_text(html: str | None) -> str:
     """The blocks of the main text in page order, parted by an empty line; empty if there is none."""
     parser = Blocks()
     parser.feed(html or "")
-    parser.close()
-    parser.end_block()
     labels = second_pass(parser.found, decided(parser.found))
     return "\n\n".join(b.text for b, keep in zip(parser.found, labels) if keep)
 
