@@ -8,7 +8,9 @@ phrases * log2(sample length) / text length estimates the bits per character.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -57,6 +59,12 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return step
 
 
+@cache
+def other_letters() -> np.ndarray:
+    """By code point: ``OTHER`` for letters of any script, else ``BLANK``."""
+    return np.fromiter((OTHER if chr(c).isalpha() else BLANK for c in range(sys.maxunicode + 1)), np.uint8)
+
+
 class Languages:
     """Compiled languages: ``bits`` tells how many bits a character each needs for given texts."""
 
@@ -75,7 +83,10 @@ class Languages:
 
     @staticmethod
     def _compile(sample: list[int], first: int) -> np.ndarray:
-        """By state and symbol: the next state's row offset, plus 1 where a new phrase begins."""
+        """By state and symbol: the next state's row offset, plus 1 where a new phrase begins.
+
+        A symbol that the sample lacks begins a phrase too, and the longest match after it belongs to that phrase.
+        """
         steps = suffix_automaton(sample)
         fresh = np.full(SYMBOLS, first * SYMBOLS + 1, np.int32)
         for symbol, to in steps[0].items():
@@ -93,12 +104,11 @@ class Languages:
     def encode(self, text: str) -> np.ndarray:
         """Symbols of a text: letters in lower case, each run of anything else as one blank."""
         if self._symbols is None:
-            # Letters beyond the sample's are one symbol; so are those outside the basic plane.
-            self._symbols = np.array([OTHER if chr(c).isalpha() else BLANK for c in range(1 << 16)] + [OTHER], np.uint8)
+            self._symbols = other_letters().copy()      # letters beyond the sample's are one symbol
             for i, c in enumerate(self.letters):
-                self._symbols[min(ord(c), 1 << 16)] = i + 1
+                self._symbols[ord(c)] = i + 1
         codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        symbols = self._symbols[np.minimum(codes, 1 << 16)]
+        symbols = self._symbols[codes]
         keep = symbols != BLANK
         keep[1:] |= symbols[:-1] != BLANK
         return symbols[keep]
@@ -110,10 +120,29 @@ class Languages:
         first = np.cumsum(windows) - windows
         for text, at in zip(texts, first):
             lanes[at:].reshape(-1)[: len(text)] = text
-        phrases = np.ones((len(lanes), len(self.names)), np.int64)
+        # All windows are parsed at once, each as if a phrase began there. Those entered in the middle of one are then parsed again
+        # from the state that the window before ends in, until no end changes: that is the parse of the whole text.
+        goes_on = np.ones(len(lanes) + 1, bool)
+        goes_on[[*first, -1]] = False
+        entered = np.repeat(self.starts[:, None], len(lanes), axis=1)
+        left, phrases = self._parse(lanes, entered)
+        again = np.flatnonzero(goes_on)
+        while len(again):
+            entered[:, again] = left[:, again - 1]
+            ends, phrases[:, again] = self._parse(lanes[again], entered[:, again])
+            changed = (ends != left[:, again]).any(0)
+            left[:, again] = ends
+            again = again[changed] + 1
+            again = again[goes_on[again]]
+        sums = 1 + np.add.reduceat(phrases.T, first, axis=0)
+        return sums * np.log2(self.lengths) / np.array([len(t) for t in texts])[:, None]
+
+    def _parse(self, lanes: np.ndarray, entered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By language and window: the state at its end, and how many phrases begin in it, the one it is entered in not counted."""
+        left, phrases = np.empty_like(entered), np.empty(entered.shape, np.int64)
         for at in range(0, len(lanes), LANES):
             block = np.ascontiguousarray(lanes[at:at + LANES].T).astype(np.int32)
-            state = np.repeat(self.starts[:, None], block.shape[1], axis=1)
+            state = entered[:, at:at + LANES].copy()
             count = np.zeros(state.shape, np.int32)
             for symbols in block:
                 state += symbols
@@ -121,9 +150,8 @@ class Languages:
                 fresh = state & 1
                 count += fresh
                 state -= fresh
-            phrases[at:at + LANES] += count.T
-        sums = np.add.reduceat(phrases, first, axis=0)
-        return sums * np.log2(self.lengths) / np.array([len(t) for t in texts])[:, None]
+            left[:, at:at + LANES], phrases[:, at:at + LANES] = state, count
+        return left, phrases
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """(language, score) for each text; the score is the share of bits saved over the runner-up."""
@@ -172,8 +200,7 @@ def identify(docs: DataFrame, languages: Languages, keep: list[str]) -> DataFram
     """Columns ``keep`` of ``docs`` with lang_pred and score, from the whole text alone.
 
     Null texts and texts without a letter are ``und`` with score 0, as is everything when no language was
-    learned. Ties go to the first language by name. Long texts are parsed in windows of
-    ``WINDOW`` characters, all of which count.
+    learned. Ties go to the first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)
     return map_texts(docs, "text", keep, {"lang_pred": "string", "score": "double"}, lambda: shared.value.predict)
