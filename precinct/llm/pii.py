@@ -4,7 +4,8 @@ The field scores whole candidate segments (runs of tokens holding a digit or an
 features of the span, such as its digits, separators, check sum and the word before it.
 Dynamic programming over each run chooses boundaries and types together. Its weights are
 fitted on spans that the exact patterns find in a bounded sample, also in spellings that
-the patterns miss, so it recognises those in other texts.
+the patterns miss, so it recognises those in other texts. Dates, times, prices and other numbers that
+the sample may lack are added as examples of what is no personal data.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
+from random import Random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +81,16 @@ CUES = {"phone": "phone", "tel": "phone", "call": "phone", "mobile": "phone", "f
         "e-mail": "email", "card": "card", "visa": "card", "mastercard": "card", "ip": "ip", "host": "ip", "address": "ip"}
 SAMPLE_ROWS = 2000
 PASSES = 6
+# Signs of numbers that are no personal data.
+OTHER_NUMBERS = {"clock": re.compile("[0-9]:[0-9]{2}"), "price": re.compile("[$€£¥%]|[0-9],[0-9]{3}"),
+                 "date": re.compile("(?<![0-9])(?:[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}|[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4})(?![0-9])"),
+                 "year": re.compile("(?<![0-9.+)-])(?:1[89]|20)[0-9]{2}(?![0-9.-])")}
+# Formats of made-up examples of such numbers; each {} is a number of so many digits.
+EXAMPLE_FORMATS = (
+    "20{:02}-{:02}-{:02} {:02}:{:02}:{:02}", "{:02}:{:02} {:02}:{:02} {:02}:{:02}", "{:02}.{:02}.20{:02} {:02}:{:02}", "{:02}/{:02}/20{:02} {:02}:{:02}:{:02}",
+    "{:02}:{:02}-{:02}:{:02} {:02}:{:02}-{:02}:{:02}", "${:01},{:03}.{:02} ${:01},{:03}.{:02}", "{:01},{:03},{:03} {:01},{:03},{:03}", "{:01}.{:02}.{:01} {:01}.{:02}.{:01}",
+    "19{:02} 20{:02} 20{:02} 20{:02}", "19{:02} 20{:02}", "{:04} {:04} {:04}", "{:03} {:03} {:03} {:03}", "{:01} {:02} {:03} {:04} {:02}", "{:05} {:05}", "{:02} {:02} {:02} {:02} {:02} {:02}")
+EXAMPLES_PER_FORMAT = 12
 
 
 def runs(text: str) -> list[list[tuple[int, int]]]:
@@ -116,6 +128,7 @@ def features(text: str, start: int, end: int, tokens: int) -> list[str]:
             found.append("grouped like a phone")
         if 14 <= n <= 19:
             found.append("check sum" if luhn(digits) else "no check sum")
+        found += [sign for sign, pattern in OTHER_NUMBERS.items() if pattern.search(span)]
     before = text[max(0, start - 16):start].lower().split()
     if before and (cue := CUES.get(before[-1].strip(EDGES + "(+"))):
         found.append("after " + cue)
@@ -182,9 +195,22 @@ def respelled(text: str) -> str:
     return re.sub(r"(?<![0-9])([0-9]{4})([0-9]{4})([0-9]{4})([0-9]{4})(?![0-9])", r"\1.\2.\3.\4", text)
 
 
+def other_numbers() -> list[tuple[str, list[tuple[int, int]], set[tuple[int, int, str]]]]:
+    """Examples of dates, times, prices and plain numbers, every token outside; the same at every call."""
+    found, draw = [], Random(0)
+    for form in EXAMPLE_FORMATS * EXAMPLES_PER_FORMAT:
+        text = form.format(*[draw.randrange(10 ** int(width)) for width in re.findall(":0([0-9])}", form)])
+        run, = runs(text)
+        found.append((text, run, {(i, i + 1, OUTSIDE) for i in range(len(run))}))
+    return found
+
+
 def fit(texts: list[str]) -> Field:
-    """A field fitted on texts that are labelled by the exact patterns."""
-    examples = []
+    """A field fitted on texts that are labelled by the exact patterns, and on ``other_numbers``.
+
+    Runs of more than 12 tokens are no examples; the field itself reads runs of any length.
+    """
+    examples = other_numbers()
     for text in texts:
         spans = exact_spans(text)
         for run in runs(text):
@@ -214,7 +240,7 @@ def fit(texts: list[str]) -> Field:
 
 
 def learn(docs: DataFrame) -> Field:
-    """A field fitted on up to ``SAMPLE_ROWS`` texts with digits, the first by the hash of their words."""
+    """A field fitted on parts of up to ``SAMPLE_ROWS`` texts with digits, the first by their hash; texts of over 20,000 characters are left out."""
     rows = docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= 20_000))
     window = F.regexp_extract("text", r"(?s)(?:\S+\s+){0,2}\S*[0-9@].{0,80}", 0)
     sample = rows.select(F.xxhash64("text").alias("h"), window.alias("part")).distinct().orderBy("h", "part").limit(SAMPLE_ROWS)
