@@ -91,11 +91,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_copies: int
     of doc_id and text, so reruns agree, and identical rows are taken alike. Null and empty texts have size 0. Columns
     of ``docs`` named like a new one are replaced.
     """
-    new = ["size", "source_size", "target", "copies"]
-    docs = docs.drop(*new)
+    docs = docs.drop("size", "source_size", "target", "copies")
+    # The row travels as one value, so that its columns may have any name.
+    docs = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     drawn = stored(_with_draws(docs.select("doc_id", "text", "source")).select("source", "_size", "_place"))
     targets = _targets(drawn.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, most_copies)
     cuts = small(stored(_cuts(drawn, targets).withColumnRenamed("source", "_of")))
     return (_with_draws(docs).join(cuts, F.col("source").eqNullSafe(F.col("_of")))
-            .select(*docs.columns, F.col("_size").alias("size"), "source_size", "target",
+            .select("row.*", F.col("_size").alias("size"), "source_size", "target",
                     (_whole() + (F.col("_place") <= F.col("_cut")).cast("int")).alias("copies")))

@@ -19,6 +19,9 @@ ROWS = [
 ]
 SCHEMA = "doc_id long, text string, lang string, source string"
 CLASH = ["score", "size", "root", "ids", "kept", "group", "key", "u", "copies", "row", "print", "spans"]
+# Names of the jobs' own temporary columns.
+OWN = ["_size", "_draw", "_place", "_cut", "_of", "_row", "_rest", "_step", "_words", "_before", "_source", "_weight", "_sum", "_a", "_in", "_part", "_mono",
+       "_rows", "_offset", "_key", "_key2", "first_id", "unnamed", "one", "two"]
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +73,14 @@ def test_pipeline_stages_keep_columns(spark, docs):
         assert (now.count() > 0) == (table is docs)
 
 
+def test_own_names_do_not_touch_columns(spark, docs):
+    table = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in OWN})
+    mixed = mixing.mix(table)
+    for result in (mixed, *(stage(spark, table, "") for _, stage in corpus_pipeline.STAGES[:-1])):
+        for row in result.select("doc_id", *OWN).collect():
+            assert [row[c] for c in OWN] == [row["doc_id"] is not None and f"{c}{row['doc_id']}" or None for c in OWN]
+
+
 def test_pipeline_decisions(spark, docs):
     named = corpus_pipeline.known_language(spark, docs, "").checkpoint()
     assert {r["doc_id"] for r in named.collect()} == {1, 2, None, 7, 8, 9}

@@ -2,8 +2,10 @@
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -191,3 +193,83 @@ def test_main_text_of_other_languages(text):
 def test_code_between_paragraphs_stays():
     code = "total = sum(price * count for price, count in basket.items()); print(total, file=log, flush=True)"
     assert html_text.main_text(f"<body><div>{LONG}</div><pre>{code}</pre><div>{LONG}</div>") == f"{LONG}\n\n{code}\n\n{LONG}"
+
+
+def test_malformed_pages_never_fail_and_take_linear_time():
+    # Markup made up for the test.
+    rng, parts = random.Random(1), ["<", ">", "/", "!", "-", "a", "p", "=", "'", '"', " ", "&", "#", "x", "div", "script", "[", "]", "?", "1", ";", "\0", "\u00e9"]
+    for _ in range(20_000):
+        html_text.main_text("".join(rng.choice(parts) for _ in range(rng.randrange(30))))
+    started = time.process_time()
+    for part in ("<a ", "<!--", "<div>", "<", "</p>", "<a b='", "&#99999999999;", "<svg>", "a<br>", '<a "'):
+        html_text.main_text(part * (300_000 // len(part)))
+    html_text.main_text("<div>" * 40_000 + "</span>" * 40_000)
+    assert time.process_time() - started < 20
+
+
+@pytest.mark.parametrize("html, wanted", [
+    (f"<article><p>{LONG}<p>a <![ b ]> c <!-- d > --> e</article>", f"{LONG}|a c e"),
+    (f"<article><p>{LONG}</article><section class='comments'><article><p>{LONG}</article></section>", LONG),
+    (f"<div class='sidebar'><article><p>{LONG}</article></div><main><p>{LONG}</main>", LONG),
+    (f"<section class='comments'><article><p>{LONG}</article></section>", LONG),       # no other text
+    (f"<article><p>{LONG} where <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds</article>", f"{LONG} where x=2 holds"),
+    (f"<article title='a > b'><p>{LONG}&#{'9' * 5000}; &#{'0' * 5000}65;</article>", f"{LONG}\ufffd A"),
+    (f"<script>if (a < b) '<p>{LONG}'</script><article><p>{LONG}</article>", LONG),
+])
+def test_what_belongs_to_a_page(html, wanted):
+    assert html_text.main_text(html) == "\n\n".join(" ".join(w.split()) for w in wanted.split("|"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_dates_and_other_numbers_are_no_personal_data(spark, data_root, folder):
+    # All numbers are made up for the test.
+    field = pii.learn(spark.read.parquet(f"{data_root}/{folder}/documents.parquet"))
+    for text in ("2024-03-04 12:30:00", "12:30 14:50 16:10", "on 04.03.2024 at 12:30 or 05.03.2024 at 14:50", "03/04/2024 12:30:00", "$1,299.00 and $2,450.50",
+                 "1,250,000 3,400,000", "v2.14.3 to v2.15.0", "from 1998 to 2024", "1998 1999 2000 2001", "pages 1203 1204 1205", "2024-03-04T12:30:00Z", "12:30-14:50 16:10-18:20"):
+        assert pii.find_spans(text, field)[1] == [], text
+    assert [k for *_, k in pii.find_spans("call (415) 555-0134 now", field)[1]] == ["phone"]
+
+
+def test_best_segmentation_against_all():
+    rng, text = random.Random(4), "12 (415) 555-0134 4111.1111 a@b.example"
+    run, = pii.runs(text)
+    for _ in range(20):
+        field = pii.Field()
+        choices = {end: [] for end in range(1, len(run) + 1)}
+        for end, here in enumerate(field.segments(text, run), 1):
+            for begin, kind, seen, _ in here:
+                for feature in seen:
+                    field.weights.setdefault((kind, feature), rng.uniform(-1, 1))
+        for end, here in enumerate(field.segments(text, run), 1):
+            choices[end] = [(begin, kind, score) for begin, kind, _, score in here]
+
+        def every(end):
+            if not end:
+                yield 0.0, []
+            for begin, kind, score in choices.get(end, ()):
+                for before, spans in every(begin):
+                    yield before + score, spans + [(run[begin][0], run[end - 1][1], kind)] * (kind != pii.OUTSIDE)
+
+        assert field.best(text, run) == max(every(len(run)), key=lambda found: found[0])[1]
+
+
+def test_phrases_go_on_across_windows():
+    # Letters made up for the test: languages of few letters, so that phrases are long.
+    rng = random.Random(5)
+    samples = {name: "".join(rng.choice(letters) for _ in range(3000)) for name, letters in (("one", "ab"), ("two", "abc"))}
+    languages = langid.Languages({name: [text] for name, text in samples.items()})
+    texts = [samples["one"][100:900] * 2, "".join(rng.choice("abc ") for _ in range(5000)), "ab" * 700, "a"]
+    found = languages.bits([languages.encode(t) for t in texts])
+    for text, row in zip(texts, found):
+        text = re.sub(" +", " ", text)
+        for name, bits in zip(languages.names, row):
+            phrases, now = 1, ""
+            for letter in text:
+                phrases += now + letter not in samples[name]
+                now = now + letter if now + letter in samples[name] else letter if letter in samples[name] else ""
+            assert abs(bits - phrases * np.log2(3000) / len(text)) < 1e-9
+
+
+def test_texts_without_a_letter_have_no_language():
+    languages = langid.Languages({"en": ["the cat and the dog"], "de": ["der hund und die katze"]})
+    assert [lang == "und" for lang, _ in languages.predict(["\U0001F600\U0001F680", "12 % \u20ac", "", None, "\U00010400"])] == [True] * 4 + [False]
