@@ -31,12 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies, once if it is repeated."""
-    # Ids may repeat, so two hashes of id and text tell rows apart.
-    keys = {"_key": F.xxhash64("doc_id", "text"), "_key2": F.hash("doc_id", "text")}
-    marked = simhash.near_copies(docs.select("doc_id", "text", *[c.alias(k) for k, c in keys.items()]), keep=["doc_id", *keys])
+    # Ids may repeat, so two hashes of id and text tell rows apart. The row travels as one value, so that its columns may have any name.
+    keys = {"one": F.xxhash64("doc_id", "text"), "two": F.hash("doc_id", "text")}
+    named = [c.alias(k) for k, c in keys.items()]
+    marked = simhash.near_copies(docs.select("doc_id", "text", *named), keep=["doc_id", *keys])
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys))
-    kept = marked.groupBy("root").agg(first.alias("first")).select("first._key", "first._key2")
-    return docs.withColumns(keys).join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select(*docs.columns)
+    kept = marked.groupBy("root").agg(first.alias("first")).select("first.one", "first.two")
+    return docs.select(F.struct("*").alias("row"), *named).join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
