@@ -13,7 +13,7 @@ always build afresh.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,8 @@ from precinct.plans.warehouse import (
 )
 from precinct.session import DEFAULT_AS_OF, prepare_session
 from precinct.sources import csv_lines
+from precinct.sources.keyed_table import KeyedTable
+from precinct.sources.registry import KeyRegistry
 from precinct.sources.storage import Warehouse, clustered_write, publish_view, read_clustered, warehouse_root
 from precinct.sources.tables import (
     RAW_COLUMNS, read_export_lines, read_incident_updates, read_quality_rules, read_raw_incidents, table_version,
@@ -495,11 +497,44 @@ def upsert_incident_updates(spark, data_dir):
                       bucket_by=(STAGING_KEY, n_buckets) if n_buckets else None)
 
 
+def upsert_changed_files(spark, data_dir, run_id: str | None = None):
+    """Staging with the change feed merged batch by batch, each rewriting only the files that hold a revised record."""
+    table = KeyedTable(spark, warehouse(spark, data_dir, run_id).location(STAGING_NS, "incidents_by_id"), STAGING_KEY)
+    table.create(staged(spark, data_dir))
+    updates = feed.stage_updates(read_incident_updates(spark, data_dir)).checkpoint()
+    for (batch,) in updates.select("batch_id").distinct().orderBy("batch_id").collect():
+        table.upsert(latest_per_key(updates.where(F.col("batch_id") == batch), STAGING_KEY, feed.UPDATE_ORDER).select(*STAGING_COLUMNS))
+    return table.read()
+
+
+def keep_location_keys(spark, data_dir, run_id: str | None = None):
+    """Every place that any delivery named, with a key that later deliveries don't change.
+
+    The extract comes first, then the feed's batches in order. Calling it again with the same ``run_id`` keeps all keys, and numbers only places
+    that are new since.
+    """
+    registry = KeyRegistry(spark, warehouse(spark, data_dir, run_id).location(MART_NS, "kept_location_keys"), dims.LOCATION_COLUMNS, "location_key")
+    registry.add(staged(spark, data_dir).select(*dims.filled_location()), first_batch=F.lit(None).cast("long"))
+    updates = feed.stage_updates(read_incident_updates(spark, data_dir)).select("batch_id", *dims.filled_location()).distinct().checkpoint()
+    for (batch,) in updates.select("batch_id").distinct().orderBy("batch_id").collect():
+        registry.add(updates.where(F.col("batch_id") == batch), first_batch=F.lit(batch).cast("long"))
+    return registry.read()
+
+
 def incident_version_history(spark, data_dir):
     """Every known version of every record, with the period in which it was the latest."""
     return feed.version_history(staged(spark, data_dir), read_incident_updates(spark, data_dir))
 
 
+# The first of every month from 2016-01 to 2025-07.
+MONTHS = [date(year, month, 1) for year in range(2016, 2026) for month in range(1, 13) if (year, month) <= (2025, 7)]
+
+
+def totals_as_known(spark, data_dir, moments: Sequence[date] = MONTHS):
+    """Totals per crime and location category as they were known at the start of each month, or of any other days."""
+    return feed.totals_as_known(incident_version_history(spark, data_dir), moments)
+
+
 def refresh_daily_summary(spark, data_dir):
     """The stored daily summary per offence type, brought up to date from the change feed.
 
@@ -607,3 +642,12 @@ def stream_upsert_incident_updates(spark, data_dir, run_id: str | None = None):
     table, ckpt = _stream_dirs(spark, data_dir, "applied_updates", run_id)
     streams.stream_apply_updates(spark, *streams.stream_source(spark, data_dir, "incident_updates"), table, ckpt).awaitTermination()
     return streams.merged_staging(staged(spark, data_dir), streams.applied_versions(spark, table))
+
+
+def stream_unmatched_updates(spark, data_dir, run_id: str | None = None):
+    """Records of the change feed that the extract lacks, after both have streamed in."""
+    prepare_session(spark)
+    table, ckpt = _stream_dirs(spark, data_dir, "record_ids", run_id)
+    sources = [streams.stream_source(spark, data_dir, name) for name in ("raw_incidents", "incident_updates")]
+    streams.stream_record_ids(spark, *sources, table, ckpt).awaitTermination()
+    return streams.unmatched_updates(spark, table)

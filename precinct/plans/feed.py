@@ -7,10 +7,14 @@ greatest ``Updated_On`` text) wins for its record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date, datetime, time
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.functions import casts
+from precinct.functions.labels import crime_category, location_category
 from precinct.operators.relational import latest_per_key, with_next
 from precinct.operators.versions import apply_updates
 from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
@@ -83,6 +87,37 @@ def version_history(stg: DataFrame, updates: DataFrame) -> DataFrame:
         *[F.col(f"v.{c}").alias(c) for c in (*HISTORY_COLUMNS, "batch_id")])
 
 
+def totals_as_known(history: DataFrame, moments: Sequence[date]) -> DataFrame:
+    """Incidents, arrests and records changed since, per crime and location category, as known at the start of each day in ``moments``.
+
+    ``history`` has the versions of ``version_history``. A version isn't repeated for every moment at which it was known: it counts
+    from the first of them on, and is taken off again from the first at which another one was known. The totals are the running
+    sums of these changes, of which there are no more than moments for each pair of categories.
+    """
+    compared = {"crime_category": crime_category("primary_crime_type"), "location_category": location_category("location_description"),
+                "was_arrest_made": F.col("was_arrest_made")}
+    versions = history.select("crime_id", "valid_from", "valid_to", "is_current", *[c.alias(name) for name, c in compared.items()])
+    latest = versions.where("is_current").select("crime_id", F.struct(*compared).alias("latest"))
+    changed = ~F.struct(*compared).eqNullSafe(F.col("latest"))
+    asked = sorted(set(moments))
+    starts = F.array(*[F.lit(datetime.combine(day, time())).cast("timestamp_ntz") for day in asked])
+
+    def reached(at: str, unknown: int) -> Column:
+        """Number of moments before ``at``, which is also the position of the first one from then on."""
+        return F.when(F.col(at).isNull(), unknown).otherwise(F.size(F.filter(starts, lambda start: start < F.col(at))))
+
+    known = versions.join(latest, "crime_id").select(
+        "crime_category", "location_category", F.lit(1).alias("incidents"), F.when(F.col("was_arrest_made"), 1).otherwise(0).alias("arrests"),
+        changed.cast("int").alias("since_changed"), reached("valid_from", 0).alias("first"), reached("valid_to", len(asked)).alias("end")).where("first < end")
+    sums, groups = ["incidents", "arrests", "since_changed"], ["crime_category", "location_category"]
+    ends = F.explode(F.array(F.struct(F.col("first").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("sign"))))
+    changes = known.select("*", ends.alias("edge")).groupBy(*groups, F.col("edge.at").alias("at")).agg(*[F.sum(F.col(c) * F.col("edge.sign")).alias(c) for c in sums])
+    every = changes.select(*groups).distinct().select("*", F.posexplode(F.array(*[F.lit(day) for day in asked])).alias("at", "as_of"))
+    so_far = Window.partitionBy(*groups).orderBy("at")
+    totals = every.join(changes, [*groups, "at"], "left").select("as_of", *groups, *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(c) for c in sums])
+    return totals.where("incidents > 0")
+
+
 SUMMARY_KEY = ["incident_date", "primary_crime_type"]
 
 

@@ -9,6 +9,8 @@ stream have no statement here; they are tested against exact computations instea
 
 from __future__ import annotations
 
+import re
+
 # Typed, flagged staging rows of records with an ID reported from 2015 on.
 STAGED_INCIDENTS_SQL = """
 stg AS (
@@ -532,3 +534,34 @@ SELECT column_name, CAST(sum(n) AS BIGINT) AS n_rows, CAST(coalesce(sum(n) FILTE
 FROM counts GROUP BY column_name"""
 
 ORACLES["resume_warehouse_build"] = f"SELECT *, model_name <> 'fact_incidents' AS reused FROM ({ORACLES['build_warehouse']})"
+
+ORACLES["upsert_changed_files"] = ORACLES["upsert_incident_updates"]
+
+_PLACE = "beat, district, ward, community_area, location_description, latitude, longitude, x_coordinate, y_coordinate"
+ORACLES["keep_location_keys"] = _with(f"""
+, named AS (
+  SELECT *, NULL AS first_batch FROM filled
+  UNION ALL SELECT * FROM (
+    SELECT coalesce(beat, '-1'), coalesce(district, '-1'), coalesce(CAST(ward AS VARCHAR), '-1'), coalesce(community_area, '-1'),
+           coalesce(location_description, 'Unknown'), coalesce(latitude, 0), coalesce(longitude, 0), coalesce(x_coordinate, 0), coalesce(y_coordinate, 0), batch_id
+    FROM upd))
+, places AS (SELECT {_PLACE}, CASE WHEN count(*) = count(first_batch) THEN min(first_batch) END AS first_batch FROM named GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY first_batch NULLS FIRST, {_PLACE}) AS location_key, * FROM places""", _WITH_UPDATES + "," + DIM_LOCATION_SQL)
+
+ORACLES["stream_unmatched_updates"] = """
+SELECT CAST(trim("ID") AS INTEGER) AS crime_id, min(batch_id) AS first_batch, count(*) AS n_rows FROM incident_updates
+WHERE CAST(trim("ID") AS INTEGER) NOT IN (SELECT CAST(trim("ID") AS INTEGER) FROM raw_incidents WHERE "ID" IS NOT NULL)
+GROUP BY 1"""
+
+_CATEGORIES = {name: re.search(rf"CASE(?:(?!CASE)[\s\S])*?END(?= AS {name})", sql)[0]
+               for name, sql in (("crime_category", DIM_CRIME_TYPE_SQL), ("location_category", DIM_LOCATION_SQL))}
+ORACLES["totals_as_known"] = f"""
+WITH history AS ({ORACLES["incident_version_history"]})
+, named AS (SELECT *, {_CATEGORIES["crime_category"]} AS crime_category, {_CATEGORIES["location_category"]} AS location_category FROM history)
+SELECT CAST(m.start AS DATE) AS as_of, v.crime_category, v.location_category, count(*) AS incidents, count(*) FILTER (WHERE v.was_arrest_made) AS arrests,
+       count(*) FILTER (WHERE (v.crime_category, v.location_category) <> (c.crime_category, c.location_category)
+                           OR v.was_arrest_made IS DISTINCT FROM c.was_arrest_made) AS since_changed
+FROM generate_series(TIMESTAMP '2016-01-01', TIMESTAMP '2025-07-01', INTERVAL 1 MONTH) m(start)
+JOIN named v ON (v.valid_from IS NULL OR v.valid_from <= m.start) AND (v.valid_to IS NULL OR v.valid_to > m.start)
+JOIN named c ON c.crime_id = v.crime_id AND c.is_current
+GROUP BY ALL"""

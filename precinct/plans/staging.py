@@ -88,8 +88,8 @@ def staging_columns() -> list[Column]:
 def staged_filter(min_year: int = MIN_YEAR) -> Column:
     """Raw records staging keeps: an ID, and a reporting year of at least ``min_year``.
 
-    A record with an ID that is left out for its year must convert all the same, so one bad value
-    fails the job whichever year it is in.
+    Every record with an ID must convert, also one that is left out for its year. The filter sees to that, not the typed
+    columns, since Spark drops those that a query doesn't read, and their errors with them.
     """
     problem = F.coalesce(*[
         F.when(failing(F.col(c)), F.concat(F.lit(f"cannot convert {c}: '"), F.col(c), F.lit("'")))
@@ -97,8 +97,7 @@ def staged_filter(min_year: int = MIN_YEAR) -> Column:
     ])
     recent = F.coalesce(casts.try_integer("Year") >= F.lit(min_year), F.lit(False))
     return F.col("ID").isNotNull() & (
-        F.when(F.col("ID").isNull(), False).when(recent, True)
-         .when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(False))
+        F.when(F.col("ID").isNull(), False).when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(recent))
 
 
 def stage_incidents(raw: DataFrame, min_year: int = MIN_YEAR, keep: list[str] | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ stopping; pass a processing-time trigger to run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from precinct.functions import casts
 from precinct.plans.feed import UPDATE_ORDER, stage_updates
 from precinct.plans.staging import STAGING_COLUMNS, STAGING_SCHEMA, stage_incidents
 from precinct.operators.relational import latest_per_key
@@ -140,3 +141,36 @@ def merged_staging(stg: DataFrame, applied: DataFrame | None) -> DataFrame:
         return stg.select(*STAGING_COLUMNS)
     return (stg.join(applied.select("crime_id"), "crime_id", "left_anti").select(*STAGING_COLUMNS)
                .unionByName(applied.select(*STAGING_COLUMNS)))
+
+
+def stream_record_ids(spark: SparkSession, extract: tuple[str, str], feed: tuple[str, str], log_path: str,
+                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Note which record IDs the extract and the change feed deliver, as both stream in.
+
+    ``extract`` and ``feed`` are each a folder and a file pattern. A micro-batch is reduced to one row per ID and written as its own
+    epoch partition, so a replay after a restart overwrites it. Nothing is kept in memory between micro-batches, and a record's
+    two deliveries may be any time apart. An ID that is no integer stops the stream.
+    """
+    record = casts.to_integer("ID", "ID").alias("crime_id")
+    none = F.lit(None).cast("long").alias("batch_id")
+    ids = (read_stream(spark, *extract, RAW_SCHEMA).select(record, none)
+           .union(read_stream(spark, *feed, UPDATE_SCHEMA).select(record, "batch_id")).where("crime_id is not null"))
+
+    def note(batch: DataFrame, epoch: int) -> None:
+        write_epoch(batch.groupBy("crime_id").agg(*_delivered(F.col("batch_id").isNull(), F.col("batch_id"), F.when(F.col("batch_id").isNotNull(), 1))), log_path, epoch)
+
+    return (ids.writeStream.foreachBatch(note)
+               .option("checkpointLocation", checkpoint)
+               .trigger(**(trigger or AVAILABLE_NOW))
+               .start())
+
+
+def _delivered(in_extract: Column, first_batch: Column, n_rows: Column) -> list[Column]:
+    return [F.max(in_extract).alias("in_extract"), F.min(first_batch).alias("first_batch"), F.coalesce(F.sum(n_rows), F.lit(0)).alias("n_rows")]
+
+
+def unmatched_updates(spark: SparkSession, log_path: str) -> DataFrame:
+    """(crime_id, first_batch, n_rows): the records that only the feed has delivered so far, each once."""
+    log = spark.read.schema("crime_id int, in_extract boolean, first_batch long, n_rows long").parquet(log_path)
+    merged = log.groupBy("crime_id").agg(*_delivered(F.col("in_extract"), F.col("first_batch"), F.col("n_rows")))
+    return merged.where("not in_extract").drop("in_extract")
