@@ -39,7 +39,7 @@ from precinct.session import DEFAULT_AS_OF, prepare_session
 from precinct.sources import csv_lines
 from precinct.sources.keyed_table import KeyedTable
 from precinct.sources.registry import KeyRegistry
-from precinct.sources.storage import Warehouse, clustered_write, publish_view, read_clustered, warehouse_root
+from precinct.sources.storage import Warehouse, clustered_write, grid_write, publish_view, read_clustered, read_grid, warehouse_root
 from precinct.sources.tables import (
     RAW_COLUMNS, read_export_lines, read_incident_updates, read_quality_rules, read_raw_incidents, table_version,
 )
@@ -366,6 +366,14 @@ def write_clustered_fact(spark, data_dir):
     return read_clustered(spark, path, s.fact.schema)
 
 
+def write_fact_for_lookups(spark, data_dir, n_cells: int = 64):
+    """The fact stored so that a lookup by date, by offence type or by place alone skips most files."""
+    s = star_for(spark, data_dir)
+    path = warehouse(spark, data_dir).location(MART_NS, "fact_incidents_by_lookup")
+    grid_write(s.fact, path, ["incident_date_key", "crime_type_key", "location_key"], n_cells)
+    return read_grid(spark, path)
+
+
 # ---------------------------------------------------------------- rollups
 
 def incidents_by_year_category(spark, data_dir):

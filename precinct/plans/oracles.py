@@ -417,7 +417,7 @@ ORACLES["stream_stage_incidents"] = ORACLES["stage_incidents"]
 ORACLES["stream_upsert_incident_updates"] = ORACLES["upsert_incident_updates"]
 ORACLES["stream_quality_flag_counts"] = _with(
     "SELECT data_quality_flag, count(*) AS n_rows FROM stg GROUP BY 1", STAGING_ONLY)
-ORACLES["write_clustered_fact"] = ORACLES["build_fact_incidents"]
+ORACLES["write_clustered_fact"] = ORACLES["write_fact_for_lookups"] = ORACLES["build_fact_incidents"]
 ORACLES["latest_incidents"] = _with("""
     SELECT CAST(row_number() OVER (ORDER BY incident_datetime DESC, crime_id, location_key NULLS FIRST,
                                    crime_type_key NULLS FIRST) AS INTEGER) AS position,

@@ -166,3 +166,32 @@ def clustered_write(df: DataFrame, path: str, partition_by: str, sort_by: Sequen
 def read_clustered(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a clustered table back with the declared types and column order."""
     return spark.read.schema(schema).parquet(path).select(*[F.col(f.name) for f in schema.fields])
+
+
+SAMPLED_ROWS = 50_000       # from which steps of equal size are estimated; they only shape the files
+
+
+def grid_write(df: DataFrame, path: str, columns: Sequence[str], n_cells: int = 64, max_records_per_file: int = 5_000_000) -> None:
+    """Write ``df`` so that a filter on any one of ``columns`` finds its rows in a small share of the files.
+
+    Sorting by several columns serves the first of them alone. Here the ranks of each column are cut into a few steps of about equal size, and
+    each cell of the grid that these span is stored in a folder of its own. A value lies in one step of its column, so with 64 cells over
+    three columns a filter reads a quarter of the files: Parquet's lowest and highest values tell Spark to skip the others. NULL ranks
+    first. A cell with many rows is written by many tasks.
+    """
+    steps = max(1, round(n_cells ** (1 / len(columns))))
+    share = min(1.0, SAMPLED_ROWS / max(1, df.count()))
+    sample = df.select(*columns).sample(share, seed=1).collect()
+    cell = F.lit(0)
+    for i, column in enumerate(columns):
+        values = sorted(r[i] for r in sample if r[i] is not None)
+        for bound in sorted({values[len(values) * k // steps] for k in range(1, steps)} if values else ()):
+            cell = cell + F.when(F.col(column) >= F.lit(bound), steps ** i).otherwise(0)
+    placed = df.select(F.struct("*").alias("row"), cell.alias("grid_cell"), F.xxhash64(*df.columns).alias("spread"))
+    (placed.repartitionByRange("grid_cell", "spread").sortWithinPartitions("grid_cell").select("grid_cell", "row.*")
+           .write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file).partitionBy("grid_cell").parquet(path))
+
+
+def read_grid(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that ``grid_write`` stored."""
+    return spark.read.parquet(path).drop("grid_cell")

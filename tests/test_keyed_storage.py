@@ -5,11 +5,16 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from compare import bag
 from precinct.plans.feed import totals_as_known
+from precinct.plans.staging import stage_incidents
 from precinct.sources.keyed_table import KeyedTable
 from precinct.sources.registry import KeyRegistry
+from precinct.sources.storage import grid_write, read_grid
+from rows import raw
 
 
 def test_an_upsert_keeps_files_without_an_updated_key(spark, scratch):
@@ -76,3 +81,27 @@ def test_totals_of_any_day(spark, moments):
             if (start is None or start <= at) and (end is None or end > at):
                 wanted.append((day, *kinds[kind], 1, int(bool(arrest)), int(not current)))
     assert bag(totals_as_known(history, moments).collect()) == bag(wanted)
+
+
+def test_a_filter_on_any_column_reads_few_files(spark, scratch):
+    # Made up for the test: a date, a type of which one is hot and some are null, and a place; each filter alone must skip most files.
+    df = spark.range(60_000).select(
+        F.expr("cast(pmod(xxhash64(id, 1), 900) as int) as day"), F.expr("nullif('t' || floor(pow(pmod(xxhash64(id, 2), 1000) / 1000D, 2) * 40), 't3') as type"),
+        F.expr("pmod(xxhash64(id, 3), 5000) as spot"), F.col("id").alias("place"))
+    grid_write(df, scratch + "/out", ["day", "type", "spot"], 216)
+    stored = read_grid(spark, scratch + "/out")
+    assert stored.columns == df.columns and bag(stored.collect()) == bag(df.collect())
+    for column in ("day", "type", "spot"):
+        files = stored.groupBy(F.col("_metadata.file_path")).agg(F.min(column).alias("low"), F.max(column).alias("high")).collect()
+        values = [r[0] for r in df.select(column).where(f"{column} is not null").distinct().orderBy(column).collect()]
+        read = [sum(f["low"] is not None and f["low"] <= v <= f["high"] for f in files) for v in values]
+        assert len(files) >= 150 and sum(read) / len(read) < 0.25 * len(files)
+    plan = stored.where("spot = 7")._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(spot), EqualTo(spot,7)]" in plan
+
+
+@pytest.mark.parametrize("column", ["Ward", "Latitude", "Updated_On", "Date", "Year"])
+def test_a_bad_value_fails_queries_that_do_not_read_it(spark, column):
+    table = stage_incidents(raw(spark, {}, {column: "bad"}))
+    with pytest.raises(PySparkException, match=f"cannot convert {column}: 'bad'"):
+        table.groupBy("data_quality_flag").count().collect()

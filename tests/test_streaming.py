@@ -75,3 +75,27 @@ def test_stream_upsert_equals_batch_upsert_in_any_arrival_order(spark, data_root
     got = streams.merged_staging(stg, streams.applied_versions(spark, table))
     want = upsert_incident_updates(stg, updates)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_unmatched_updates_are_reported_once_after_a_restart(spark, data_root, scratch):
+    prepare_session(spark)
+    data_dir = os.path.join(data_root, "odd")
+    raw, updates = read_raw_incidents(spark, data_dir), read_incident_updates(spark, data_dir)
+    extract, feed = os.path.join(scratch, "extract"), os.path.join(scratch, "feed")
+    table, ckpt = os.path.join(scratch, "ids"), os.path.join(scratch, "ckpt")
+    _split_into_files(updates, feed, "upd", 2)
+    _split_into_files(raw.limit(500), extract, "early", 1)
+
+    def run():
+        streams.stream_record_ids(spark, (extract, "*"), (feed, "*"), table, ckpt).awaitTermination()
+        found = streams.unmatched_updates(spark, table).collect()
+        assert len(found) == len({r.crime_id for r in found})
+        return bag(found)
+
+    assert sum(run().values()) > 0
+    # The rest of the extract comes long after the feed; then nothing new comes.
+    _split_into_files(raw.exceptAll(raw.limit(500)), extract, "late", 2)
+    known = {int(r.ID) for r in raw.where("ID is not null").select("ID").collect()}
+    rows = [(int(r.ID), r.batch_id) for r in updates.select("ID", "batch_id").collect() if int(r.ID) not in known]
+    wanted = bag((i, min(b for j, b in rows if j == i), sum(j == i for j, _ in rows)) for i in {i for i, _ in rows})
+    assert run() == wanted and run() == wanted
