@@ -9,7 +9,7 @@ see the table before or after an upsert, and one that stopped halfway is simply
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from precinct.operators.relational import broadcast_small
 from precinct.session import shared_dir
 from precinct.sources.storage import is_complete
 
@@ -80,6 +79,33 @@ class KeyedTable:
     def _commit(self, manifest: DataFrame, version: int) -> None:
         manifest.write.mode("overwrite").parquet(f"{self.root}/manifest-{version:06d}")
 
+    def _candidates(self, manifest: DataFrame, keys: DataFrame) -> DataFrame:
+        """(asked, hash): each key's hash with every file whose range holds it.
+
+        The ends of all ranges cut the keys into stretches, and a key's stretch, found by binary search, tells its files. The
+        ranges are one short row per file, like the list of files that Spark plans a scan with.
+        """
+        ranges = manifest.where("low is not null").select("file", "low", "high").collect()
+        edges = sorted({r["low"] for r in ranges} | {r["high"] for r in ranges})
+        at = {edge: i for i, edge in enumerate(edges)}
+        # Stretch 2i + 1 is the end number i itself, and 2i lies before it.
+        files: list[list[str]] = [[] for _ in range(2 * len(edges) + 1)]
+        for r in ranges:
+            for stretch in range(2 * at[r["low"]] + 1, 2 * at[r["high"]] + 2):
+                files[stretch].append(r["file"])
+        shared = self.spark.sparkContext.broadcast((np.array(edges, np.int64 if edges and isinstance(edges[0], int) else object), files))
+
+        def locate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            ends, by_stretch = shared.value
+            for frame in frames:
+                wanted = frame["key"].to_numpy(ends.dtype)
+                after = np.searchsorted(ends, wanted)
+                exact = np.array([i < len(ends) and ends[i] == key for i, key in zip(after, wanted)], int)
+                found = frame[["hash"]].assign(asked=[by_stretch[i] for i in 2 * after + exact])
+                yield found.explode("asked").dropna()[["asked", "hash"]]
+
+        return keys.select("key", F.xxhash64("key").alias("hash")).mapInPandas(locate, "asked string, hash long")
+
     def files_with(self, keys: DataFrame) -> list[str]:
         """The files that may hold one of ``keys``: all that do, and few others."""
         probes = PROBES
@@ -94,10 +120,7 @@ class KeyedTable:
             return files[["file"]][:1] if found.any() else files[["file"]][:0]
 
         manifest = self.manifest()
-        # One short row per file. Keys fall into one file's range, or a few after some upserts.
-        ranges = broadcast_small(manifest.select("file", "low", "high"))
-        asked = keys.select(F.col(self.key).alias("key")).where("key is not null").distinct()
-        asked = asked.join(ranges, (F.col("key") >= F.col("low")) & (F.col("key") <= F.col("high"))).select(F.col("file").alias("asked"), F.xxhash64("key").alias("hash"))
+        asked = self._candidates(manifest, keys.select(F.col(self.key).alias("key")).where("key is not null").distinct())
         hits = asked.groupBy("asked").cogroup(manifest.select("file", "bits").groupBy("file")).applyInPandas(test, "file string")
         return [r["file"] for r in hits.collect()]
 
