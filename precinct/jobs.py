@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from precinct.functions.casts import to_wall_clock
 from precinct.functions.labels import QUALITY_FLAGS, crime_category, location_category, severity_level
 from precinct.operators import quality
-from precinct.operators.relational import broadcast_small, group_count, latest_per_key, top_k
+from precinct.operators.relational import broadcast_small, group_count, latest_per_key, sort_ascending, top_k
 from precinct.operators.stats import profile_columns, row_count, stored_table_stats
 from precinct.operators.versions import version_diff
 from precinct.plans import dimensions as dims
@@ -32,7 +32,7 @@ from precinct.plans.staging import (
     STAGING_COLUMNS, raw_conversion_errors, stage_incidents as stage, stage_incidents_minimal as stage_minimal,
 )
 from precinct.plans.warehouse import (
-    ALL_LAYERS, LAYERS, MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, dimensions_in_order, run_concurrently,
+    ALL_LAYERS, DIMENSION_SORT, LAYERS, MART_NS, STAGING_KEY, STAGING_NS, Star, build_report, build_tables, dimensions_in_order, run_concurrently,
     run_quality_checks as run_checks, staging_buckets,
 )
 from precinct.session import DEFAULT_AS_OF, prepare_session
@@ -255,14 +255,18 @@ def confirm_load_count(spark, data_dir):
 
 # ---------------------------------------------------------------- dimensions and fact
 
+def _publish_dimension(spark, data_dir, name: str, rows: DataFrame) -> DataFrame:
+    return warehouse(spark, data_dir).publish(sort_ascending(rows, DIMENSION_SORT[name]), MART_NS, name)
+
+
 def build_dim_crime_type(spark, data_dir):
-    """The offence-type dimension, stored as dw.dim_crime_type."""
-    return warehouse(spark, data_dir).publish(dims.dim_crime_type(staged(spark, data_dir)), MART_NS, "dim_crime_type")
+    """The offence-type dimension, stored in its browsing order as dw.dim_crime_type."""
+    return _publish_dimension(spark, data_dir, "dim_crime_type", dims.dim_crime_type(staged(spark, data_dir)))
 
 
 def build_dim_location(spark, data_dir):
-    """The location dimension, stored as dw.dim_location."""
-    return warehouse(spark, data_dir).publish(dims.dim_location(staged(spark, data_dir)), MART_NS, "dim_location")
+    """The location dimension, stored in its browsing order as dw.dim_location."""
+    return _publish_dimension(spark, data_dir, "dim_location", dims.dim_location(staged(spark, data_dir)))
 
 
 def build_dim_location_true_coordinates(spark, data_dir):
@@ -272,8 +276,8 @@ def build_dim_location_true_coordinates(spark, data_dir):
 
 
 def build_dim_case(spark, data_dir):
-    """The case dimension, stored as dw.dim_case."""
-    return warehouse(spark, data_dir).publish(dims.dim_case(staged(spark, data_dir)), MART_NS, "dim_case")
+    """The case dimension, stored in its browsing order as dw.dim_case."""
+    return _publish_dimension(spark, data_dir, "dim_case", dims.dim_case(staged(spark, data_dir)))
 
 
 def build_fact_incidents(spark, data_dir):
@@ -619,13 +623,15 @@ def _stream_dirs(spark, data_dir, name, run_id):
 
 
 def stream_stage_incidents(spark, data_dir, run_id: str | None = None):
-    """Staging produced by a restartable stream over the raw files."""
+    """Staging produced by a restartable stream over the raw files.
+
+    Readers of the staging table keep its earlier copy until the stream has caught up with the files.
+    """
     prepare_session(spark)
     table, ckpt = _stream_dirs(spark, data_dir, "stg_incidents", run_id)
-    name = f"{STAGING_NS}.stg_incidents"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")  # a catalog entry only; the folder is this run's own
-    streams.stream_stage_incidents(spark, *streams.stream_source(spark, data_dir, "raw_incidents"), table, ckpt, table=name).awaitTermination()
-    return spark.table(name).select(*STAGING_COLUMNS)
+    streams.stream_stage_incidents(spark, *streams.stream_source(spark, data_dir, "raw_incidents"), table, ckpt).awaitTermination()
+    warehouse(spark, data_dir, run_id).swap_in(STAGING_NS, "stg_incidents", table)
+    return spark.read.parquet(table).select(*STAGING_COLUMNS)
 
 
 def stream_quality_flag_counts(spark, data_dir, run_id: str | None = None):
@@ -645,11 +651,12 @@ def windowed_daily_counts_late_data(spark, data_dir, run_id: str | None = None):
 
 
 def stream_upsert_incident_updates(spark, data_dir, run_id: str | None = None):
-    """Staging with the change feed applied by a restartable stream."""
+    """Staging with the change feed merged into a stored table by a restartable stream."""
     prepare_session(spark)
-    table, ckpt = _stream_dirs(spark, data_dir, "applied_updates", run_id)
+    root, ckpt = _stream_dirs(spark, data_dir, "merged_incidents", run_id)
+    table = streams.merged_table(spark, root, staged(spark, data_dir))
     streams.stream_apply_updates(spark, *streams.stream_source(spark, data_dir, "incident_updates"), table, ckpt).awaitTermination()
-    return streams.merged_staging(staged(spark, data_dir), streams.applied_versions(spark, table))
+    return table.read().select(*STAGING_COLUMNS)
 
 
 def stream_unmatched_updates(spark, data_dir, run_id: str | None = None):

@@ -124,15 +124,20 @@ class KeyedTable:
         hits = asked.groupBy("asked").cogroup(manifest.select("file", "bits").groupBy("file")).applyInPandas(test, "file string")
         return [r["file"] for r in hits.collect()]
 
-    def upsert(self, winners: DataFrame) -> list[str]:
+    def upsert(self, winners: DataFrame, order: Sequence[str] = ()) -> list[str]:
         """Replaces all rows of each key in ``winners`` by its rows there, and returns the files that were rewritten.
 
+        With ``order``, columns of the table, a row goes unused if the table holds one of its key that is greater by them; NULL is least.
         Applying the same rows again changes nothing but the files' names.
         """
         version, manifest = self._version(), self.manifest()
         winners = winners.checkpoint()
         touched = self.files_with(winners)
         rows = self._rows(touched)
+        if order:
+            place = F.struct(*order)
+            held = rows.join(winners.select(self.key).distinct(), self.key, "left_semi").groupBy(self.key).agg(F.max(place).alias("held_place"))
+            winners = winners.join(held, self.key, "left").where(F.col("held_place").isNull() | (place >= F.col("held_place"))).select(*winners.columns)
         after = rows.join(winners.select(self.key), self.key, "left_anti").select(*rows.columns).unionByName(winners.select(*rows.columns))
         kept = manifest.where(~F.col("file").isin(touched)) if touched else manifest
         self._commit(kept.unionByName(self._described(after)), version)

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from precinct.functions import casts
 from precinct.plans.feed import UPDATE_ORDER, stage_updates
-from precinct.plans.staging import STAGING_COLUMNS, STAGING_SCHEMA, stage_incidents
+from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
 from precinct.operators.relational import latest_per_key
+from precinct.sources.keyed_table import ROWS_PER_FILE, KeyedTable
 from precinct.sources.tables import ARRIVAL_SCHEMA, RAW_SCHEMA, UPDATE_SCHEMA, is_folder, table_path
 from precinct.streaming.epochs import write_epoch
 
@@ -40,19 +40,13 @@ def read_stream(spark: SparkSession, source_dir: str, file_glob: str, schema,
 
 
 def stream_stage_incidents(spark: SparkSession, source_dir: str, file_glob: str, sink_path: str,
-                           checkpoint: str, trigger: dict | None = None, table: str | None = None) -> StreamingQuery:
+                           checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stage raw records as they arrive and append them to the Parquet table at ``sink_path``.
 
     The file sink commits each micro-batch in its own log, so a replayed batch is never
     appended twice, and readers see only committed batches; a value that does not convert
-    fails the query. ``table`` (``namespace.name``) registers the sink folder in the
-    catalog before the stream starts, so the table can be queried while it grows.
+    fails the query.
     """
-    if table:
-        namespace = table.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{sink_path.rstrip('/')}/../{namespace}'")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STAGING_SCHEMA.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{sink_path}'")
     staged = stage_incidents(read_stream(spark, source_dir, file_glob, RAW_SCHEMA))
     return (staged.writeStream.format("parquet")
                   .option("path", sink_path)
@@ -99,50 +93,37 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, file_glob: str, ta
                  .start())
 
 
-APPLIED_COLUMNS = STAGING_COLUMNS + ["batch_id", "updated_on_text"]
+MERGED_COLUMNS = STAGING_COLUMNS + ["batch_id", "updated_on_text"]
 
 
-def stream_apply_updates(spark: SparkSession, source_dir: str, file_glob: str, log_path: str,
+def merged_table(spark: SparkSession, root: str, stg: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> KeyedTable:
+    """The stored table in folder ``root`` that a stream of updates is merged into; a new one begins as ``stg``."""
+    table = KeyedTable(spark, root, "crime_id", rows_per_file)
+    table.create(stg.select(*STAGING_COLUMNS, F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("string").alias("updated_on_text")))
+    return table
+
+
+def stream_apply_updates(spark: SparkSession, source_dir: str, file_glob: str, table: KeyedTable,
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Record change-feed rows, as they arrive, in a log of per-micro-batch winners.
+    """Merge change-feed rows, as they arrive, into a stored table (see ``merged_table``).
 
     Each micro-batch reduces its rows to one winner per crime_id by (batch_id,
-    last_updated_at, Updated_On text) and writes them as its own epoch partition, so a
-    micro-batch costs in proportion to its own rows and a replay after a restart
-    overwrites its partition instead of adding to it. Keeping the greatest version per
-    record is idempotent and does not depend on arrival order, so ``applied_versions``
-    (the greatest logged version per record) is the same however the feed was split,
-    and a row arriving after a newer batch's row for its record never wins.
+    last_updated_at, Updated_On text), and rewrites only the files that hold one of these records. The table keeps each
+    applied row's place in that order, so a row that arrives after a newer one for its record changes nothing, the
+    result does not depend on how the feed was split, and a micro-batch replayed after a restart has no second
+    effect. Readers see the table as it was after the last complete micro-batch.
     """
     rows = read_stream(spark, source_dir, file_glob, UPDATE_SCHEMA)
 
-    def record(batch: DataFrame, epoch: int) -> None:
-        winners = latest_per_key(stage_updates(batch).select(*APPLIED_COLUMNS), "crime_id", UPDATE_ORDER)
-        write_epoch(winners, log_path, epoch)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        table.upsert(latest_per_key(stage_updates(batch).select(*MERGED_COLUMNS), "crime_id", UPDATE_ORDER), UPDATE_ORDER)
 
-    return (rows.writeStream.foreachBatch(record)
+    return (rows.writeStream.foreachBatch(merge)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or AVAILABLE_NOW))
                 .start())
 
 
-def applied_versions(spark: SparkSession, log_path: str) -> DataFrame | None:
-    """The winning logged version of every updated record, or None before any batch."""
-    try:
-        log = spark.read.parquet(log_path)
-    except AnalysisException:
-        return None
-    return latest_per_key(log.select(*APPLIED_COLUMNS), "crime_id", UPDATE_ORDER)
-
-
-def merged_staging(stg: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """Staging with applied versions replacing every row of their records."""
-    if applied is None:
-        return stg.select(*STAGING_COLUMNS)
-    return (stg.join(applied.select("crime_id"), "crime_id", "left_anti").select(*STAGING_COLUMNS)
-               .unionByName(applied.select(*STAGING_COLUMNS)))
-
-
 def stream_record_ids(spark: SparkSession, extract: tuple[str, str], feed: tuple[str, str], log_path: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Note which record IDs the extract and the change feed deliver, as both stream in.

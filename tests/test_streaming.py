@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import bag
 from precinct.plans.feed import upsert_incident_updates
-from precinct.plans.staging import stage_incidents
+from precinct.plans.staging import STAGING_COLUMNS, stage_incidents
 from precinct.session import prepare_session
 from precinct.sources.tables import RAW_SCHEMA, read_incident_updates, read_raw_incidents
 from precinct.streaming import jobs as streams
@@ -68,13 +68,17 @@ def test_stream_upsert_equals_batch_upsert_in_any_arrival_order(spark, data_root
     # Later batches arrive first.
     for i, batch in enumerate(sorted({r.batch_id for r in updates.select("batch_id").distinct().collect()}, reverse=True)):
         _arrive(updates.where(F.col("batch_id") == batch), arrivals, f"upd-{i}.parquet")
-    table, ckpt = os.path.join(scratch, "applied"), os.path.join(scratch, "ckpt")
-    streams.stream_apply_updates(spark, arrivals, "upd-[012]*", table, ckpt).awaitTermination()
-    streams.stream_apply_updates(spark, arrivals, "upd-*", table, ckpt).awaitTermination()
     stg = stage_incidents(read_raw_incidents(spark, data_dir))
-    got = streams.merged_staging(stg, streams.applied_versions(spark, table))
-    want = upsert_incident_updates(stg, updates)
-    assert bag(got.collect()) == bag(want.collect())
+    table, ckpt = streams.merged_table(spark, os.path.join(scratch, "merged"), stg, rows_per_file=200), os.path.join(scratch, "ckpt")
+    for arrived in ("upd-[012]*", "upd-*", "upd-*"):
+        streams.stream_apply_updates(spark, arrivals, arrived, table, ckpt).awaitTermination()
+        # The stored table can be read at any time, and is whole.
+        seen = updates.where(F.col("batch_id").isin([r.batch_id for r in spark.read.option("pathGlobFilter", arrived).parquet(arrivals).select("batch_id").distinct().collect()]))
+        assert bag(table.read().select(*STAGING_COLUMNS).collect()) == bag(upsert_incident_updates(stg, seen).collect())
+    # A micro-batch that is replayed has no second effect, and neither has an old one.
+    again = os.path.join(scratch, "again")
+    streams.stream_apply_updates(spark, arrivals, "upd-[23]*", table, again).awaitTermination()
+    assert bag(table.read().select(*STAGING_COLUMNS).collect()) == bag(upsert_incident_updates(stg, updates).collect())
 
 
 def test_unmatched_updates_are_reported_once_after_a_restart(spark, data_root, scratch):
