@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,6 +58,17 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def join_hot(rows: DataFrame, table: DataFrame, key: str, hot: Column) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per ``key``, without gathering a frequent key in one task.
+
+    ``hot`` is a condition on ``table`` that holds for the keys that many rows share. There must be few of them, such as those that each have
+    over a thousandth of all rows. They are broadcast, and only the other keys are shuffled.
+    """
+    frequent = F.broadcast(table.where(hot))
+    rest = rows.join(F.broadcast(table.where(hot).select(key)), key, "left_anti").join(table.where(~hot), key)
+    return rows.join(frequent, key).unionByName(rest)
+
+
 def overlap_test(spans: Iterable[tuple]) -> Callable[[int, int], bool]:
     """Tells whether a stretch (start, end) overlaps any of ``spans`` (start, end, ...), in logarithmic time."""
     starts: list[int] = []

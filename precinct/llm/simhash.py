@@ -8,7 +8,8 @@ codeword of one is among the (one or six) codewords near the other.
 A 64-bit fingerprint is cut into three segments. When two fingerprints differ in three bits
 or fewer, at least two of the three segments differ in one bit or none. So each
 fingerprint is posted under its nearest codewords for every pair of segments, and looked up
-under all its near codewords for that pair. Matches are verified by their bit distance.
+under all its near codewords for that pair. Where many fingerprints share a pair, the third segment
+tells them apart in the same way, by codewords farther off. Matches are verified by their bit distance.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from precinct.llm.common import map_texts, stored
+from precinct.llm.common import join_hot, map_texts, small, stored
 from precinct.llm.components import components
 
 WORD = re.compile(rb"[^ \t-\r]+")
@@ -34,6 +35,7 @@ HASHES_AT_ONCE = 1 << 16
 GENERATOR = 0xAE3                              # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 SEGMENTS = ((0, 22), (22, 21), (43, 21))       # first bit and length; padded with zeros to 23 bits
 MOST_BITS = 3
+CROWD = 1000            # fingerprints posted under one key, beyond which the third segment divides them
 
 
 def fingerprint(text: str | None, shingle: int) -> int:
@@ -98,6 +100,41 @@ def fuzzy_keys(prints: np.ndarray, nearest_only: bool) -> tuple[np.ndarray, np.n
     return np.concatenate(rows), np.concatenate(keys)
 
 
+@cache
+def _around() -> np.ndarray:
+    """By remainder: what to xor to a word to reach each codeword within six bits, or -1."""
+    errors = np.nonzero(np.bitwise_count(np.arange(1 << 23, dtype=np.uint32)) <= 2 * MOST_BITS)[0]
+    left = _remainder(errors)
+    order = np.argsort(left, kind="stable")
+    sizes = np.bincount(left, minlength=1 << 11)
+    around = np.full((1 << 11, sizes.max()), -1, np.int64)
+    around[left[order], np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = errors[order]
+    return around
+
+
+def third_keys(prints: np.ndarray, keys: np.ndarray, nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """(position in ``prints``, codeword) of the segment that each print's key leaves out.
+
+    Two segments that differ in three bits always meet: the nearest codeword of one is within six bits of the other.
+    """
+    first, length = np.array(SEGMENTS)[2 - (keys >> 24)].T
+    words = (prints >> first.astype(np.uint64)).astype(np.int64) & ((1 << length) - 1)
+    moves = _near()[_remainder(words)][:, :1] if nearest_only else _around()[_remainder(words)]
+    rows, at = np.nonzero(moves >= 0)
+    return rows, (words[rows] ^ moves[rows, at]) >> 11
+
+
+def _divided(keyed: DataFrame, name: str, nearest_only: bool) -> DataFrame:
+    """(key, third, ``name``) from rows of key and print."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, signed = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            rows, third = third_keys(signed.view(np.uint64), keys, nearest_only)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rows]), pa.array(third.astype(np.int32)), pa.array(signed[rows])], ["key", "third", name])
+
+    return keyed.select("key", name).mapInArrow(run, f"key int, third int, {name} long")
+
+
 def _keyed(prints: DataFrame, name: str, nearest_only: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +145,22 @@ def _keyed(prints: DataFrame, name: str, nearest_only: bool) -> DataFrame:
     return prints.select("print").mapInArrow(run, f"key int, {name} long")
 
 
-def links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame:
-    """Pairs (u, v) of distinct fingerprints in column ``print`` that differ in ``max_bits`` or fewer."""
+def links(prints: DataFrame, max_bits: int = MOST_BITS, crowd: int = CROWD) -> DataFrame:
+    """Pairs (u, v) of distinct fingerprints in column ``print`` that differ in ``max_bits`` or fewer.
+
+    Keys under which over ``crowd`` fingerprints are posted are divided by the third segment.
+    """
     if not 0 <= max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be 0 to {MOST_BITS}: the keys promise no more")
-    found = _keyed(prints, "u", nearest_only=True).join(_keyed(prints, "v", nearest_only=False), "key")
+    posted, asked = _keyed(prints, "u", nearest_only=True), _keyed(prints, "v", nearest_only=False)
+    crowded = stored(posted.groupBy("key").count().where(F.col("count") > crowd).select("key"))
+    if crowded.isEmpty():
+        found = posted.join(asked, "key")
+    else:
+        keys = small(crowded)
+        found = posted.join(keys, "key", "left_anti").join(asked.join(keys, "key", "left_anti"), "key").select("u", "v").union(
+            _divided(posted.join(keys, "key", "left_semi"), "u", nearest_only=True).join(
+                _divided(asked.join(keys, "key", "left_semi"), "v", nearest_only=False), ["key", "third"]).select("u", "v"))
     return found.where((F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits)).select(
         "u", "v").distinct()
 
@@ -130,10 +178,12 @@ def near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = MOST_BITS, ke
         return lambda texts: [(int(np.uint64(fingerprint(t, shingle)).astype(np.int64)),) for t in texts]
 
     marked = stored(map_texts(docs, "text", list(dict.fromkeys(["doc_id", *keep])), {"print": "long"}, start))
-    groups = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id")))
+    groups = stored(marked.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_docs")))
     linked = components(links(groups, max_bits)).withColumnRenamed("node", "print")
-    rooted = stored(groups.join(linked, "print", "left").select("print", "first_id", F.coalesce("root", "print").alias("root")))
-    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = rooted.join(ids, "root").select("print", "root", "component_id")
-    return marked.join(ids, "print").select(
+    rooted = stored(groups.join(linked, "print", "left").select("print", "first_id", "n_docs", F.coalesce("root", "print").alias("root")))
+    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_prints"))
+    sizes = rooted.agg(F.count("*"), F.coalesce(F.sum("n_docs"), F.lit(0))).first()
+    # Fingerprints and components with over a thousandth of all rows are broadcast, so there are fewer than a thousand.
+    ids = stored(join_hot(rooted.drop("first_id"), ids, "root", F.col("n_prints") > sizes[0] / 1000))
+    return join_hot(marked, ids, "print", F.col("n_docs") > sizes[1] / 1000).select(
         *keep, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "root")

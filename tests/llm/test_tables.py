@@ -48,6 +48,25 @@ def test_components(spark):
     assert found == roots(edges)
 
 
+def test_hubs_of_a_graph_are_spread(spark, monkeypatch):
+    monkeypatch.setattr("precinct.llm.components.MOST_HUBS", 20)
+    edges = [(5000, i) for i in range(400)] + [(i, 7000 + i) for i in range(0, 400, 7)] + [(8000, 8001), (8001, 8002)]
+    found = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
+    assert found == roots(edges)
+
+
+def test_links_of_fingerprints_that_share_two_segments(spark):
+    rng = np.random.default_rng(3)
+    first = rng.integers(0, 2**63, 3)
+    prints = {int(base) ^ (int(x) << at) for base, (at, size) in zip(first, simhash.SEGMENTS) for x in rng.integers(0, 2**(size - 1), 400)}
+    prints |= {p ^ 1 << int(a) ^ 1 << int(b) ^ 1 << int(c) for p in list(prints)[::5] for a, b, c in rng.integers(0, 63, (1, 3))}
+    wanted = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 3}
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    for crowd in (50, 10_000):
+        assert {tuple(r) for r in simhash.links(table, crowd=crowd).collect()} == wanted
+    assert len(wanted) > 200
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").translate({c: " " for c in range(9, 14)}).split(" ")
     words = [w for w in words if w]
