@@ -2,10 +2,9 @@
 
 A vector is represented by the order in which it sees a fixed set of pivots, from the nearest to
 the farthest. Near vectors see them in nearly the same order. Each pivot has an
-inverted file: all vectors of a block, sorted by the place that the pivot has in their order. A query reads,
-in every file, the stretch around its own place, which ranks vectors by
-their footrule distance (the sum of differences of place, cut off at a width). The best
-are then ranked by true distance.
+inverted file, which lists the place that it has in the order of every vector of a block. A query reads the files
+of its own nearest pivots and ranks the vectors by footrule distance, the sum of
+differences of place. The best are then ranked by true distance.
 """
 
 from __future__ import annotations
@@ -21,23 +20,39 @@ from pyspark.sql import functions as F
 from precinct.llm.common import ship_package
 
 PIVOTS = 256                # vectors, drawn by the hash of their id
-WIDTH = 96                  # places to each side that count
+NEAREST_PIVOTS = 64         # whose files a query reads
+BLOCK = 10_000              # vectors indexed together
 # Candidates per block at least, or this share of its vectors. Random vectors have no clusters that would
-# help the ranking; of their ten nearest it then finds 98 % or more in blocks of 600 to 10,000.
+# help the ranking; of their ten nearest it then finds 97 % in full blocks.
 CANDIDATES = 300
-CANDIDATE_SHARE = 0.1
+CANDIDATE_SHARE = 0.06
 QUERIES_AT_ONCE = 32_768
 
 
 def places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """By vector and pivot: how many pivots are nearer; ties in the pivots' order."""
+    """By vector and pivot: how many pivots are nearer."""
     far = (pivots ** 2).sum(1) - 2 * vectors @ pivots.T
-    order = np.argsort(far, axis=1, kind="stable")
+    order = np.argsort(far, axis=1)
     out = np.empty(order.shape, np.int16)
     np.put_along_axis(out, order, np.arange(len(pivots), dtype=np.int16)[None], axis=1)
     return out
 
 
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of all batches in tables of ``BLOCK`` rows, the last one of what is left."""
+    held: list[pa.RecordBatch] = []
+    rows = 0
+    for batch in batches:
+        while rows + batch.num_rows >= BLOCK:
+            yield pa.Table.from_batches([*held, batch.slice(0, BLOCK - rows)])
+            held, batch, rows = [], batch.slice(BLOCK - rows), 0
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Block:
     """Distinct vectors of one block, in inverted files by pivot."""
 
@@ -45,23 +60,19 @@ class Block:
         self.vectors, group = np.unique(vectors, axis=0, return_inverse=True)
         order = np.lexsort((ids, group.ravel()))
         self.ids, self.first = ids[order], np.searchsorted(group.ravel()[order], np.arange(len(self.vectors) + 1))
-        seen = places(self.vectors, pivots)
-        self.files = np.argsort(seen, axis=0, kind="stable").T.astype(np.int32)
-        self.starts = np.array([np.searchsorted(np.sort(column), np.arange(len(pivots) + 1)) for column in seen.T])
+        self.files = np.ascontiguousarray(places(self.vectors, pivots).T)
 
     def candidates(self, seen: np.ndarray) -> np.ndarray:
         """The vectors of the smallest footrule distance to a query that sees the pivots at ``seen``."""
         most = max(CANDIDATES, int(CANDIDATE_SHARE * len(self.vectors)))
         if most >= len(self.vectors):
             return np.arange(len(self.vectors))
-        near = np.zeros(len(self.vectors), np.int32)
-        for pivot, start in enumerate(self.starts):
-            place = int(seen[pivot])
-            low, high = max(0, place - WIDTH), min(len(seen), place + WIDTH + 1)
-            part = self.files[pivot, start[low]:start[high]]
-            gain = WIDTH + 1 - np.abs(np.arange(low, high) - place)
-            near[part] += np.repeat(gain, np.diff(start[low:high + 1])).astype(np.int32)
-        return np.argpartition(-near, most)[:most]
+        apart = np.zeros(len(self.vectors), np.int16)       # at most NEAREST_PIVOTS times PIVOTS
+        step = np.empty_like(apart)
+        for pivot in np.nonzero(seen < NEAREST_PIVOTS)[0]:
+            np.subtract(self.files[pivot], seen[pivot], out=step)
+            apart += np.abs(step, out=step)
+        return np.argpartition(apart, most)[:most]
 
     def search(self, query_id: int, query: np.ndarray, seen: np.ndarray, k: int) -> list[tuple[int, float]]:
         """(id, distance) of the ``k`` nearest candidates of another id, ties to the smaller id."""
@@ -96,7 +107,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
 
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on its rows. Every usable row is indexed and searched. A
     query's own id is no candidate, and repeated rows of one id and vector are one query. Queries travel to the
-    blocks in groups of about ``QUERIES_AT_ONCE``, so neither the driver nor a task holds more.
+    blocks in groups of about ``QUERIES_AT_ONCE``, so neither the driver nor a task holds more. Each group
+    indexes the blocks anew, which takes as long as a few hundred of its queries.
     """
     ship_package(vectors)
     rows = usable(vectors)
@@ -114,11 +126,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivots, ids, wanted, seen = shared.value
-            for batch in batches:
-                if not ids or not batch.num_rows:
-                    continue
-                parts = batch.column(1).flatten().to_numpy().reshape(batch.num_rows, -1)
-                block = Block(batch.column(0).to_numpy(), parts, pivots)
+            for rows in blocks(batches) if ids else ():
+                parts = rows.column(1).combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+                block = Block(rows.column(0).to_numpy(), parts, pivots)
                 hits = [(q, i, s) for q, v, p in zip(ids, wanted, seen) for i, s in block.search(q, v, p, k)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*hits) if hits else ((), (), ()), (pa.int64(), pa.int64(), pa.float64()))],

@@ -25,10 +25,10 @@ FEWEST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 
 # Least standard deviation of each transformed statistic. Clean groups hardly vary in symbols
 # or repeated lines, and would otherwise reject a text for a single one.
-LEAST_SPREAD = {"word_length": 0.05, "symbols": 0.05, "dup_lines": 0.05, "repeats": 0.18}
+LEAST_SPREAD = {"word_length": 0.05, "symbols": 0.05, "dup_lines": 0.05, "repeats": 0.1}
 VECTOR = tuple(LEAST_SPREAD)
 STEPS = 4
-SMALLEST_GROUP = 20         # rows; smaller groups are measured against all of their language
+SMALLEST_GROUP = 20         # rows; smaller groups are measured against all of their language, or against all rows
 # The nearest half of normal rows has a covariance this much too small, for four statistics.
 HALF_FACTOR = 2.11
 # Squared distance up to which rows count in the final estimate: the 97.5 % quantile of chi-square.
@@ -147,21 +147,22 @@ def judge(docs: DataFrame) -> DataFrame:
     Texts that are too short or repeat themselves fail outright and take no part in the estimates;
     their distance is null. The rest is kept up to the squared distance ``MOST_DISTANCE`` from
     the centre of its language and source. Null languages and sources form groups of their own. Groups of fewer than
-    ``SMALLEST_GROUP`` rows are measured against all rows of their language.
+    ``SMALLEST_GROUP`` rows are measured against all rows of their language, and if these are fewer too, against all rows.
     """
     counted = stored(with_statistics(docs, ["doc_id", "lang", "source"]))
-    own, whole = F.to_json(F.struct("lang", "source")), F.concat(F.lit("all "), F.to_json(F.struct("lang")))
-    sizes = stored(counted.where("not base_failed").groupBy(own.alias("own"), whole.alias("whole")).agg(
-        (F.count("*") >= SMALLEST_GROUP).alias("large")))
-    # Languages with a small source are estimated as a whole too, from the rows of their large sources as well.
-    needed = sizes.groupBy("whole").agg((~F.every("large")).alias("needed"))
-    sizes = stored(sizes.join(needed, "whole").select("own", "large", F.when(F.col("needed"), F.col("whole")).alias("whole")))
-    grouped = counted.withColumn("own", own).join(small(sizes), "own", "left").select(
-        *counted.columns, F.when(F.col("large"), F.col("own")).otherwise(F.col("whole")).alias("group"), "large", "whole")
+    own, whole, everything = F.to_json(F.struct("lang", "source")), F.concat(F.lit("all "), F.to_json(F.struct("lang"))), F.lit("all")
+    sizes = stored(counted.where("not base_failed").groupBy(own.alias("own"), whole.alias("whole")).count())
+    large = F.col("count") >= SMALLEST_GROUP
+    languages = stored(sizes.groupBy("whole").agg((F.sum("count") >= SMALLEST_GROUP).alias("common"), F.every(large).alias("all_large")))
+    has_rare = not languages.where("not common").isEmpty()
+    # A group is estimated from all rows that belong to it, those of its large parts as well.
+    estimated_with = F.array_compact(F.array(F.when(large, F.col("own")), F.when(F.expr("common and not all_large"), F.col("whole")),
+                                             F.when(F.lit(has_rare), everything)))
+    groups = stored(sizes.join(languages, "whole").select(
+        "own", F.when(large, F.col("own")).when(F.col("common"), F.col("whole")).otherwise(everything).alias("group"), estimated_with.alias("groups")))
+    grouped = counted.withColumn("own", own).join(small(groups), "own", "left").select(*counted.columns, "group", "groups")
     vectors = grouped.select("*", *[c.alias(name) for name, c in transformed().items()])
-    measured = stored(vectors.where("not base_failed").select("group", "large", "whole", *VECTOR))
-    also = measured.where("large and whole is not null").select(F.col("whole").alias("group"), *VECTOR)
-    estimates = fit_groups(measured.select("group", *VECTOR).union(also))
+    estimates = fit_groups(stored(vectors.where("not base_failed").select(F.explode("groups").alias("group"), *VECTOR)))
     far = F.when(~F.col("base_failed"), distance(0))
     return vectors.join(small(estimates), "group", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

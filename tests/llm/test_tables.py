@@ -190,3 +190,24 @@ def test_small_sources_are_measured_against_their_language(spark):
     rows = [(i, t, "en", "large") for i, t in enumerate(texts[:40])] + [(40, texts[40], "en", "rare"), (41, texts[41].replace(" ", " ### "), "en", "odd")]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1)
     assert [r["doc_id"] for r in outliers.judge(table).collect() if not r["kept"]] == [41]
+
+
+def test_lone_repeaters_and_lone_languages(spark):
+    rng = np.random.default_rng(5)      # texts made up for the test
+
+    def words(n):
+        return ["".join(rng.choice(list("abcdefghij"), 5)) for _ in range(n)]
+
+    again = words(24)
+    rows = [(i, " ".join(words(100)), "en", "web") for i in range(60)]
+    rows += [(60, " ".join([*again, *words(52), *again]), "en", "web"), (61, " ### ".join(words(100)), "xx", "web"), (62, " ".join(words(100)), "yy", None)]
+    found = {r["doc_id"]: r for r in outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert found[60]["n_repeat_words"] == 48 and not any(r["base_failed"] for r in found.values())
+    assert [i for i, r in sorted(found.items()) if not r["kept"]] == [60, 61]
+
+
+def test_blocks_do_not_depend_on_batches():
+    table = pa.table({"vec_id": np.arange(25_000)})
+    for size in (999, 10_000, 25_000):
+        cut = list(neighbours.blocks(iter(table.to_batches(max_chunksize=size))))
+        assert [t.num_rows for t in cut] == [10_000, 10_000, 5000] and pa.concat_tables(cut).equals(table)
