@@ -2,7 +2,8 @@
 
 A manifest describes each file by its lowest and highest key and by a Bloom filter of its keys, a bit field that
 tells for sure of most keys that the file lacks them. Updates look there first. Files without an updated key are kept as they
-are and only named again in the next manifest. Readers take the newest complete manifest, so they
+are and only named again in the next manifest. The others are written again without the updated keys, each where it is read, and the
+new rows go to files of their own. Readers take the newest complete manifest, so they
 see the table before or after an upsert, and one that stopped halfway is simply applied again.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,7 @@ from precinct.session import shared_dir
 from precinct.sources.storage import is_complete
 
 ROWS_PER_FILE = 1_000_000
+MOST_KEYS_SENT = 2_000_000              # updated keys that are sent to all tasks; more are joined by a shuffle
 BITS_PER_KEY, PROBES = 10, 7            # about one key in a hundred is taken for present though it isn't
 
 
@@ -54,26 +57,35 @@ class KeyedTable:
         """Stores ``rows`` as the first version, unless that is there already."""
         if not self._version():
             rows.limit(0).write.mode("overwrite").parquet(f"{self.root}/columns")
-            self._commit(self._described(rows), 0)
+            self._commit(self._described(self._in_ranges(rows, rows.count())), 0)
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        """Writes ``rows`` to new files, each with its own range of keys, and describes these."""
-        folder, count = f"{self.root}/rows-{uuid.uuid4()}", rows.count()
+    def _in_ranges(self, rows: DataFrame, count: int) -> DataFrame:
+        """``rows``, about ``count`` of them, in one partition per file, each with its own range of keys."""
         spread = F.xxhash64(*rows.columns)              # so that one key with many rows fills several files
         parts = max(1, -(-count // self.rows_per_file))
-        rows.repartitionByRange(parts, self.key, spread).sortWithinPartitions(self.key).write.parquet(folder)
+        return rows.repartitionByRange(parts, self.key, spread).sortWithinPartitions(self.key)
+
+    def _described(self, rows: DataFrame, rewritten: DataFrame | None = None) -> DataFrame:
+        """Writes each partition of ``rows``, and each ``old_file`` of ``rewritten``, to a new file, and describes these."""
+        folders = [f"{self.root}/rows-{uuid.uuid4()}"]
+        rows.write.parquet(folders[0])
+        if rewritten is not None:
+            folders.append(f"{self.root}/rows-{uuid.uuid4()}")
+            # A task may read several files; sorting inside it keeps them apart.
+            rewritten.sortWithinPartitions("old_file", self.key).write.partitionBy("old_file").parquet(folders[1])
         probes, bits_per_key = PROBES, BITS_PER_KEY
 
         def describe(keys: pd.DataFrame) -> pd.DataFrame:
-            hashes = keys["hash"].to_numpy(np.int64).view(np.uint64)
+            hashes = np.unique(keys["hash"].to_numpy(np.int64)).view(np.uint64)
             field = np.zeros(max(64, -(-len(hashes) * bits_per_key // 8) * 8), bool)
             for i in range(probes):
                 field[((hashes >> np.uint64(32)) + np.uint64(i) * (hashes & np.uint64(0xFFFFFFFF))) % np.uint64(len(field))] = True
             return pd.DataFrame({"file": keys["file"][:1], "bits": [np.packbits(field).tobytes()]})
 
-        stored = self.spark.read.parquet(folder).select(F.col("_metadata.file_path").alias("file"), F.col(self.key).alias("key"))
+        stored = reduce(DataFrame.unionByName, [
+            self.spark.read.parquet(f).select(F.col("_metadata.file_path").alias("file"), F.col(self.key).alias("key")) for f in folders])
         ranges = stored.groupBy("file").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n_rows"))
-        hashed = stored.where("key is not null").select("file", F.xxhash64("key").alias("hash")).distinct()
+        hashed = stored.where("key is not null").select("file", F.xxhash64("key").alias("hash"))
         return ranges.join(hashed.groupBy("file").applyInPandas(describe, "file string, bits binary"), "file", "left")
 
     def _commit(self, manifest: DataFrame, version: int) -> None:
@@ -132,13 +144,27 @@ class KeyedTable:
         """
         version, manifest = self._version(), self.manifest()
         winners = winners.checkpoint()
+        keys = winners.select(self.key).where(F.col(self.key).isNotNull()).distinct().checkpoint()
+        # Keys are sent to where the files are read, as long as they fit there: then the rows that stay don't move.
+        sent = keys.count() <= MOST_KEYS_SENT
+        keys = F.broadcast(keys) if sent else keys
         touched = self.files_with(winners)
         rows = self._rows(touched)
         if order:
             place = F.struct(*order)
-            held = rows.join(winners.select(self.key).distinct(), self.key, "left_semi").groupBy(self.key).agg(F.max(place).alias("held_place"))
-            winners = winners.join(held, self.key, "left").where(F.col("held_place").isNull() | (place >= F.col("held_place"))).select(*winners.columns)
-        after = rows.join(winners.select(self.key), self.key, "left_anti").select(*rows.columns).unionByName(winners.select(*rows.columns))
+            held = rows.join(keys, self.key, "left_semi").groupBy(self.key).agg(F.max(place).alias("held_place"))
+            winners = winners.join(held, self.key, "left").where(F.col("held_place").isNull() | (place >= F.col("held_place"))).select(*winners.columns).checkpoint()
+            updated = winners.select(self.key).distinct()
+            keys = F.broadcast(updated) if sent else updated
+        # Small files are put together with the new rows, so that many small upserts don't leave many files.
+        sizes = {r["file"]: r["n_rows"] for r in manifest.select("file", "n_rows").collect()}
+        large = [f for f in touched if sent and sizes[f] >= self.rows_per_file // 2]
+        small = [f for f in touched if f not in large]
+        new = self._rows(small).join(keys, self.key, "left_anti").select(*rows.columns).unionByName(winners.select(*rows.columns))
+        new = self._in_ranges(new, sum(sizes[f] for f in small) + winners.count())
+        rewritten = None
+        if large:
+            rewritten = self._rows(large).withColumn("old_file", F.xxhash64("_metadata.file_path")).join(keys, self.key, "left_anti")
         kept = manifest.where(~F.col("file").isin(touched)) if touched else manifest
-        self._commit(kept.unionByName(self._described(after)), version)
+        self._commit(kept.unionByName(self._described(new, rewritten)), version)
         return touched

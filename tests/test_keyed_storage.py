@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import bag
 from precinct.plans.feed import totals_as_known
 from precinct.plans.staging import stage_incidents
+from precinct.sources import keyed_table
 from precinct.sources.keyed_table import KeyedTable
 from precinct.sources.registry import KeyRegistry
 from precinct.sources.storage import grid_write, read_grid
@@ -39,6 +40,22 @@ def test_an_upsert_keeps_files_without_an_updated_key(spark, scratch):
     assert bag(table.read().collect()) == bag(wanted)
 
 
+@pytest.mark.parametrize("most_sent", [2, 2_000_000])
+def test_an_upsert_sorts_only_new_rows_anew(spark, scratch, monkeypatch, most_sent):
+    monkeypatch.setattr(keyed_table, "MOST_KEYS_SENT", most_sent)
+    table = KeyedTable(spark, scratch + "/t", "k", rows_per_file=500)
+    table.create(spark.range(5000).selectExpr("id as k", "'old' as v"))
+    moved, in_ranges = [], table._in_ranges
+    monkeypatch.setattr(table, "_in_ranges", lambda rows, count: moved.append(rows.count()) or in_ranges(rows, count))
+    for first, v in enumerate("ab"):            # every old file holds an updated key
+        touched = table.upsert(spark.range(first, 5002, 100).selectExpr("id as k", f"'{v}' as v"))
+        assert len(touched) >= 10
+    assert bag(table.read().groupBy("v").count().collect()) == bag([("old", 4900), ("a", 51), ("b", 51)])
+    assert table.manifest().agg(F.sum("n_rows")).first()[0] == 5002
+    if most_sent > 51:
+        assert max(moved) <= 102
+
+
 def test_a_stopped_upsert_is_not_seen(spark, scratch):
     table = KeyedTable(spark, scratch + "/t", "k", rows_per_file=10)
     table.create(spark.range(100).selectExpr("id as k", "'old' as v"))
