@@ -9,8 +9,9 @@ from compare import bag
 from precinct import jobs
 from precinct.plans.warehouse import DIMENSION_SORT, build_report, build_tables
 from precinct.session import prepare_session
-from precinct.sources.storage import Warehouse
+from precinct.sources.storage import Warehouse, stored_positions
 from precinct.sources.tables import read_raw_incidents
+from rows import raw
 
 
 def _files(path):
@@ -136,3 +137,35 @@ def test_dashboard_queries_read_stored_tables_not_raw_text(spark, data_root, nam
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "raw_incidents.parquet" not in plan and "try_cast" not in plan, plan
+
+
+def _invented_source(spark, scratch):
+    """A source made up for the test: repeated records, and places that differ only where coordinates are missing."""
+    half = [{"ID": str(i), "Case_Number": f"C{i % 7}", "Longitude": None, "Latitude": f"41.{i:09d}", "Beat": str(i % 3)} for i in range(60)]
+    whole = [{"ID": str(i), "Case_Number": None if i % 9 == 0 else f"C{i}", "Beat": str(i % 5), "Description": f"D{i % 4}"} for i in range(50, 160)]
+    raw(spark, *half, *whole).write.parquet(scratch + "/raw_incidents.parquet")
+    return scratch
+
+
+def test_positions_come_from_the_stored_order(spark, scratch):
+    d = _invented_source(spark, scratch)
+    listed = jobs.dimensions_in_stored_order(spark, d)
+    assert not os.path.exists(jobs.warehouse(spark, d).root + "/dw/fact_incidents")
+    assert "rangepartitioning" not in listed._jdf.queryExecution().toString()
+    rows = sorted(listed.collect())
+    star = jobs.star_for(spark, d)
+    for name in ("dim_crime_type", "dim_location", "dim_case"):
+        own = [r for r in rows if r.model_name == name]
+        assert [r.position for r in own] == list(range(1, star.tables()[name].count() + 1))
+        order = [tuple((v is None, v or "") for v in (r.sort_1, r.sort_2, r.sort_3)) for r in own]
+        assert order == sorted(order)
+
+
+def test_positions_over_several_files(spark, scratch):
+    df = spark.range(1000).selectExpr("nullif(id % 300, 7) as a", "id as b")
+    order = [F.col("a").asc_nulls_last(), F.col("b").asc_nulls_last()]
+    df.repartitionByRange(7, *order).sortWithinPartitions(*order).write.parquet(scratch + "/t")
+    rows = stored_positions(spark.read.parquet(scratch + "/t"), order, "place").orderBy("place").collect()
+    wanted = sorted(((None if i % 300 == 7 else i % 300, i) for i in range(1000)), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    assert [tuple(r) for r in rows] == [(*r, n) for n, r in enumerate(wanted, 1)]
+    assert len(os.listdir(scratch + "/t")) > 7
