@@ -147,6 +147,15 @@ def _invented_source(spark, scratch):
     return scratch
 
 
+def test_duplicate_keys_are_found_without_storing_the_fact(spark, scratch):
+    d = _invented_source(spark, scratch)
+    found = bag(jobs.fact_duplicate_incident_keys(spark, d).collect())
+    assert not os.path.exists(jobs.warehouse(spark, d).root + "/dw/fact_incidents")
+    held = jobs.star_for(spark, d).fact.groupBy("incident_key").count().where("count > 1")
+    assert found == bag(held.collect()) and len(found) >= 10
+    assert bag(jobs.fact_duplicate_incident_keys(spark, d).collect()) == found
+
+
 def test_positions_come_from_the_stored_order(spark, scratch):
     d = _invented_source(spark, scratch)
     listed = jobs.dimensions_in_stored_order(spark, d)
