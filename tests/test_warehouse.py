@@ -156,6 +156,13 @@ def test_duplicate_keys_are_found_without_storing_the_fact(spark, scratch):
     assert bag(jobs.fact_duplicate_incident_keys(spark, d).collect()) == found
 
 
+def test_clustered_fact_is_the_only_copy_written(spark, scratch):
+    d = _invented_source(spark, scratch)
+    rows = bag(jobs.write_clustered_fact(spark, d).collect())
+    assert not os.path.exists(jobs.warehouse(spark, d).root + "/dw/fact_incidents")
+    assert rows == bag(jobs.star_for(spark, d).fact.collect())
+
+
 def test_positions_come_from_the_stored_order(spark, scratch):
     d = _invented_source(spark, scratch)
     listed = jobs.dimensions_in_stored_order(spark, d)
