@@ -9,10 +9,12 @@ sequence by its number among the pieces of its length.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -79,30 +81,54 @@ def fillings(counts: np.ndarray, capacity: int) -> list[tuple[int, dict[int, int
     return found
 
 
-class Words:
-    """Encodes texts word by word, each new word once; the tokenizer drops white space, so no token spans two words."""
+class Words(dict):
+    """The ids of each word, four bytes each, worked out when first asked for.
+
+    The tokenizer drops white space and parts signs from letters, so no token spans two words, nor a word and the signs after it. What it
+    makes of a single letter (lower case, bytes as characters) is looked up once, so words of letters go straight to its merging model.
+    """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.signs = {sign: self.ids([sign])[0] for sign in ".,"}
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(self.plain_letters())
+        self.parts = re.compile(f"([{''.join(map(chr, self.letters))}]+)([{re.escape(punctuation)}]*)")
+        self.stems: dict[str, bytes] = {}
+
+    def plain_letters(self) -> Iterator[tuple[int, str]]:
+        """Latin, Greek and Cyrillic letters, with the characters that the model reads for them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for letter in filter(str.isalpha, map(chr, range(0x530))):
+            word = f"a{letter}a"
+            found = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+            if len(found) == 1:
+                yield ord(letter), found[0][0][1:-1]
+
+    def __missing__(self, word: str) -> bytes:
+        parts = self.parts.fullmatch(word)
+        if parts is None:
+            ids = self.whole(word)
+        else:
+            stem, signs = parts[1].translate(self.letters), parts[2]
+            ids = self.stems.get(stem)
+            if ids is None:
+                ids = self.stems[stem] = array("I", [token.id for token in self.merge(stem)]).tobytes()
+            if signs:
+                ids += self[signs]
+        self[word] = ids
+        return ids
+
+    def whole(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, closed by ``END``, in four bytes each."""
-        known = self.known
-        if len(known) > MOST_REMEMBERED:
-            known.clear()
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        # A sign after a letter is a token of its own, so a word with it needs no encoding if the bare word is known.
-        bare = {w: w[:-1] if w[-1:] in self.signs and w[-2:-1].isascii() and w[-2:-1].isalpha() else w for w in set().union(*split).difference(known)}
-        new = list({word for word in bare.values() if word not in known})
-        known.update(zip(new, self.ids(new)))
-        known.update({w: known[word] + self.signs[w[-1]] for w, word in bare.items() if w is not word})
+        if len(self) > MOST_REMEMBERED:
+            self.clear()
+            self.stems.clear()
         end = array("I", [END]).tobytes()
-        return [b"".join([*map(known.__getitem__, words), end]) for words in split]
+        return [b"".join([*map(self.__getitem__, (text or "").replace("\n", " ").split(" ")), end]) for text in texts]
 
 
 def cut(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",), size: int = SEQUENCE) -> DataFrame:

@@ -60,6 +60,39 @@ def test_odd_texts_and_columns(spark, tokenizer):
     assert packing.pack(packing.cut(table.limit(0), TOKENIZER), ["doc_id"]).count() == 0
 
 
+class Counted:
+    """A tokenizer that notes what it is asked to encode."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.seen = tokenizer, []
+
+    def encode(self, word, **options):
+        self.seen.append(word)
+        return self.tokenizer.encode(word, **options)
+
+    def encode_batch_fast(self, words, **options):
+        self.seen += words
+        return self.tokenizer.encode_batch_fast(words, **options)
+
+
+def test_only_words_with_more_than_letters_take_all_steps_of_the_tokenizer(tokenizer):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = packing.Words(file.read())
+    words.tokenizer = Counted(tokenizer)
+    text = "Stra\u00dfe, STRA\u00dfE. stra\u00dfe *** \u041f\u0440\u0438\u0432\u0435\u0442, \u03a3\u0391\u03a3 \u0130x it's it' e\u0301t\u00e9 4th"
+    [found] = words.encode([text])
+    assert np.frombuffer(found, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert sorted(words.tokenizer.seen) == sorted([",", ".", "***", "'", "\u0130x", "it's", "e\u0301t\u00e9", "4th"])
+
+
+def test_every_letter_beside_every_kind_of_neighbour(tokenizer):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = packing.Words(file.read())
+    texts = [before + chr(code) + after for code in range(0x600) for before in ("", "a", "\u03a3", "'") for after in ("", "S", "\u0301", "'s", "_.", "1")]
+    expected = [[*found.ids, 0] for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(found, "<u4").tolist() for found in words.encode(texts)] == expected
+
+
 def test_fullest_combination_against_all_combinations():
     rng = np.random.default_rng(3)
     for _ in range(200):
